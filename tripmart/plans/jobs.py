@@ -335,3 +335,112 @@ def layer_counts(spark: SparkSession, store: Store, with_lake: bool = False) ->
 def verify_layers(spark: SparkSession, store: Store) -> DataFrame:
     """Confirm data reached every layer: trips per layer and date."""
     return layer_counts(spark, store)
+
+
+def load_all(spark: SparkSession, source: DataFrame, store: Store, id_column: str = "trip_id") -> None:
+    """Fill an empty raw table with every source trip that has a start time,
+    stored by UTC start date: the state daily ingests of every day leave."""
+    rows = transforms.with_start_time(transforms.to_raw(source, id_column))
+    rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
+    tables.write_table(rows, store.raw, "trip_date", mode="overwrite")
+
+
+def requested_days(requests: DataFrame, action: str) -> list[dt.date]:
+    """Distinct run dates of requests with ``action`` whose text is exactly a
+    real ``YYYY-MM-DD`` day; other text is skipped."""
+    days = (
+        requests.where(F.col("action") == F.lit(action))
+        .select(dates.strict_iso_date("run_date").alias("d"))
+        .where(F.col("d").isNotNull())
+        .distinct()
+        .collect()
+    )
+    return sorted(r.d for r in days)
+
+
+REPLAY_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("as_of", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("detail", T.StringType()),
+    ]
+)
+
+
+def replay_requests(
+    spark: SparkSession,
+    source: DataFrame,
+    store: Store,
+    requests: DataFrame,
+    id_column: str = "trip_id",
+) -> DataFrame:
+    """Process load requests in the order they were made.
+
+    ``daily`` runs one day (``mode`` replace or append; ``as_of`` defaults to
+    the run date), ``backfill`` reloads its day, and ``full_refresh``
+    rebuilds staging from raw. Consecutive backfill requests are served by
+    one backfill pass. A request whose dates are not real ``YYYY-MM-DD`` days
+    is skipped; a run that fails (an ambiguous merge after a doubled day) is
+    recorded and the replay goes on, as a scheduler would. The requests are
+    a small control table, so they are read to the driver; trips never are.
+    Returns one status row per request.
+    """
+    reqs = requests.select(
+        "request_id",
+        "action",
+        "mode",
+        dates.strict_iso_date("run_date").alias("run_day"),
+        dates.strict_iso_date("as_of").alias("as_of_day"),
+        "run_date",
+        "requested_at",
+    ).orderBy("requested_at", "request_id").collect()
+    out: list[tuple] = []
+    pending: list = []
+
+    def flush_backfills():
+        if not pending:
+            return
+        days = [r.run_day for r in pending]
+        try:
+            report = backfill(spark, source, store, days, id_column).collect()
+            status, detail = ("done", "") if not any(x.failures for x in report) else ("checks_failed", _failed(report))
+        except AmbiguousMergeError as e:
+            status, detail = "failed", str(e)
+        out.extend((r.request_id, r.action, r.mode, r.run_day, r.as_of_day, status, detail) for r in pending)
+        pending.clear()
+
+    for r in reqs:
+        if r.action == "backfill":
+            if r.run_day is None:
+                out.append((r.request_id, r.action, r.mode, None, r.as_of_day, "skipped", f"unreadable run_date {r.run_date!r}"))
+            else:
+                pending.append(r)
+            continue
+        flush_backfills()
+        try:
+            if r.action == "daily":
+                if r.run_day is None:
+                    out.append((r.request_id, r.action, r.mode, None, r.as_of_day, "skipped", f"unreadable run_date {r.run_date!r}"))
+                    continue
+                report = run_day(spark, source, store, r.run_day, r.as_of_day or r.run_day, id_column, r.mode).collect()
+            elif r.action == "full_refresh":
+                tables.create_raw_table(spark, store.raw)
+                full_refresh(spark, store)
+                report = check_store(spark, store).collect()
+            else:
+                out.append((r.request_id, r.action, r.mode, r.run_day, r.as_of_day, "skipped", "unknown action"))
+                continue
+            status, detail = ("done", "") if not any(x.failures for x in report) else ("checks_failed", _failed(report))
+        except AmbiguousMergeError as e:
+            status, detail = "failed", str(e)
+        out.append((r.request_id, r.action, r.mode, r.run_day, r.as_of_day, status, detail))
+    flush_backfills()
+    return spark.createDataFrame(out, REPLAY_SCHEMA)
+
+
+def _failed(report) -> str:
+    return "; ".join(f"{x.table_name}.{x.column_name} {x.check_name}: {x.failures}" for x in report if x.failures)
