@@ -444,3 +444,41 @@ def replay_requests(
 
 def _failed(report) -> str:
     return "; ".join(f"{x.table_name}.{x.column_name} {x.check_name}: {x.failures}" for x in report if x.failures)
+
+
+# -- landed feed --------------------------------------------------------------
+
+
+def ingest_feed(spark: SparkSession, feed: DataFrame, store: Store) -> None:
+    """Validate landed feed lines; append valid ones to raw, quarantine the rest.
+
+    Valid lines are typed into raw rows and appended by UTC start date,
+    repeats kept (raw is an append log). Invalid lines go to the quarantine
+    table exactly as sent, with their file name and the reason. Every input
+    line lands in exactly one of the two.
+    """
+    from tripmart.operators import feed as feed_ops
+
+    tables.create_raw_table(spark, store.raw)
+    validated = feed_ops.validate(feed)
+    valid = validated.where(F.col("reason").isNull()).select(
+        *schema.RAW.names, dates.utc_date("trip_start_timestamp").alias("trip_date")
+    )
+    tables.write_table(valid, store.raw, "trip_date", mode="append")
+    bad = validated.where(F.col("reason").isNotNull()).select("line.*", "reason")
+    bad.write.mode("append").parquet(store.quarantine)
+
+
+def merge_feed(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.date]:
+    """Upsert the feed's current trip versions into staging on ``trip_id``.
+
+    Invalid lines are quarantined, never merged. Each trip takes its version
+    from the latest arrival at which its lines agree; a corrected start moves
+    the trip to its new date and a date whose rows all moved away is cleared.
+    Returns the rewritten dates.
+    """
+    from tripmart.operators import feed as feed_ops
+
+    feed_ops.quarantined(feed).write.mode("append").parquet(store.quarantine)
+    versions = feed_ops.latest_versions(feed).select(*schema.STAGING.names)
+    return merge_into_staging(spark, store, versions)
