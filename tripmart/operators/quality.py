@@ -88,13 +88,19 @@ def check_table(df: DataFrame, table_name: str, checks) -> DataFrame:
 
 
 def run_checks(tables: dict[str, DataFrame], checks) -> list[tuple[str, str, str, int]]:
-    """Run checks on the named tables and return the report rows (one small action per table)."""
-    rows = []
-    for name in dict.fromkeys(t for t, _, _ in checks):
-        if name in tables:
-            got = {(r.table_name, r.column_name, r.check_name): r.failures for r in check_table(tables[name], name, checks).collect()}
-            rows.extend((t, c, k, int(got[(t, c, k)])) for (t, c, k) in checks if t == name)
-    return rows
+    """Run checks on the named tables and return the report rows.
+
+    The per-table check frames are unioned so all tables are checked in one
+    Spark job; only the handful of failure counts reach the driver.
+    """
+    frames = [check_table(tables[n], n, checks) for n in dict.fromkeys(t for t, _, _ in checks) if n in tables]
+    if not frames:
+        return []
+    combined = frames[0]
+    for f in frames[1:]:
+        combined = combined.unionByName(f)
+    got = {(r.table_name, r.column_name, r.check_name): r.failures for r in combined.collect()}
+    return [(t, c, k, int(got[(t, c, k)])) for (t, c, k) in checks if (t, c, k) in got]
 
 
 def report_frame(spark: SparkSession, rows) -> DataFrame:

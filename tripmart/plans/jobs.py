@@ -121,45 +121,79 @@ def _stage(df: DataFrame, store: Store, purpose: str, partition_by: str | None =
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
-def merge_into_staging(spark: SparkSession, store: Store, batch: DataFrame, key: str = "trip_id") -> set[dt.date]:
+def _metrics(obs: Observation) -> dict | None:
+    """Observed metrics, or None when none were collected (the observed plan
+    was found empty at run time and pruned before it ran)."""
+    try:
+        return obs.get
+    except Exception:
+        return None
+
+
+def merge_into_staging(
+    spark: SparkSession,
+    store: Store,
+    batch: DataFrame,
+    key: str = "trip_id",
+    stage_batch: bool = True,
+) -> set[dt.date]:
     """Upsert staging-shaped ``batch`` into stored staging on ``key``.
 
-    1. The batch is staged to scratch, with its distinct keys counted.
+    1. The batch's keys are counted (one job, which also observes the
+       batch's dates). With ``stage_batch`` the batch is first written to
+       scratch, so an expensive batch plan runs once; a cheap batch such as
+       a raw date slice is simply re-read.
     2. One job joins the batch's key counts with the (key, date) pairs of
-       all of staging: it finds ambiguous keys and the dates of matched rows.
+       all of staging, finding ambiguous keys and the dates of matched rows.
        Only a column-pruned key scan touches all of staging; with a bounded
-       number of batch keys it is a broadcast join with no staging shuffle.
+       number of batch keys the batch side is broadcast, so staging is never
+       shuffled. Above the bound both sides shuffle, the staging side
+       pre-aggregated per (key, date) so a hot key costs one row per task.
     3. An ambiguous key raises before anything is written.
     4. The affected dates (the batch's and those of matched rows) are rebuilt
-       from their current rows and the batch, staged, and swapped in by a
-       dynamic overwrite; dates left without rows are cleared.
+       from their current rows and the batch and swapped in by one dynamic
+       overwrite; new files stay hidden until the job commits, so the job may
+       read the partitions it replaces. Dates left without rows are cleared.
 
     Returns the rewritten dates.
     """
     batch = batch.select(*schema.STAGING.names)
+    batch_path = None
+    if stage_batch:
+        batch, batch_path = _stage(batch, store, "merge-batch")
     batch_obs = Observation(f"batch-{uuid.uuid4().hex}")
     observed = batch.observe(batch_obs, F.collect_set("trip_date").alias("days"), F.count(F.lit(1)).alias("rows"))
-    staged_batch, batch_path = _stage(observed, store, "merge-batch")
-    batch_days = set(batch_obs.get.get("days") or [])
-    if not batch_obs.get.get("rows"):
-        files.delete_own(spark, batch_path)
+    batch_keys = observed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
+    n_keys = batch_keys.count()
+    metrics = _metrics(batch_obs)
+    if metrics is None:
+        # Adaptive execution pruned an empty input before the observation ran.
+        metrics = {
+            "days": [r[0] for r in batch.select("trip_date").distinct().collect()],
+            "rows": batch.limit(1).count(),
+        }
+    batch_days = set(metrics.get("days") or [])
+    if not metrics.get("rows"):
+        if batch_path:
+            files.delete_own(spark, batch_path)
         return set()
+    batch_keys = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
+    small = n_keys <= BROADCAST_KEY_LIMIT
 
     target = tables.read_table(spark, store.root, "staging")
-    batch_keys = staged_batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
-    n_keys = batch_keys.count()
-    probe = F.broadcast(batch_keys) if n_keys <= BROADCAST_KEY_LIMIT else batch_keys
     target_keys = target.select(key, "trip_date").where(F.col(key).isNotNull())
-    if n_keys <= BROADCAST_KEY_LIMIT:
-        matched = target_keys.join(probe, key, "inner")
+    if small:
+        matched = target_keys.join(F.broadcast(batch_keys), key, "inner")
     else:
-        matched = target_keys.groupBy(key, "trip_date").agg(F.count(F.lit(1)).alias("_n")).join(probe, key, "inner")
+        per_key_day = target_keys.groupBy(key, "trip_date").agg(F.count(F.lit(1)).alias("_n"))
+        matched = per_key_day.join(batch_keys, key, "inner")
     stats = matched.agg(
         F.max("batch_rows").alias("max_batch_rows"),
         F.collect_set("trip_date").alias("days"),
     ).first()
     if stats["max_batch_rows"] is not None and stats["max_batch_rows"] > 1:
-        files.delete_own(spark, batch_path)
+        if batch_path:
+            files.delete_own(spark, batch_path)
         raise AmbiguousMergeError(
             f"merge on {key} is ambiguous: the batch repeats keys that already exist in staging"
         )
@@ -167,25 +201,29 @@ def merge_into_staging(spark: SparkSession, store: Store, batch: DataFrame, key:
 
     current = target.where(F.col("trip_date").isin(affected))
     distinct_keys = batch_keys.select(key)
-    keys_side = F.broadcast(distinct_keys) if n_keys <= BROADCAST_KEY_LIMIT else distinct_keys
+    keys_side = F.broadcast(distinct_keys) if small else distinct_keys
     kept = current.join(keys_side, key, "left_anti")
     target_rows = (
         current.join(keys_side, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("_target_rows"))
     )
     incoming = (
-        staged_batch.join(target_rows, key, "left")
+        batch.join(target_rows, key, "left")
         .withColumn(
             "_copy",
             F.explode(F.array_repeat(F.lit(1), F.coalesce("_target_rows", F.lit(1)).cast(T.IntegerType()))),
         )
         .select(*schema.STAGING.names)
     )
-    new_rows, rows_path = _stage(kept.select(*schema.STAGING.names).unionByName(incoming), store, "merge-rows", "trip_date")
     tables.replace_partitions(
-        new_rows, store.staging, schema.STAGING, affected, "trip_date", ("payment_type", "company")
+        kept.select(*schema.STAGING.names).unionByName(incoming),
+        store.staging,
+        schema.STAGING,
+        affected,
+        "trip_date",
+        ("payment_type", "company"),
     )
-    files.delete_own(spark, rows_path)
-    files.delete_own(spark, batch_path)
+    if batch_path:
+        files.delete_own(spark, batch_path)
     return set(affected)
 
 
@@ -209,7 +247,7 @@ def refresh_staging(
         return "full"
     as_of = dates.parse_day(as_of) if as_of is not None else dt.date.today()
     raw = transforms.within_lookback(tables.read_raw(spark, store), as_of, lookback_days)
-    merge_into_staging(spark, store, staging_from_raw(raw), key)
+    merge_into_staging(spark, store, staging_from_raw(raw), key, stage_batch=False)
     return "merge"
 
 
@@ -225,9 +263,17 @@ def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
     """
     staging = tables.read_table(spark, store.root, "staging")
     totals, totals_path = _stage(marts.day_payment_totals(staging), store, "mart-totals")
+    _write_marts(store, totals)
+    files.delete_own(spark, totals_path)
+    return _read_marts(spark, store)
+
+
+def _write_marts(store: Store, totals: DataFrame) -> None:
     tables.materialize_table(marts.daily_from_totals(totals), store.daily_mart, "trip_date")
     tables.materialize_table(marts.payment_from_totals(totals), store.payment_mart, "trip_date", ("payment_type",))
-    files.delete_own(spark, totals_path)
+
+
+def _read_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame]:
     return (
         tables.read_table(spark, store.root, "daily_mart"),
         tables.read_table(spark, store.root, "payment_mart"),
@@ -235,17 +281,31 @@ def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
 
 
 def check_store(spark: SparkSession, store: Store, build: bool = True) -> DataFrame:
-    """Run the staging checks; if they pass, (re)build the marts and check them."""
+    """Check staging; if it passes, rebuild both marts and check them.
+
+    With ``build`` the staging checks ride on the one staging scan that also
+    produces the marts' per (date, payment type) totals: the not-null counts
+    are observed while those totals are staged. The marts are written only
+    when every staging check reports 0. Returns the quality report.
+    """
+    if not build:
+        return quality.quality_report(tables.read_table(spark, store.root, "staging"), lambda: _read_marts(spark, store))
     staging = tables.read_table(spark, store.root, "staging")
-    if build:
-        return quality.quality_report(staging, lambda: build_marts(spark, store))
-    return quality.quality_report(
-        staging,
-        lambda: (
-            tables.read_table(spark, store.root, "daily_mart"),
-            tables.read_table(spark, store.root, "payment_mart"),
-        ),
+    obs = Observation(f"staging-checks-{uuid.uuid4().hex}")
+    checked = staging.observe(
+        obs, *[F.count_if(F.col(c).isNull()).alias(c) for _, c, _ in quality.STAGING_CHECKS]
     )
+    totals, totals_path = _stage(marts.day_payment_totals(checked), store, "mart-totals")
+    counts = _metrics(obs)
+    if counts is None:
+        counts = staging.agg(*[F.count_if(F.col(c).isNull()).alias(c) for _, c, _ in quality.STAGING_CHECKS]).first().asDict()
+    rows = [(t, c, k, int(counts.get(c) or 0)) for (t, c, k) in quality.STAGING_CHECKS]
+    if not quality.failed(rows):
+        _write_marts(store, totals)
+        daily, payment = _read_marts(spark, store)
+        rows += quality.run_checks({"daily_mart": daily, "payment_mart": payment}, quality.MART_CHECKS)
+    files.delete_own(spark, totals_path)
+    return quality.report_frame(spark, rows)
 
 
 # -- whole runs ---------------------------------------------------------------

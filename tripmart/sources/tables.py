@@ -149,7 +149,11 @@ def write_table(
     ``mode='overwrite'`` replaces the whole table unless ``dynamic`` is set,
     in which case only the partitions present in ``df`` are replaced.
     """
-    writer = _layout(df, partition_by, cluster_by).write.mode(mode)
+    _write(_layout(df, partition_by, cluster_by), path, partition_by, mode, dynamic)
+
+
+def _write(df: DataFrame, path: str, partition_by: str | None, mode: str, dynamic: bool) -> None:
+    writer = df.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
@@ -198,8 +202,10 @@ def replace_partitions(
     if not files.has_table(spark, path):
         spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy(partition_by).parquet(path)
     obs = Observation(f"written-{uuid.uuid4().hex}")
-    observed = df.observe(obs, F.collect_set(partition_by).alias("days"))
-    write_table(observed, path, partition_by, cluster_by, mode="overwrite", dynamic=True)
+    # Observed after the layout, right below the write: that node survives
+    # even when adaptive execution finds the input empty and prunes it.
+    laid_out = _layout(df, partition_by, cluster_by).observe(obs, F.collect_set(partition_by).alias("days"))
+    _write(laid_out, path, partition_by, "overwrite", True)
     written = set(obs.get.get("days") or [])
     extra = written - days
     if extra:
