@@ -31,7 +31,7 @@ def to_long_rounded(c: ColumnOrName, source_type: T.DataType | None = None) -> C
     return F.round(c).cast(T.LongType())
 
 
-def to_amount(c: ColumnOrName, name: str | None = None) -> Column:
+def to_amount(c: ColumnOrName, name: str | None = None, source_type: T.DataType | None = None) -> Column:
     """A distance or amount as ``decimal(38,9)``, rounded half away from zero.
 
     Floating-point input is taken at its shortest decimal text, so 0.1 + 0.2
@@ -40,6 +40,8 @@ def to_amount(c: ColumnOrName, name: str | None = None) -> Column:
     number and values above 29 integer digits fail through the ANSI cast.
     """
     c = _col(c)
+    if isinstance(source_type, (T.DecimalType, T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast(AMOUNT)
     label = name or "amount"
     as_double = c.cast(T.DoubleType())
     bad = F.isnan(as_double) | (F.abs(as_double) == F.lit(float("inf")))

@@ -15,6 +15,7 @@ ColumnOrName = Column | str
 
 # Date-time layout: date, ' ' or 'T', time, optional fraction, optional 'Z' or +-HH:MM.
 INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 # Whole numbers: optional sign, digits only (no separators).
 INTEGER_PATTERN = r"^[+-]?\d{1,18}$"
 # Decimals: optional sign, at most 29 integer digits, optional fraction.
@@ -35,18 +36,12 @@ def parse_instant(c: ColumnOrName) -> tuple[Column, Column]:
 
     Returns ``(value, ok)``: ``value`` is the timestamp or NULL, ``ok`` is
     false when text is present but does not read as a real instant. Text
-    without an offset is taken as UTC.
+    without an offset is taken as UTC: ``'Z'`` is appended before the cast,
+    so the session time zone plays no part.
     """
     t = blank_to_null(c)
-    m = F.regexp_extract
-    iso = F.concat(
-        m(t, INSTANT_PATTERN, 1),
-        F.lit("T"),
-        m(t, INSTANT_PATTERN, 2),
-        m(t, INSTANT_PATTERN, 3),
-        F.coalesce(F.nullif(m(t, INSTANT_PATTERN, 4), F.lit("")), F.lit("Z")),
-    )
-    value = F.when(t.rlike(INSTANT_PATTERN), iso.try_cast(T.TimestampType()))
+    with_zone = F.concat(t, F.when(t.rlike(_ZONE_SUFFIX), F.lit("")).otherwise(F.lit("Z")))
+    value = F.when(t.rlike(INSTANT_PATTERN), with_zone.try_cast(T.TimestampType()))
     return value, t.isNull() | value.isNotNull()
 
 

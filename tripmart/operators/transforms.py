@@ -37,7 +37,7 @@ def raw_columns(source: DataFrame, id_column: str = "trip_id") -> list[Column]:
         casts.to_timestamp_text("trip_start_timestamp").alias("trip_start_timestamp"),
         casts.to_timestamp_text("trip_end_timestamp").alias("trip_end_timestamp"),
         casts.to_long_rounded("trip_seconds", types["trip_seconds"]).alias("trip_seconds"),
-        *[casts.to_amount(c, c).alias(c) for c in schema.AMOUNT_COLUMNS],
+        *[casts.to_amount(c, c, types[c]).alias(c) for c in schema.AMOUNT_COLUMNS],
         casts.to_text("payment_type").alias("payment_type"),
         casts.to_text("company").alias("company"),
     ]
@@ -90,7 +90,7 @@ def staging_columns(df: DataFrame) -> list[Column]:
         casts.to_timestamp_text("trip_end_timestamp").alias("trip_end_timestamp"),
         dates.utc_date(casts.to_timestamp_text("trip_start_timestamp")).alias("trip_date"),
         casts.to_long_rounded("trip_seconds", types.get("trip_seconds")).alias("trip_seconds"),
-        *[casts.to_amount(c, c).alias(c) for c in schema.AMOUNT_COLUMNS],
+        *[casts.to_amount(c, c, types.get(c)).alias(c) for c in schema.AMOUNT_COLUMNS],
         casts.default_category("payment_type").alias("payment_type"),
         casts.default_category("company").alias("company"),
     ]

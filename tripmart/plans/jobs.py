@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
@@ -25,11 +26,26 @@ from tripmart.sources.tables import Store
 
 #: Batches with at most this many distinct keys are broadcast to the key scan
 #: of staging, so the large table is never shuffled for the merge.
-BROADCAST_KEY_LIMIT = 2_000_000
+BROADCAST_KEY_LIMIT = 1_000_000
 
 LOOKBACK_DAYS = 7
 
 
+def concurrently(*steps):
+    """Run independent steps as concurrent Spark jobs and return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small jobs that would each leave most task slots idle overlap. The first
+    failure is raised after every step has finished.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 # -- raw and lake -------------------------------------------------------------
 
 
@@ -269,8 +285,13 @@ def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
 
 
 def _write_marts(store: Store, totals: DataFrame) -> None:
-    tables.materialize_table(marts.daily_from_totals(totals), store.daily_mart, "trip_date")
-    tables.materialize_table(marts.payment_from_totals(totals), store.payment_mart, "trip_date", ("payment_type",))
+    """Overwrite both marts from staged totals; the two writes run as concurrent Spark jobs."""
+    concurrently(
+        lambda: tables.materialize_table(marts.daily_from_totals(totals), store.daily_mart, "trip_date"),
+        lambda: tables.materialize_table(
+            marts.payment_from_totals(totals), store.payment_mart, "trip_date", ("payment_type",)
+        ),
+    )
 
 
 def _read_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -333,8 +354,10 @@ def run_day(
     as_of = dates.parse_day(as_of) if as_of is not None else day
     tables.create_raw_table(spark, store.raw)
     ingest_day(spark, source, store, day, id_column, mode)
-    export_day(spark, store, day)
-    refresh_staging(spark, store, as_of, lookback_days)
+    concurrently(
+        lambda: export_day(spark, store, day),
+        lambda: refresh_staging(spark, store, as_of, lookback_days),
+    )
     return check_store(spark, store)
 
 
@@ -358,8 +381,7 @@ def backfill(
     rows = transforms.to_raw(transforms.on_days(source, days), id_column)
     rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
     tables.replace_partitions(rows, store.raw, schema.RAW_STORED, days)
-    export_days(spark, store, days)
-    full_refresh(spark, store)
+    concurrently(lambda: export_days(spark, store, days), lambda: full_refresh(spark, store))
     return check_store(spark, store)
 
 
