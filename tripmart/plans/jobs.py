@@ -123,7 +123,7 @@ def full_refresh(spark: SparkSession, store: Store) -> None:
     write_staging(staging_from_raw(tables.read_raw(spark, store)), store)
 
 
-def _stage(df: DataFrame, store: Store, purpose: str, partition_by: str | None = None) -> tuple[DataFrame, str]:
+def stage(df: DataFrame, store: Store, purpose: str, partition_by: str | None = None) -> tuple[DataFrame, str]:
     """Write an intermediate result to a scratch folder of the store and read it back.
 
     This cuts the lineage (a retried task re-reads the folder instead of
@@ -176,7 +176,7 @@ def merge_into_staging(
     batch = batch.select(*schema.STAGING.names)
     batch_path = None
     if stage_batch:
-        batch, batch_path = _stage(batch, store, "merge-batch")
+        batch, batch_path = stage(batch, store, "merge-batch")
     batch_obs = Observation(f"batch-{uuid.uuid4().hex}")
     observed = batch.observe(batch_obs, F.collect_set("trip_date").alias("days"), F.count(F.lit(1)).alias("rows"))
     batch_keys = observed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
@@ -278,7 +278,7 @@ def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
     mart write re-reads staging.
     """
     staging = tables.read_table(spark, store.root, "staging")
-    totals, totals_path = _stage(marts.day_payment_totals(staging), store, "mart-totals")
+    totals, totals_path = stage(marts.day_payment_totals(staging), store, "mart-totals")
     _write_marts(store, totals)
     files.delete_own(spark, totals_path)
     return _read_marts(spark, store)
@@ -316,7 +316,7 @@ def check_store(spark: SparkSession, store: Store, build: bool = True) -> DataFr
     checked = staging.observe(
         obs, *[F.count_if(F.col(c).isNull()).alias(c) for _, c, _ in quality.STAGING_CHECKS]
     )
-    totals, totals_path = _stage(marts.day_payment_totals(checked), store, "mart-totals")
+    totals, totals_path = stage(marts.day_payment_totals(checked), store, "mart-totals")
     counts = _metrics(obs)
     if counts is None:
         counts = staging.agg(*[F.count_if(F.col(c).isNull()).alias(c) for _, c, _ in quality.STAGING_CHECKS]).first().asDict()

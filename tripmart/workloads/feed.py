@@ -5,15 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schema
-from tripmart.functions import dates
 from tripmart.operators import feed as feed_ops
-from tripmart.operators import marts, reports, transforms, upsert
+from tripmart.operators import reports, transforms, upsert
 from tripmart.plans import jobs
 from tripmart.sources import tables
-from tripmart.workloads.common import STAGING_CTE, load, new_store, trips
+from tripmart.workloads.common import STAGING_CTE, new_store, trips
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +64,10 @@ def mart_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips and revenue before and after merging the feed."""
     store = _staged_store(spark, data_dir, "feed-change")
     before, _ = jobs.build_marts(spark, store)
-    before_rows, before_path = jobs._stage(before, store, "daily-before")
+    # The marts are rewritten below, so the earlier daily mart is kept aside first.
+    before_rows, _ = jobs.stage(before, store, "daily-before")
     jobs.merge_feed(spark, feed(spark, data_dir), store)
     after, _ = jobs.build_marts(spark, store)
-    del before_path
     return reports.compare_daily(before_rows, after)
 
 
@@ -188,4 +187,3 @@ SELECT trip_id, CAST(timezone('UTC', trip_start_timestamp) AS DATE) AS trip_date
 FROM fv WHERE ok
   AND CAST(timezone('UTC', received_at) AS DATE) - CAST(timezone('UTC', trip_start_timestamp) AS DATE) > 7"""
 
-_ = (dates, marts, F, load)
