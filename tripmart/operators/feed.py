@@ -19,32 +19,12 @@ from tripmart.functions import dates, text
 from tripmart.operators import transforms
 
 
-def _typed(feed: DataFrame) -> tuple[list[Column], Column]:
-    """Typed raw columns of a feed line, and the reason it is invalid (NULL if valid)."""
-    start, start_ok = text.parse_instant("trip_start_timestamp")
-    end, end_ok = text.parse_instant("trip_end_timestamp")
-    secs, secs_ok = text.parse_long_text("trip_seconds")
-    amounts = {c: text.parse_amount_text(c) for c in schema.AMOUNT_COLUMNS}
-    key = F.col("trip_id")
-    reason = (
-        F.when(key.isNull() | (key == F.lit("")), F.lit("missing trip_id"))
-        .when(start.isNull(), F.lit("bad trip_start_timestamp"))
-        .when(~end_ok, F.lit("bad trip_end_timestamp"))
-        .when(~secs_ok, F.lit("bad trip_seconds"))
-    )
-    for c, (_, ok) in amounts.items():
-        reason = reason.when(~ok, F.lit(f"bad {c}"))
-    del start_ok
-    columns = [
-        key.alias("trip_id"),
-        start.alias("trip_start_timestamp"),
-        end.alias("trip_end_timestamp"),
-        secs.alias("trip_seconds"),
-        *[v.alias(c) for c, (v, _) in amounts.items()],
-        F.col("payment_type"),
-        F.col("company"),
-    ]
-    return columns, reason
+_READERS = {
+    "trip_start_timestamp": text.instant_from_text,
+    "trip_end_timestamp": text.instant_from_text,
+    "trip_seconds": text.long_from_text,
+    **{c: text.amount_from_text for c in schema.AMOUNT_COLUMNS},
+}
 
 
 def validate(feed: DataFrame) -> DataFrame:
@@ -53,15 +33,31 @@ def validate(feed: DataFrame) -> DataFrame:
     ``reason`` is NULL for a valid line. Output columns: the twelve raw
     columns, ``received_at``, ``batch_name``, ``reason`` and ``line``, the
     original text fields as a struct (to quarantine lines exactly as sent).
+
+    Built as three narrow projections (trim, read, flag) that refer to the
+    previous step's columns by name, so the plan stays small however many
+    fields are checked.
     """
-    columns, reason = _typed(feed)
-    return feed.select(
-        *columns,
+    fields = list(_READERS)
+    trimmed = feed.select(
+        F.struct(*[F.col(c) for c in schema.FEED.names]).alias("line"),
+        "trip_id",
+        "payment_type",
+        "company",
         "received_at",
         "batch_name",
-        reason.alias("reason"),
-        F.struct(*[F.col(c) for c in schema.FEED.names]).alias("line"),
+        *[text.blank_to_null(c).alias(f"_text_{c}") for c in fields],
+    )
+    read = trimmed.select(
+        "*", *[_READERS[c](F.col(f"_text_{c}")).alias(c) for c in fields]
+    )
+    key = F.col("trip_id")
+    reason = F.when(key.isNull() | (key == F.lit("")), F.lit("missing trip_id")).when(
+        F.col("trip_start_timestamp").isNull(), F.lit("bad trip_start_timestamp")
     )
+    for c in fields[1:]:
+        reason = reason.when(F.col(f"_text_{c}").isNotNull() & F.col(c).isNull(), F.lit(f"bad {c}"))
+    return read.select(*schema.RAW.names, "received_at", "batch_name", reason.alias("reason"), "line")
 
 
 def valid_rows(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
