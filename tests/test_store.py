@@ -106,3 +106,14 @@ def test_ingest_twice_doubles_in_append_and_not_in_replace(spark, small_dir):
     for _ in range(2):
         jobs.ingest_day(spark, source, store, "2023-11-15", mode="replace")
     assert tables.read_partition(spark, store.raw, "2023-11-15").count() == n.count()
+
+
+def test_command_line_runs_a_day(spark, small_dir, capsys):
+    from tripmart.__main__ import main
+
+    store = new_store(spark, "test-cli")
+    source = f"{small_dir}/taxi_trips.parquet"
+    assert main(["run-day", "--source", source, "--store", store.root, "--date", "2023-11-15"]) == 0
+    assert main(["verify", "--store", store.root]) == 0
+    out = capsys.readouterr().out
+    assert "not_null" in out and "daily_mart" in out

@@ -531,6 +531,21 @@ def _failed(report) -> str:
 # -- landed feed --------------------------------------------------------------
 
 
+def quarantine(bad: DataFrame, store: Store) -> None:
+    """Keep invalid feed lines aside, one partition per landed file.
+
+    Each file's partition is replaced, not appended to, so handling the
+    same files again leaves the quarantine as one run would.
+    """
+    (
+        bad.select(*schema.QUARANTINE.names)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_name")
+        .parquet(store.quarantine)
+    )
+
+
 def ingest_feed(spark: SparkSession, feed: DataFrame, store: Store) -> None:
     """Validate landed feed lines; append valid ones to raw, quarantine the rest.
 
@@ -547,8 +562,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, store: Store) -> None:
         *schema.RAW.names, dates.utc_date("trip_start_timestamp").alias("trip_date")
     )
     tables.write_table(valid, store.raw, "trip_date", mode="append")
-    bad = validated.where(F.col("reason").isNotNull()).select("line.*", "reason")
-    bad.write.mode("append").parquet(store.quarantine)
+    quarantine(validated.where(F.col("reason").isNotNull()).select("line.*", "reason"), store)
 
 
 def merge_feed(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.date]:
@@ -561,6 +575,6 @@ def merge_feed(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.dat
     """
     from tripmart.operators import feed as feed_ops
 
-    feed_ops.quarantined(feed).write.mode("append").parquet(store.quarantine)
+    quarantine(feed_ops.quarantined(feed), store)
     versions = feed_ops.latest_versions(feed).select(*schema.STAGING.names)
     return merge_into_staging(spark, store, versions)

@@ -99,5 +99,5 @@ LAYERS = {
     "staging": (STAGING, "trip_date"),
     "daily_mart": (DAILY_MART, "trip_date"),
     "payment_mart": (PAYMENT_MART, "trip_date"),
-    "quarantine": (QUARANTINE, None),
+    "quarantine": (QUARANTINE, "batch_name"),
 }
