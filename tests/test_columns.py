@@ -22,6 +22,7 @@ CASES = [
     ("cast_string", w.cast_string, w.CAST_STRING_SQL),
     ("cast_integer", w.cast_integer, w.CAST_INTEGER_SQL),
     ("cast_decimal", w.cast_decimal, w.CAST_DECIMAL_SQL),
+    ("cast_timestamp", w.cast_timestamp, w.CAST_TIMESTAMP_SQL),
     ("date_of_timestamp", w.date_of_timestamp, w.DATE_OF_TIMESTAMP_SQL),
     ("date_keys", w.date_keys, w.DATE_KEYS_SQL),
     ("date_offset", w.date_offset, w.DATE_OFFSET_SQL),

@@ -32,6 +32,7 @@ CASES = [
     "quality_report",
     "refresh_staging",
     "daily_run",
+    "daily_run_taxi_key",
     "backfill_dates",
 ]
 

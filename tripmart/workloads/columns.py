@@ -130,6 +130,13 @@ def cast_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CAST_TIMESTAMP_SQL = (
+    "SELECT trip_start_timestamp AS start_text, CASE WHEN regexp_full_match(trim(trip_start_timestamp), "
+    "'\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?') "
+    "THEN TRY_CAST(trim(trip_start_timestamp) AS TIMESTAMPTZ) END AS start_ts FROM trip_feed"
+)
+
+
 def date_of_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC calendar date of each trip start."""
     return trips(spark, data_dir).select("trip_id", dates.utc_date("trip_start_timestamp").alias("trip_date"))

@@ -187,3 +187,33 @@ SELECT trip_id, CAST(timezone('UTC', trip_start_timestamp) AS DATE) AS trip_date
 FROM fv WHERE ok
   AND CAST(timezone('UTC', received_at) AS DATE) - CAST(timezone('UTC', trip_start_timestamp) AS DATE) > 7"""
 
+
+
+def _daily_over(table: str) -> str:
+    from tripmart.workloads.common import exact_mean_sql
+
+    return (
+        f"SELECT trip_date, count(*) AS trips_cnt, "
+        f"CAST({exact_mean_sql('trip_miles')} AS DECIMAL(38,9)) AS avg_trip_miles, "
+        f"CAST({exact_mean_sql('trip_total')} AS DECIMAL(38,9)) AS avg_trip_total, "
+        f"CAST(sum(trip_total) AS DECIMAL(38,9)) AS revenue_total FROM {table} GROUP BY trip_date"
+    )
+
+
+STREAM_DAILY_COUNTS_SQL = f"WITH {_VERSIONS} {_daily_over('lv')}"
+
+STREAM_PAYMENT_COUNTS_SQL = (
+    f"WITH {_VERSIONS} SELECT trip_date, payment_type, count(*) AS trips_cnt, "
+    "CAST(sum(trip_total) AS DECIMAL(38,9)) AS revenue_total FROM lv GROUP BY trip_date, payment_type"
+)
+
+MART_CHANGE_AFTER_MERGE_SQL = f"""WITH {STAGING_CTE}, {_VERSIONS},
+m AS (
+  SELECT trip_id, trip_date, trip_miles, trip_total FROM s WHERE trip_id NOT IN (SELECT trip_id FROM lv)
+  UNION ALL SELECT trip_id, trip_date, trip_miles, trip_total FROM lv
+),
+b AS ({_daily_over('s')}),
+a AS ({_daily_over('m')})
+SELECT coalesce(b.trip_date, a.trip_date) AS trip_date, coalesce(b.trips_cnt, 0) AS trips_before,
+       coalesce(a.trips_cnt, 0) AS trips_after, b.revenue_total AS revenue_before, a.revenue_total AS revenue_after
+FROM b FULL OUTER JOIN a ON a.trip_date = b.trip_date"""

@@ -269,6 +269,20 @@ def daily_run_taxi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema.QUALITY_REPORT)
 
 
+DAILY_RUN_TAXI_KEY_SQL = """
+WITH n AS (
+  SELECT count(*) AS n FROM taxi_trips
+  WHERE CAST(timezone('UTC', trip_start_timestamp) AS DATE) = DATE '2023-11-15' AND taxi_id IS NULL
+),
+checks(table_name, column_name, check_name, pos) AS (VALUES ('staging', 'trip_id', 'not_null', 1),
+ ('staging', 'trip_date', 'not_null', 2), ('staging', 'payment_type', 'not_null', 3),
+ ('daily_mart', 'trip_date', 'not_null', 4), ('daily_mart', 'trip_date', 'unique', 5),
+ ('payment_mart', 'trip_date', 'not_null', 6), ('payment_mart', 'payment_type', 'not_null', 7))
+SELECT table_name, column_name, check_name, CASE WHEN pos = 1 THEN n ELSE 0 END AS failures
+FROM checks, n WHERE pos <= 3 OR n = 0
+"""
+
+
 def sequential_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs for every day of the span, in order; staging afterwards."""
     store = new_store(spark, "sequential")
@@ -293,8 +307,10 @@ def verify_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 VERIFY_LAYERS_SQL = """
 WITH t AS (SELECT CAST(timezone('UTC', trip_start_timestamp) AS DATE) AS trip_date, count(*) AS n
            FROM taxi_trips WHERE trip_start_timestamp IS NOT NULL GROUP BY 1)
-SELECT l.layer, t.trip_date, t.n AS trips_cnt FROM t
-CROSS JOIN (VALUES ('raw'), ('staging'), ('daily_mart'), ('payment_mart')) l(layer)
+SELECT 'raw' AS layer, trip_date, n AS trips_cnt FROM t
+UNION ALL SELECT 'staging', trip_date, n FROM t
+UNION ALL SELECT 'daily_mart', trip_date, n FROM t
+UNION ALL SELECT 'payment_mart', trip_date, n FROM t
 """
 
 
