@@ -24,8 +24,9 @@ from tripmart.operators.upsert import AmbiguousMergeError
 from tripmart.sources import files, tables
 from tripmart.sources.tables import Store
 
-#: Batches with at most this many distinct keys are broadcast to the key scan
-#: of staging, so the large table is never shuffled for the merge.
+#: Batches of at most this many rows (so at most this many distinct keys,
+#: about 100 MB of keys) are broadcast to the key scan of staging, so the
+#: large table is never shuffled for the merge.
 BROADCAST_KEY_LIMIT = 1_000_000
 
 LOOKBACK_DAYS = 7
@@ -155,14 +156,14 @@ def merge_into_staging(
 ) -> set[dt.date]:
     """Upsert staging-shaped ``batch`` into stored staging on ``key``.
 
-    1. The batch's keys are counted (one job, which also observes the
-       batch's dates). With ``stage_batch`` the batch is first written to
-       scratch, so an expensive batch plan runs once; a cheap batch such as
-       a raw date slice is simply re-read.
+    1. The batch's rows and dates are counted in one small aggregate. With
+       ``stage_batch`` the batch is first written to scratch, so an expensive
+       batch plan runs once; a cheap batch such as a raw date slice is simply
+       re-read.
     2. One job joins the batch's key counts with the (key, date) pairs of
        all of staging, finding ambiguous keys and the dates of matched rows.
        Only a column-pruned key scan touches all of staging; with a bounded
-       number of batch keys the batch side is broadcast, so staging is never
+       number of batch rows the batch side is broadcast, so staging is never
        shuffled. Above the bound both sides shuffle, the staging side
        pre-aggregated per (key, date) so a hot key costs one row per task.
     3. An ambiguous key raises before anything is written.
@@ -177,24 +178,15 @@ def merge_into_staging(
     batch_path = None
     if stage_batch:
         batch, batch_path = stage(batch, store, "merge-batch")
-    batch_obs = Observation(f"batch-{uuid.uuid4().hex}")
-    observed = batch.observe(batch_obs, F.collect_set("trip_date").alias("days"), F.count(F.lit(1)).alias("rows"))
-    batch_keys = observed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
-    n_keys = batch_keys.count()
-    metrics = _metrics(batch_obs)
-    if metrics is None:
-        # Adaptive execution pruned an empty input before the observation ran.
-        metrics = {
-            "days": [r[0] for r in batch.select("trip_date").distinct().collect()],
-            "rows": batch.limit(1).count(),
-        }
-    batch_days = set(metrics.get("days") or [])
-    if not metrics.get("rows"):
+    sized = batch.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("trip_date").alias("days")).first()
+    if not sized["rows"]:
         if batch_path:
             files.delete_own(spark, batch_path)
         return set()
+    batch_days = set(sized["days"])
     batch_keys = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
-    small = n_keys <= BROADCAST_KEY_LIMIT
+    # Rows bound the number of distinct keys from above, so this is a proven size bound.
+    small = sized["rows"] <= BROADCAST_KEY_LIMIT
 
     target = tables.read_table(spark, store.root, "staging")
     target_keys = target.select(key, "trip_date").where(F.col(key).isNotNull())

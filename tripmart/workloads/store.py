@@ -187,11 +187,14 @@ MATERIALIZE_TABLE_SQL = with_marts("SELECT * FROM d")
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both marts from a fully refreshed staging; read the daily mart back."""
+    """Rebuild both marts from a fully refreshed staging, check them, and read the daily mart back."""
     store = _loaded_store(spark, data_dir, "build-marts")
     jobs.full_refresh(spark, store)
-    daily, _ = jobs.build_marts(spark, store)
-    return daily
+    report = jobs.check_store(spark, store).collect()
+    failed = [r for r in report if r.failures]
+    if failed or len(report) != 7:
+        raise AssertionError(f"mart checks failed or were skipped: {failed}")
+    return tables.read_table(spark, store.root, "daily_mart")
 
 
 BUILD_MARTS_SQL = with_marts("SELECT * FROM d")
