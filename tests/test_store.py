@@ -118,3 +118,17 @@ def test_command_line_runs_a_day(spark, small_dir, capsys):
     assert main(["verify", "--store", store.root]) == 0
     out = capsys.readouterr().out
     assert "not_null" in out and "daily_mart" in out
+
+
+def test_touched_only_runs_equal_full_runs(spark, small_dir):
+    source = trips(spark, small_dir)
+    full, touched = new_store(spark, "test-full-runs"), new_store(spark, "test-touched-runs")
+    for i in range(10):
+        day = dt.date(2023, 11, 1) + dt.timedelta(days=i)
+        a = jobs.run_day(spark, source, full, day).collect()
+        b = jobs.run_day(spark, source, touched, day, touched_only=True).collect()
+        assert a == b
+    for layer in ("staging", "daily_mart", "payment_mart"):
+        assert sorted(map(tuple, tables.read_table(spark, full.root, layer).collect()), key=str) == sorted(
+            map(tuple, tables.read_table(spark, touched.root, layer).collect()), key=str
+        )

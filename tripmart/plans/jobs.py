@@ -242,21 +242,20 @@ def refresh_staging(
     lookback_days: int = LOOKBACK_DAYS,
     full: bool = False,
     key: str = "trip_id",
-) -> str:
+) -> set[dt.date] | None:
     """Bring staging up to date with raw.
 
     The first build (no staging yet) and ``full=True`` rebuild staging from
     all of raw. Otherwise raw dates from ``as_of`` minus ``lookback_days``
     onward (no upper bound; ``as_of`` defaults to today) are merged on
-    ``key``. Returns ``'full'`` or ``'merge'``.
+    ``key``. Returns the dates the merge rewrote, or None after a full rebuild.
     """
     if full or not files.has_table(spark, store.staging):
         full_refresh(spark, store)
-        return "full"
+        return None
     as_of = dates.parse_day(as_of) if as_of is not None else dt.date.today()
     raw = transforms.within_lookback(tables.read_raw(spark, store), as_of, lookback_days)
-    merge_into_staging(spark, store, staging_from_raw(raw), key, stage_batch=False)
-    return "merge"
+    return merge_into_staging(spark, store, staging_from_raw(raw), key, stage_batch=False)
 
 
 # -- marts and checks ---------------------------------------------------------
@@ -293,17 +292,49 @@ def _read_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
     )
 
 
-def check_store(spark: SparkSession, store: Store, build: bool = True) -> DataFrame:
+def rebuild_marts_for(spark: SparkSession, store: Store, days) -> None:
+    """Recompute both marts for the given dates only and swap those dates in.
+
+    Only those staging dates are read (partition pruning) and rewritten; a
+    date with no staging rows left loses its mart rows.
+    """
+    days = sorted(days)
+    if not days:
+        return
+    staging = tables.read_table(spark, store.root, "staging").where(F.col("trip_date").isin(days))
+    totals, path = stage(marts.day_payment_totals(staging), store, "mart-delta")
+    _replace_marts(store, totals, days)
+    files.delete_own(spark, path)
+
+
+def _replace_marts(store: Store, totals: DataFrame, days) -> None:
+    concurrently(
+        lambda: tables.replace_partitions(marts.daily_from_totals(totals), store.daily_mart, schema.DAILY_MART, days),
+        lambda: tables.replace_partitions(
+            marts.payment_from_totals(totals), store.payment_mart, schema.PAYMENT_MART, days, cluster_by=("payment_type",)
+        ),
+    )
+
+
+def check_store(spark: SparkSession, store: Store, build: bool = True, days=None) -> DataFrame:
     """Check staging; if it passes, rebuild both marts and check them.
 
     With ``build`` the staging checks ride on the one staging scan that also
     produces the marts' per (date, payment type) totals: the not-null counts
     are observed while those totals are staged. The marts are written only
     when every staging check reports 0. Returns the quality report.
+
+    ``days`` limits the staging checks and the mart rebuild to those dates
+    (the ones a merge rewrote), so a daily run reads a few partitions instead
+    of all of staging; the marts, one row per day, are still checked whole.
+    This equals the full form only while every write to staging goes through
+    checked runs, since earlier dates are not checked again.
     """
     if not build:
         return quality.quality_report(tables.read_table(spark, store.root, "staging"), lambda: _read_marts(spark, store))
     staging = tables.read_table(spark, store.root, "staging")
+    if days is not None:
+        staging = staging.where(F.col("trip_date").isin(sorted(days)))
     obs = Observation(f"staging-checks-{uuid.uuid4().hex}")
     checked = staging.observe(
         obs, *[F.count_if(F.col(c).isNull()).alias(c) for _, c, _ in quality.STAGING_CHECKS]
@@ -314,7 +345,10 @@ def check_store(spark: SparkSession, store: Store, build: bool = True) -> DataFr
         counts = staging.agg(*[F.count_if(F.col(c).isNull()).alias(c) for _, c, _ in quality.STAGING_CHECKS]).first().asDict()
     rows = [(t, c, k, int(counts.get(c) or 0)) for (t, c, k) in quality.STAGING_CHECKS]
     if not quality.failed(rows):
-        _write_marts(store, totals)
+        if days is None:
+            _write_marts(store, totals)
+        else:
+            _replace_marts(store, totals, sorted(days))
         daily, payment = _read_marts(spark, store)
         rows += quality.run_checks({"daily_mart": daily, "payment_mart": payment}, quality.MART_CHECKS)
     files.delete_own(spark, totals_path)
@@ -333,6 +367,7 @@ def run_day(
     id_column: str = "trip_id",
     mode: str = "replace",
     lookback_days: int = LOOKBACK_DAYS,
+    touched_only: bool = False,
 ) -> DataFrame:
     """One scheduled day, end to end; returns the quality report.
 
@@ -341,16 +376,21 @@ def run_day(
     lake, refreshes staging (``as_of`` defaults to the run date), checks
     staging, and only if that passes rebuilds and checks both marts. An
     ambiguous merge raises before staging is written.
+
+    By default the checks and the mart rebuild cover all of staging, as
+    the original model build does. ``touched_only`` limits them to the
+    dates the merge rewrote (see :func:`check_store`), which keeps a daily
+    run's reads proportional to the lookback rather than to the table.
     """
     day = dates.parse_day(run_date)
     as_of = dates.parse_day(as_of) if as_of is not None else day
     tables.create_raw_table(spark, store.raw)
     ingest_day(spark, source, store, day, id_column, mode)
-    concurrently(
+    _, touched = concurrently(
         lambda: export_day(spark, store, day),
         lambda: refresh_staging(spark, store, as_of, lookback_days),
     )
-    return check_store(spark, store)
+    return check_store(spark, store, days=touched if touched_only else None)
 
 
 def backfill(

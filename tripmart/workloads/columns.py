@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripmart.functions import casts, dates
 from tripmart.operators import quality, transforms
 from tripmart.sources import tables
-from tripmart.workloads.common import load, trips, with_marts
+from tripmart.workloads.common import load, trips
 
 RUN_DATE = dt.date(2023, 11, 15)
 
