@@ -157,3 +157,15 @@ def test_day_filter_reaches_the_scan(spark, mid_dir):
     plan = w.day_filter(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "trip_start_timestamp" in plan.split("PushedFilters")[1]
     assert F is not None
+
+
+def test_amount_fails_without_ansi_too(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for bad in (1e30, float("nan")):
+            with pytest.raises(Exception):
+                spark.createDataFrame([(bad,)], "x double").select(casts.to_amount("x")).collect()
+        ok = spark.createDataFrame([(1.5,), (None,)], "x double").select(casts.to_amount("x")).collect()
+        assert [r[0] for r in ok] == [decimal.Decimal("1.500000000"), None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

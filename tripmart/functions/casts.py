@@ -43,14 +43,17 @@ def to_amount(c: ColumnOrName, name: str | None = None, source_type: T.DataType
     if isinstance(source_type, (T.DecimalType, T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast(AMOUNT)
     label = name or "amount"
-    as_double = c.cast(T.DoubleType())
+    as_double = c.try_cast(T.DoubleType())
     bad = F.isnan(as_double) | (F.abs(as_double) == F.lit(float("inf")))
+    value = c.try_cast(AMOUNT)
+    # try_cast plus an explicit error keeps the failure independent of the
+    # session's ANSI setting: a present value must have a decimal(38,9) form.
     return (
         F.when(
-            c.isNotNull() & bad,
-            F.raise_error(F.lit(f"{label}: NaN or infinite value has no decimal form")),
+            c.isNotNull() & (bad | value.isNull()),
+            F.raise_error(F.concat(F.lit(f"{label}: no decimal(38,9) form for value "), c.cast(T.StringType()))),
         )
-        .otherwise(c.cast(AMOUNT))
+        .otherwise(value)
         .cast(AMOUNT)
     )
 
