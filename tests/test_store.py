@@ -132,3 +132,14 @@ def test_touched_only_runs_equal_full_runs(spark, small_dir):
         assert sorted(map(tuple, tables.read_table(spark, full.root, layer).collect()), key=str) == sorted(
             map(tuple, tables.read_table(spark, touched.root, layer).collect()), key=str
         )
+
+
+def test_lake_folder_is_named_by_date_and_holds_part_files(spark, small_dir):
+    store = new_store(spark, "test-lake")
+    jobs.ingest_day(spark, trips(spark, small_dir), store, "2023-11-15", mode="replace")
+    folder = jobs.export_day(spark, store, "2023-11-15")
+    assert folder.endswith("/lake/date=2023-11-15")
+    names = os.listdir(folder.removeprefix("file:"))
+    assert any(n.startswith("part-") and n.endswith(".parquet") for n in names)
+    raw_root = store.raw.removeprefix("file:")
+    assert "trip_date=2023-11-15" in os.listdir(raw_root)
