@@ -571,6 +571,9 @@ def quarantine(bad: DataFrame, store: Store) -> None:
     """
     (
         bad.select(*schema.QUARANTINE.names)
+        # One task per file's lines (split again by adaptive execution if a file
+        # is large), so each partition gets one file rather than one per task.
+        .hint("rebalance", "batch_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_name")
