@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tripmart.functions import dates
 from tripmart.operators.transforms import between_dates
@@ -185,7 +185,7 @@ def compare_daily(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def selection_cases(spark: SparkSession, daily: DataFrame, picked: dt.date, pair: tuple) -> DataFrame:
+def selection_cases(daily: DataFrame, picked: dt.date, pair: tuple) -> DataFrame:
     """The resolved period for the three selection kinds: none, a single date, a pair."""
     none = select_period(daily, None).select(F.lit("none").alias("selection"), "*")
     single = select_period(daily, [picked]).select(F.lit("single").alias("selection"), "*")

@@ -159,9 +159,7 @@ PERIOD_SUMMARY_SQL = with_marts(
 
 def default_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's resolved period for no selection, a single date and a pair."""
-    return reports.selection_cases(
-        spark, daily_mart(spark, data_dir), dt.date(2023, 12, 10), (REPORT_START, REPORT_END)
-    )
+    return reports.selection_cases(daily_mart(spark, data_dir), dt.date(2023, 12, 10), (REPORT_START, REPORT_END))
 
 
 DEFAULT_PERIOD_SQL = with_marts(
