@@ -11,6 +11,7 @@ idempotent for batches with unique keys.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -564,21 +565,18 @@ def _failed(report) -> str:
 
 
 def quarantine(bad: DataFrame, store: Store) -> None:
-    """Keep invalid feed lines aside, one partition per landed file.
+    """Keep invalid feed lines aside, one folder per run of landed files.
 
-    Each file's partition is replaced, not appended to, so handling the
-    same files again leaves the quarantine as one run would.
+    The folder is named after a digest of the run's file names (a list of
+    names, never lines, reaches the driver), so retrying a run overwrites
+    its own folder instead of adding the lines again, and each run commits
+    a single folder however many files it covers.
     """
-    (
-        bad.select(*schema.QUARANTINE.names)
-        # One task per file's lines (split again by adaptive execution if a file
-        # is large), so each partition gets one file rather than one per task.
-        .hint("rebalance", "batch_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_name")
-        .parquet(store.quarantine)
-    )
+    names = sorted(r[0] for r in bad.select("batch_name").distinct().collect())
+    if not names:
+        return
+    digest = hashlib.sha1("\n".join(n or "" for n in names).encode()).hexdigest()[:16]
+    bad.select(*schema.QUARANTINE.names).write.mode("overwrite").parquet(f"{store.quarantine}/run={digest}")
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, store: Store) -> None:
