@@ -39,48 +39,55 @@ def duplicate_values(df: DataFrame, column: str, count_name: str = "count") -> D
     )
 
 
+def _as_rows(one_row: DataFrame, table_name: str, checks) -> DataFrame:
+    """Turn a one-row frame with a column per check into report rows."""
+    return one_row.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(table_name).alias("table_name"),
+                        F.lit(c).alias("column_name"),
+                        F.lit(k).alias("check_name"),
+                        F.coalesce(F.col(f"{k}__{c}"), F.lit(0)).cast(T.LongType()).alias("failures"),
+                    )
+                    for c, k in checks
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+
+
 def check_table(df: DataFrame, table_name: str, checks) -> DataFrame:
     """Failure counts of the given checks on one table, one row per check.
 
-    Not-null checks are counted together in one aggregate; a uniqueness check
-    counts distinct non-null values that occur more than once.
+    Not-null failures count NULL rows; a uniqueness failure is a distinct
+    non-null value occurring more than once. When a table's checks concern
+    a single column that also has a uniqueness check, all of them come from
+    one grouping by that column; otherwise the not-null counts come from one
+    aggregate and each uniqueness check from its own grouping.
     """
     spark = df.sparkSession
-    parts = []
-    nn = [c for (t, c, k) in checks if t == table_name and k == "not_null"]
-    if nn:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn])
-        parts.append(
-            counts.select(
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(table_name).alias("table_name"),
-                                F.lit(c).alias("column_name"),
-                                F.lit("not_null").alias("check_name"),
-                                F.col(c).cast(T.LongType()).alias("failures"),
-                            )
-                            for c in nn
-                        ]
-                    )
-                ).alias("r")
-            ).select("r.*")
-        )
-    for t, c, k in checks:
-        if t == table_name and k == "unique":
-            parts.append(
-                duplicate_values(df, c)
-                .agg(F.count(F.lit(1)).cast(T.LongType()).alias("failures"))
-                .select(
-                    F.lit(table_name).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.lit("unique").alias("check_name"),
-                    "failures",
-                )
-            )
-    if not parts:
+    mine = [(c, k) for (t, c, k) in checks if t == table_name]
+    if not mine:
         return spark.createDataFrame([], QUALITY_REPORT)
+    unique = [c for c, k in mine if k == "unique"]
+    not_null = [c for c, k in mine if k == "not_null"]
+    if len(unique) == 1 and set(not_null) <= set(unique):
+        c = unique[0]
+        per_value = df.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+        one_row = per_value.agg(
+            F.sum(F.when(F.col(c).isNull(), F.col("_n"))).alias(f"not_null__{c}"),
+            F.count_if(F.col(c).isNotNull() & (F.col("_n") > 1)).alias(f"unique__{c}"),
+        )
+        return _as_rows(one_row, table_name, mine)
+    parts = []
+    if not_null:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null__{c}") for c in not_null])
+        parts.append(_as_rows(counts, table_name, [(c, "not_null") for c in not_null]))
+    for c in unique:
+        dup = duplicate_values(df, c).agg(F.count(F.lit(1)).alias(f"unique__{c}"))
+        parts.append(_as_rows(dup, table_name, [(c, "unique")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
