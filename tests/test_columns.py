@@ -71,7 +71,7 @@ def test_amount_rejects_text_that_is_no_number(spark):
 
 
 def test_utc_date_ignores_session_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         df = spark.createDataFrame(
             [(dt.datetime(2024, 1, 2, 0, 0, tzinfo=dt.timezone.utc),), (dt.datetime(2023, 12, 28, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),)],
