@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.stored import checkpointed
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Returns node and component (the smallest node that its links reach) for every linked node.
@@ -16,10 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A NULL end makes no link.
     """
     edges = _ordered(edges.where("a is not null and b is not null"))
-    edges = edges.checkpoint()
+    edges = checkpointed(edges)
     seen = None
     while True:
-        edges = _ordered(_hang(_hang(edges, larger=True), larger=False)).checkpoint()
+        edges = checkpointed(_ordered(_hang(_hang(edges, larger=True), larger=False)))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

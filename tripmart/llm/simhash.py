@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import batches
 from tripmart.llm.components import connected_components
+from tripmart.llm.stored import checkpointed
 
 SLICE = 8 << 20
 PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 12, np.uint64, endpoint=False)
@@ -178,8 +179,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFr
     words share fingerprint zero and are linked like any other. Repeated rows are
     each returned. A row without an id is grouped, but never names its group.
     """
-    prints = fingerprints(docs, size).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    prints = checkpointed(fingerprints(docs, size))
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(links(distinct.select("fingerprint"), distance))
     rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("component", "fingerprint"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -194,6 +195,6 @@ def keep_first(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFrame:
     Of rows that share this id, one stays. Rows without an id all stay.
     """
     groups = near_duplicates(docs.where("doc_id is not null"), size, distance)
-    heads = groups.where("doc_id = component_id").select(F.col("doc_id").alias("head")).distinct()
-    kept = docs.join(heads, F.expr("doc_id = head"), "left_semi").dropDuplicates(["doc_id"])
+    heads = groups.where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id is null"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tripmart.llm.stored import checkpointed
 
 #: Vectors in a block; the longest vectors that give every query its first scores and the rotation.
 BLOCK, LONGEST = 4096, 2048
@@ -146,7 +147,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 found = _search(pair[0], pair[1].reshape(-1, width), pair[2], pair[3].reshape(-1, width), rotation, np.frombuffer(row["least"]), k)
                 yield pa.record_batch(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
 
-    asked = asked.mapInArrow(first_scores, "block long, query_ids binary, queries binary, least binary").checkpoint()
+    asked = checkpointed(asked.mapInArrow(first_scores, "block long, query_ids binary, queries binary, least binary"))
     numbers = [r.block for r in asked.select("block").collect()]  # one for each block of queries
     pairs = blocks.withColumn("block", F.explode(F.lit(numbers).cast("array<long>"))).join(asked, "block")
     found = pairs.mapInArrow(compare, schema)

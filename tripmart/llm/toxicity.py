@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import batches
+from tripmart.llm.stored import checkpointed
 
 SLICE = 8 << 20
 _EDGES = b".,;:!?\"'()[]"
@@ -138,7 +139,7 @@ def score(docs: DataFrame, labels: DataFrame, k: int = 15, max_terms: int = 1024
     NULL gets the overall toxic share. Without toxic labels, every score is zero.
     """
     sample = F.broadcast(sample_labels(labels, max_labels))
-    labelled = docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic").checkpoint()
+    labelled = checkpointed(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic"))
     vocabulary = choose_terms(labelled, max_terms)
     idf = document_shares(docs, vocabulary)
     place = {t: i for i, t in enumerate(vocabulary)}
