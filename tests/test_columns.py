@@ -97,6 +97,19 @@ def test_lenient_dates(spark):
     assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), dt.date(2024, 1, 6), None, None, None, None, None]
 
 
+def test_dates_ignore_white_space_but_no_impossible_times(spark):
+    texts = ["\t2024-01-05\n", "2024-01-05 10:00:00.5", "2024-01-05 99:99:99", "2024-01-05 23:59:59 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(dates.lenient_date("t")).collect()] == [dt.date(2024, 1, 5), None, None, dt.date(2024, 1, 5)]
+    assert spark.createDataFrame([("2024-01-05\n",)], "t string").select(dates.strict_iso_date("t")).first()[0] is None
+
+
+def test_integers_of_any_length_that_fit(spark):
+    texts = ["9223372036854775807", "-9223372036854775808", "0000000000000000000042", "9223372036854775808", "1\n2"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(text.long_from_text("t")).collect()] == [2**63 - 1, -(2**63), 42, None, None]
+
+
 def test_strict_dates(spark):
     df = spark.createDataFrame([("2023-11-03",), ("2023-11-31",), (" 2023-11-06",), ("2023-12-05 00:00:00",), ("11/05/2023",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(dates.strict_iso_date("t")).collect()]

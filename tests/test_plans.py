@@ -23,6 +23,12 @@ def test_daily_mart_reads_only_the_columns_it_needs(spark, small_dir):
     assert "IsNotNull(trip_start_timestamp)" in plan
 
 
+def test_date_ranges_reach_the_scan(spark, small_dir):
+    for job in (reports.payment_distribution_range, reports.daily_trend_range, reports.date_range_filter, reports.top_payment_days_range, reports.period_summary):
+        scan = next(line for line in plan_text(job(spark, small_dir)).split("\n") if "FileScan" in line)
+        assert "GreaterThanOrEqual(trip_start_timestamp" in scan and "LessThan(trip_start_timestamp" in scan
+
+
 def test_merge_key_scan_prunes_columns_and_broadcasts_the_batch(spark, small_dir):
     store = new_store(spark, "test-plan")
     jobs.load_all(spark, trips(spark, small_dir), store)

@@ -47,7 +47,7 @@ def days_before(c: ColumnOrName, days: int) -> Column:
     return F.date_sub(_col(c), days)
 
 
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def strict_iso_date(c: ColumnOrName) -> Column:
@@ -60,16 +60,16 @@ def strict_iso_date(c: ColumnOrName) -> Column:
     return F.when(c.rlike(_ISO_DATE), c.try_cast(T.DateType()))
 
 
-_LENIENT_DATE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+_LENIENT_DATE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
 def lenient_date(c: ColumnOrName) -> Column:
-    """Date text as a date, forgiving surrounding spaces and a time part.
+    """Date text as a date, forgiving surrounding white space and a time part.
 
     ``'YYYY-MM-DD'`` and ``'YYYY-MM-DD HH:MM:SS'`` (after trimming) give the
-    day; NULL, empty text, impossible days and other layouts give NULL.
+    day; NULL, empty text, impossible days or times and other layouts give NULL.
     """
-    t = F.trim(_col(c).cast(T.StringType()))
+    t = F.regexp_replace(_col(c).cast(T.StringType()), r"^\s+|\s+\z", "")
     day = F.substring(t, 1, 10)
     return F.when(t.rlike(_LENIENT_DATE), day.try_cast(T.DateType()))
 

@@ -14,12 +14,12 @@ from tripmart.schema import AMOUNT
 ColumnOrName = Column | str
 
 # Date-time layout: date, ' ' or 'T', time, optional fraction, optional 'Z' or +-HH:MM.
-INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-# Whole numbers: optional sign, digits only (no separators).
-INTEGER_PATTERN = r"^[+-]?\d{1,18}$"
-# Decimals: optional sign, at most 29 integer digits, optional fraction.
-AMOUNT_PATTERN = r"^[+-]?\d{1,29}(\.\d+)?$"
+INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
+# Whole numbers: optional sign, digits only (no separators). The cast decides what fits.
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+# Decimals: optional sign, digits, optional fraction. The cast decides what fits.
+AMOUNT_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -63,12 +63,12 @@ def sampled_daily_trend(source: DataFrame, fraction: float = 0.1, seed: int | No
     )
 
 
-def demand_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def demand_forecast(daily: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast trips for the ``horizon`` days after the last mart day.
 
     Seasonal-naive by weekday: each future day gets the mean trip count of
-    the same weekday over the last ``weeks`` weeks of the mart, or the mean of
-    all those days when that weekday has none. The mart holds one row per day;
+    the same weekday over the whole mart, or the mean of all days when that
+    weekday has none. The mart holds one row per day;
     only its last date and one overall mean reach the driver, as literals.
     """
     spark = daily.sparkSession
@@ -76,10 +76,8 @@ def demand_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
     last = daily.agg(F.max("trip_date")).first()[0]
     if last is None:
         return spark.createDataFrame([], out_schema)
-    first_day = last - dt.timedelta(days=7 * weeks - 1)
-    history = daily.where(F.col("trip_date").between(F.lit(first_day), F.lit(last)))
-    overall = history.agg(F.avg("trips_cnt"), F.count(F.lit(1))).first()
-    by_weekday = history.groupBy(F.dayofweek("trip_date").alias("weekday")).agg(
+    overall = daily.agg(F.avg("trips_cnt"), F.count(F.lit(1))).first()
+    by_weekday = daily.groupBy(F.dayofweek("trip_date").alias("weekday")).agg(
         F.avg("trips_cnt").alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days")
     )
     future = spark.range(1).select(
@@ -95,7 +93,7 @@ def demand_forecast(daily: DataFrame, horizon: int = 7, weeks: int = 4) -> DataF
             F.coalesce("weekday_mean", F.lit(overall[0])).cast(T.DoubleType()).alias("trips_forecast"),
             F.coalesce("weekday_days", F.lit(overall[1])).cast(T.LongType()).alias("basis_days"),
             F.when(F.col("weekday_mean").isNotNull(), F.lit("same_weekday_mean"))
-            .otherwise(F.lit("recent_mean"))
+            .otherwise(F.lit("overall_mean"))
             .alias("method"),
         )
         .orderBy("trip_date")

@@ -122,6 +122,15 @@ def between_dates(df: DataFrame, start: dt.date | str | None, end: dt.date | str
     return df.where(F.col(column).between(F.lit(s), F.lit(e)))
 
 
+def starting_between(df: DataFrame, start: dt.date | str, end: dt.date | str | None = None, column: str = "trip_start_timestamp") -> DataFrame:
+    """Trips that start on the UTC days from ``start`` to ``end``, both included; without ``end``, all later ones too.
+
+    Like :func:`on_day`, the bounds are instants, so they reach the Parquet scan.
+    """
+    df = df.where(F.col(column) >= dates.utc_day_start(dates.parse_day(start)))
+    return df if end is None else df.where(F.col(column) < dates.utc_day_start(dates.parse_day(end) + dt.timedelta(days=1)))
+
+
 def coerce_dates(df: DataFrame, column: str) -> DataFrame:
     """Coerce a date column from text and drop rows where that fails."""
     return df.withColumn(column, dates.lenient_date(column)).where(F.col(column).isNotNull())

@@ -255,7 +255,7 @@ def refresh_staging(
         full_refresh(spark, store)
         return None
     as_of = dates.parse_day(as_of) if as_of is not None else dt.date.today()
-    raw = transforms.within_lookback(tables.read_raw(spark, store), as_of, lookback_days)
+    raw = tables.read_from(spark, store.raw, as_of - dt.timedelta(days=lookback_days))
     return merge_into_staging(spark, store, staging_from_raw(raw), key, stage_batch=False)
 
 
@@ -277,12 +277,17 @@ def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
 
 
 def _write_marts(store: Store, totals: DataFrame) -> None:
-    """Overwrite both marts from staged totals; the two writes run as concurrent Spark jobs."""
+    """Overwrite both marts from staged totals; the two writes run as concurrent Spark jobs.
+
+    A mart has a few rows for each day, so it is one small table without day folders.
+    """
+    _overwrite_marts(store, marts.daily_from_totals(totals), marts.payment_from_totals(totals))
+
+
+def _overwrite_marts(store: Store, daily: DataFrame, payment: DataFrame) -> None:
     concurrently(
-        lambda: tables.materialize_table(marts.daily_from_totals(totals), store.daily_mart, "trip_date"),
-        lambda: tables.materialize_table(
-            marts.payment_from_totals(totals), store.payment_mart, "trip_date", ("payment_type",)
-        ),
+        lambda: tables.materialize_table(daily, store.daily_mart, None, ("trip_date",)),
+        lambda: tables.materialize_table(payment, store.payment_mart, None, ("trip_date", "payment_type")),
     )
 
 
@@ -304,17 +309,20 @@ def rebuild_marts_for(spark: SparkSession, store: Store, days) -> None:
         return
     staging = tables.read_table(spark, store.root, "staging").where(F.col("trip_date").isin(days))
     totals, path = stage(marts.day_payment_totals(staging), store, "mart-delta")
-    _replace_marts(store, totals, days)
+    _replace_marts(spark, store, totals, days)
     files.delete_own(spark, path)
 
 
-def _replace_marts(store: Store, totals: DataFrame, days) -> None:
-    concurrently(
-        lambda: tables.replace_partitions(marts.daily_from_totals(totals), store.daily_mart, schema.DAILY_MART, days),
-        lambda: tables.replace_partitions(
-            marts.payment_from_totals(totals), store.payment_mart, schema.PAYMENT_MART, days, cluster_by=("payment_type",)
-        ),
+def _replace_marts(spark: SparkSession, store: Store, totals: DataFrame, days) -> None:
+    """Rewrite both marts with the given days taken from ``totals``; the result is staged, as a table can't be read while it is replaced."""
+    fresh = (marts.daily_from_totals(totals), marts.payment_from_totals(totals))
+    merged = [old.where(~F.col("trip_date").isin(days)).unionByName(new) for old, new in zip(_read_marts(spark, store), fresh)]
+    (daily, daily_path), (payment, payment_path) = concurrently(
+        lambda: stage(merged[0], store, "daily-mart"), lambda: stage(merged[1], store, "payment-mart")
     )
+    _overwrite_marts(store, daily, payment)
+    for path in (daily_path, payment_path):
+        files.delete_own(spark, path)
 
 
 def check_store(spark: SparkSession, store: Store, build: bool = True, days=None) -> DataFrame:
@@ -347,11 +355,13 @@ def check_store(spark: SparkSession, store: Store, build: bool = True, days=None
     rows = [(t, c, k, int(counts.get(c) or 0)) for (t, c, k) in quality.STAGING_CHECKS]
     if not quality.failed(rows):
         if days is None:
-            _write_marts(store, totals)
+            # the staged totals hold all that the marts will, so both are checked while they are written
+            fresh = {"daily_mart": marts.daily_from_totals(totals), "payment_mart": marts.payment_from_totals(totals)}
+            _, found = concurrently(lambda: _write_marts(store, totals), lambda: quality.run_checks(fresh, quality.MART_CHECKS))
         else:
-            _replace_marts(store, totals, sorted(days))
-        daily, payment = _read_marts(spark, store)
-        rows += quality.run_checks({"daily_mart": daily, "payment_mart": payment}, quality.MART_CHECKS)
+            _replace_marts(spark, store, totals, sorted(days))
+            found = quality.run_checks(dict(zip(("daily_mart", "payment_mart"), _read_marts(spark, store))), quality.MART_CHECKS)
+        rows += found
     files.delete_own(spark, totals_path)
     return quality.report_frame(spark, rows)
 
@@ -394,6 +404,29 @@ def run_day(
     return check_store(spark, store, days=touched if touched_only else None)
 
 
+def run_days(spark: SparkSession, source: DataFrame, store: Store, days: Iterable[dt.date | str]) -> list[DataFrame]:
+    """The daily runs of several days, one after the other, each with its own date as ``as_of``.
+
+    Ends as calling :func:`run_day` for each day does, and returns their quality
+    reports. While one day's marts are built from staging, the next day is
+    already loaded into raw, which that build doesn't read.
+    """
+
+    def load(day: dt.date) -> None:
+        ingest_day(spark, source, store, day, mode="replace")
+        export_day(spark, store, day)
+
+    days = [dates.parse_day(d) for d in days]
+    reports = []
+    for i, day in enumerate(days):
+        if i == 0:
+            load(day)
+        refresh_staging(spark, store, day)
+        steps = [lambda: check_store(spark, store), *(lambda d=d: load(d) for d in days[i + 1 : i + 2])]
+        reports.append(concurrently(*steps)[0])
+    return reports
+
+
 def backfill(
     spark: SparkSession,
     source: DataFrame,

@@ -25,10 +25,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written at ``path`` (a finished write leaves ``_SUCCESS``)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS") or (
-        exists(spark, path) and len(list_dirs(spark, path)) > 0
-    )
+    """Whether a write of a table at ``path`` has finished: only that leaves ``_SUCCESS``."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:

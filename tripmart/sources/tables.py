@@ -98,14 +98,24 @@ def read_raw(spark: SparkSession, store: Store) -> DataFrame:
 def read_partition(spark: SparkSession, path: str, day: dt.date | str) -> DataFrame:
     """Exactly one day of a date-partitioned raw table, without the partition column.
 
-    The filter is on the partition column, so only that day's folder is read.
+    Only that day's folder is listed and read.
     """
     day = dates.parse_day(day)
-    return (
-        read_path(spark, path, schema.RAW_STORED)
-        .where(F.col("trip_date") == F.lit(day))
-        .select(*schema.RAW.names)
-    )
+    return read_from(spark, path, day).where(F.col("trip_date") == F.lit(day)).select(*schema.RAW.names)
+
+
+def read_from(spark: SparkSession, path: str, start: dt.date) -> DataFrame:
+    """Rows of a date-partitioned raw table from ``start`` on.
+
+    Earlier day folders aren't even listed, so a daily run costs the same
+    however many days the table holds.
+    """
+    first = f"trip_date={start.isoformat()}"
+    folders = [f"{path.rstrip('/')}/{d}" for d in files.list_dirs(spark, path) if first <= d < "trip_date=_"]
+    if not folders:
+        return spark.createDataFrame([], schema.RAW_STORED)
+    read = spark.read.schema(schema.RAW_STORED).option("basePath", path).parquet(*folders)
+    return read.where(F.col("trip_date") >= F.lit(start)).select(*schema.RAW_STORED.names)
 
 
 def create_raw_table(spark: SparkSession, path: str) -> bool:

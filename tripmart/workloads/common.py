@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import marts, transforms
@@ -19,17 +21,19 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "taxi_trips")
 
 
-def staging(spark: SparkSession, data_dir: str, id_column: str = "trip_id") -> DataFrame:
-    """Staging rows of the whole trip source (lazy, not stored)."""
-    return transforms.staging_of_source(trips(spark, data_dir), id_column)
+def staging(spark: SparkSession, data_dir: str, *period: dt.date) -> DataFrame:
+    """Staging rows of the trip source (lazy, not stored): all, or those of a
+    period given by its first and, if it has one, its last day."""
+    source = trips(spark, data_dir)
+    return transforms.staging_of_source(transforms.starting_between(source, *period) if period else source)
 
 
-def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.trips_daily(staging(spark, data_dir))
+def daily_mart(spark: SparkSession, data_dir: str, *period: dt.date) -> DataFrame:
+    return marts.trips_daily(staging(spark, data_dir, *period))
 
 
-def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.payment_type_daily(staging(spark, data_dir))
+def payment_mart(spark: SparkSession, data_dir: str, *period: dt.date) -> DataFrame:
+    return marts.payment_type_daily(staging(spark, data_dir, *period))
 
 
 def new_store(spark: SparkSession, purpose: str) -> Store:

@@ -25,7 +25,7 @@ def sampled_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip forecast for the seven days after the last loaded day."""
-    return approx.demand_forecast(daily_mart(spark, data_dir), horizon=7, weeks=4)
+    return approx.demand_forecast(daily_mart(spark, data_dir), horizon=7)
 
 
 DEMAND_FORECAST_SQL = (
@@ -34,11 +34,10 @@ DEMAND_FORECAST_SQL = (
     + """,
 d AS (SELECT trip_date, count(*) AS trips_cnt FROM s GROUP BY trip_date),
 last AS (SELECT max(trip_date) AS last_date FROM d),
-h AS (SELECT d.trip_date, d.trips_cnt FROM d, last WHERE d.trip_date > last.last_date - INTERVAL 28 DAY),
-w AS (SELECT dayofweek(trip_date) AS wd, avg(trips_cnt) AS m, count(*) AS n FROM h GROUP BY 1),
-o AS (SELECT avg(trips_cnt) AS m, count(*) AS n FROM h),
+w AS (SELECT dayofweek(trip_date) AS wd, avg(trips_cnt) AS m, count(*) AS n FROM d GROUP BY 1),
+o AS (SELECT avg(trips_cnt) AS m, count(*) AS n FROM d),
 f AS (SELECT CAST(last.last_date + INTERVAL (i) DAY AS DATE) AS trip_date FROM last, range(1, 8) r(i))
 SELECT f.trip_date, CAST(coalesce(w.m, o.m) AS DOUBLE) AS trips_forecast, CAST(coalesce(w.n, o.n) AS BIGINT) AS basis_days,
-       CASE WHEN w.m IS NOT NULL THEN 'same_weekday_mean' ELSE 'recent_mean' END AS method
+       CASE WHEN w.m IS NOT NULL THEN 'same_weekday_mean' ELSE 'overall_mean' END AS method
 FROM f LEFT JOIN w ON w.wd = dayofweek(f.trip_date), o"""
 )

@@ -74,13 +74,18 @@ def mart_change_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after merging the valid feed lines that arrived on 2023-12-01 (repeats kept).
 
-    Fails, leaving staging unchanged, if a repeated batch key exists in staging.
+    A batch that repeats keys which staging holds fails as a whole, before anything
+    is written. It is then merged without these keys, whose trips stay as they are.
     """
     store = _staged_store(spark, data_dir, "upsert")
     day = dt.date(2023, 12, 1)
     lines = feed_ops.valid_rows(feed(spark, data_dir), keep_arrival=True)
     batch = transforms.to_staging(transforms.on_day(lines, day, column="received_at"))
-    jobs.merge_into_staging(spark, store, batch)
+    try:
+        jobs.merge_into_staging(spark, store, batch)
+    except upsert.AmbiguousMergeError:
+        conflicts = upsert.ambiguous_keys(tables.read_table(spark, store.root, "staging"), batch, "trip_id")
+        jobs.merge_into_staging(spark, store, batch.join(conflicts, "trip_id", "left_anti"))
     return tables.read_table(spark, store.root, "staging")
 
 
@@ -127,8 +132,8 @@ fv AS (
          (trip_id IS NOT NULL AND trip_id <> ''
           AND nullif(trim(trip_start_timestamp), '') IS NOT NULL AND {_ts_ok('trip_start_timestamp')}
           AND {_ts_ok('trip_end_timestamp')}
-          AND {_num_ok('trip_seconds', r'[+-]?\d{1,18}', 'BIGINT')}
-          AND {' AND '.join(_num_ok(c, r'[+-]?\d{1,29}(\.\d+)?', 'DECIMAL(38,9)') for c in schema.AMOUNT_COLUMNS)}) AS ok
+          AND {_num_ok('trip_seconds', r'[+-]?\d+', 'BIGINT')}
+          AND {' AND '.join(_num_ok(c, r'[+-]?\d+(\.\d+)?', 'DECIMAL(38,9)') for c in schema.AMOUNT_COLUMNS)}) AS ok
   FROM trip_feed
 )"""
 

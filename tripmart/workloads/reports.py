@@ -50,7 +50,7 @@ PAYMENT_DISTRIBUTION_SQL = with_marts(
 
 def payment_distribution_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per payment type over 2023-12-01 to 2023-12-15, busiest first."""
-    return reports.payment_distribution(payment_mart(spark, data_dir), REPORT_START, REPORT_END)
+    return reports.payment_distribution(payment_mart(spark, data_dir, REPORT_START, REPORT_END), REPORT_START, REPORT_END)
 
 
 PAYMENT_DISTRIBUTION_RANGE_SQL = with_marts(
@@ -86,7 +86,7 @@ DAILY_TREND_SQL = with_marts("SELECT trip_date, trips_cnt FROM d ORDER BY trip_d
 
 def daily_trend_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trip counts from 2023-11-10 to 2023-11-20, oldest first."""
-    return reports.daily_trend(daily_mart(spark, data_dir), TREND_START, TREND_END)
+    return reports.daily_trend(daily_mart(spark, data_dir, TREND_START, TREND_END), TREND_START, TREND_END)
 
 
 DAILY_TREND_RANGE_SQL = with_marts(
@@ -97,7 +97,7 @@ DAILY_TREND_RANGE_SQL = with_marts(
 
 def date_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mart rows from 2023-11-10 to 2023-11-20, ends included."""
-    return transforms.between_dates(daily_mart(spark, data_dir), TREND_START, TREND_END)
+    return transforms.between_dates(daily_mart(spark, data_dir, TREND_START, TREND_END), TREND_START, TREND_END)
 
 
 DATE_RANGE_FILTER_SQL = with_marts(
@@ -135,7 +135,7 @@ TOP_PAYMENT_DAYS_SQL = with_marts(
 
 def top_payment_days_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest (day, payment type) pairs from 2023-12-01 to 2023-12-15."""
-    return reports.top_payment_days(payment_mart(spark, data_dir), 5, REPORT_START, REPORT_END)
+    return reports.top_payment_days(payment_mart(spark, data_dir, REPORT_START, REPORT_END), 5, REPORT_START, REPORT_END)
 
 
 TOP_PAYMENT_DAYS_RANGE_SQL = with_marts(
@@ -146,7 +146,7 @@ TOP_PAYMENT_DAYS_RANGE_SQL = with_marts(
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days, trips and revenue of the daily mart from 2023-12-01 to 2023-12-15."""
-    return reports.period_summary(daily_mart(spark, data_dir), REPORT_START, REPORT_END)
+    return reports.period_summary(daily_mart(spark, data_dir, REPORT_START, REPORT_END), REPORT_START, REPORT_END)
 
 
 PERIOD_SUMMARY_SQL = with_marts(
@@ -181,7 +181,7 @@ DASHBOARD_TREND_TILE_SQL = with_marts(
 
 def dashboard_payment_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment tile for the selection 2023-12-01 to 2023-12-15."""
-    return reports.payment_tile(payment_mart(spark, data_dir), daily_mart(spark, data_dir), (REPORT_START, REPORT_END))
+    return reports.payment_tile(payment_mart(spark, data_dir, REPORT_START, REPORT_END), daily_mart(spark, data_dir), (REPORT_START, REPORT_END))
 
 
 DASHBOARD_PAYMENT_TILE_SQL = PAYMENT_DISTRIBUTION_RANGE_SQL
@@ -204,7 +204,7 @@ MART_RECONCILIATION_SQL = with_marts(
 
 def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows inside the seven-day lookback counted back from 2023-12-20."""
-    return transforms.within_lookback(staging(spark, data_dir), dt.date(2023, 12, 20), 7)
+    return transforms.within_lookback(staging(spark, data_dir, dt.date(2023, 12, 13)), dt.date(2023, 12, 20), 7)
 
 
 LOOKBACK_FILTER_SQL = with_marts("SELECT * FROM s WHERE trip_date >= DATE '2023-12-13'")

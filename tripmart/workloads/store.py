@@ -252,6 +252,12 @@ SELECT * FROM (VALUES ('staging', 'trip_id', 'not_null', 0), ('staging', 'trip_d
 DAILY_RUN_SQL = _SEVEN_ZERO
 
 
+def _content(spark: SparkSession, store, layer: str) -> tuple:
+    """Rows of a layer and a sum over their hashes: equal for equal content in any order."""
+    table = tables.read_table(spark, store.root, layer)
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+
+
 def daily_run_taxi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run keyed on the vehicle id: the 2023-11-15 report.
 
@@ -262,13 +268,19 @@ def daily_run_taxi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     source = trips(spark, data_dir)
     report = jobs.run_day(spark, source, store, RUN_DATE, RUN_DATE, id_column="taxi_id")
     rows = report.collect()
-    before = tables.read_table(spark, store.root, "staging").count()
+    layers = ("staging", "daily_mart", "payment_mart")
+    before = {layer: _content(spark, store, layer) for layer in layers}
+    following = RUN_DATE + dt.timedelta(days=1)
     try:
-        jobs.run_day(spark, source, store, RUN_DATE + dt.timedelta(days=1), id_column="taxi_id")
+        jobs.run_day(spark, source, store, following, id_column="taxi_id")
     except AmbiguousMergeError:
         pass
-    if tables.read_table(spark, store.root, "staging").count() != before:
-        raise AssertionError("staging changed after a failed merge")
+    else:
+        raise AssertionError("a batch that repeats vehicle ids must fail the merge")
+    if before != {layer: _content(spark, store, layer) for layer in layers}:
+        raise AssertionError("a failed merge must leave staging and the marts as they were")
+    if tables.read_partition(spark, store.raw, following).isEmpty():
+        raise AssertionError("raw must hold the day whose merge failed")
     return spark.createDataFrame(rows, schema.QUALITY_REPORT)
 
 
@@ -289,9 +301,7 @@ FROM checks, n WHERE pos <= 3 OR n = 0
 def sequential_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs for every day of the span, in order; staging afterwards."""
     store = new_store(spark, "sequential")
-    source = trips(spark, data_dir)
-    for day in _days(*SPAN):
-        jobs.run_day(spark, source, store, day, day)
+    jobs.run_days(spark, trips(spark, data_dir), store, _days(*SPAN))
     return tables.read_table(spark, store.root, "staging")
 
 
@@ -301,9 +311,7 @@ SEQUENTIAL_DAILY_RUNS_SQL = STAGING_SQL
 def verify_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per layer and date after daily runs for every day of the span."""
     store = new_store(spark, "verify")
-    source = trips(spark, data_dir)
-    for day in _days(*SPAN):
-        jobs.run_day(spark, source, store, day, day)
+    jobs.run_days(spark, trips(spark, data_dir), store, _days(*SPAN))
     return jobs.verify_layers(spark, store)
 
 
