@@ -31,7 +31,7 @@ def rows() -> list[tuple]:
     return [*made, (3000, "one two", "tiny"), (3001, "", "empty"), (3002, None, "empty"), (None, "x y z", "a"), (5, made[5][1], made[5][2])]
 
 
-@pytest.mark.parametrize("range_rows", [20_000, 100])
+@pytest.mark.parametrize("range_rows", [2_000, 100])
 def test_mix(spark, rows, monkeypatch, range_rows):
     monkeypatch.setattr(mixing, "RANGE_ROWS", range_rows)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, size int").repartition(4)

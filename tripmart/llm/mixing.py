@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Times that a document may be taken at most.
 MOST_PASSES = 3
 #: Documents in one key range, about.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def n_words(text: str) -> Column:
