@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Marks a piece that opens its text and so has no space before it.
 START = "\0"
 #: Bytes of text encoded at a time: larger slices repeat fewer words, and take more memory.
-SLICE = 12 << 20
+SLICE = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
