@@ -150,7 +150,9 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = checkpointed(asked.mapInArrow(first_scores, "block long, query_ids binary, queries binary, least binary"))
     numbers = [r.block for r in asked.select("block").collect()]  # one for each block of queries
     pairs = blocks.withColumn("block", F.explode(F.lit(numbers).cast("array<long>"))).join(asked, "block")
-    found = pairs.mapInArrow(compare, schema)
+    # few blocks of queries are few join keys, so their pairs are dealt out again
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = pairs.repartition(tasks).mapInArrow(compare, schema)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
