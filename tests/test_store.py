@@ -143,3 +143,14 @@ def test_lake_folder_is_named_by_date_and_holds_part_files(spark, small_dir):
     assert any(n.startswith("part-") and n.endswith(".parquet") for n in names)
     raw_root = store.raw.removeprefix("file:")
     assert "trip_date=2023-11-15" in os.listdir(raw_root)
+
+
+def test_runs_of_several_days_equal_single_runs(spark, small_dir):
+    source = trips(spark, small_dir)
+    single, several = new_store(spark, "test-single-runs"), new_store(spark, "test-several-runs")
+    days = ["2023-11-14", "2023-11-15", "2023-11-16"]
+    expected = [jobs.run_day(spark, source, single, day).collect() for day in days]
+    assert [r.collect() for r in jobs.run_days(spark, source, several, days)] == expected
+    for layer in ("raw", "staging", "daily_mart", "payment_mart"):
+        rows = [sorted(map(tuple, tables.read_table(spark, s.root, layer).collect()), key=str) for s in (single, several)]
+        assert rows[0] == rows[1] and rows[0]
