@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -113,6 +114,7 @@ def staging_from_raw(raw: DataFrame) -> DataFrame:
 
 def write_staging(df: DataFrame, store: Store) -> None:
     """Overwrite all of staging, by date, clustered by payment type and company."""
+    finish_open_swap(df.sparkSession, store)
     tables.materialize_table(df, store.staging, "trip_date", ("payment_type", "company"))
 
 
@@ -122,6 +124,7 @@ def full_refresh(spark: SparkSession, store: Store) -> None:
     Recovers late rows that missed every lookback and any failed write,
     since raw holds everything. Repeated raw rows stay repeated.
     """
+    files.write_note(spark, store.stale_marts, json.dumps([ALL_DATES]))
     write_staging(staging_from_raw(tables.read_raw(spark, store)), store)
 
 
@@ -139,6 +142,60 @@ def stage(df: DataFrame, store: Store, purpose: str, partition_by: str | None =
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
+#: Stands for every date among the dates with stale marts.
+ALL_DATES = "all"
+
+
+def _stale_dates(spark: SparkSession, store: Store) -> set[str]:
+    """Dates (ISO text, or ``ALL_DATES``) that changed in staging since the marts were built."""
+    return set(json.loads(files.read_note(spark, store.stale_marts) or "[]"))
+
+
+def _with_stale(spark: SparkSession, store: Store, days) -> set[dt.date] | None:
+    """``days`` and those that stopped runs left with stale marts; None if that is every date, as with marts not yet written in full."""
+    stale = _stale_dates(spark, store)
+    whole = files.has_table(spark, store.daily_mart) and files.has_table(spark, store.payment_mart)
+    return None if ALL_DATES in stale or not whole else set(days) | {dates.parse_day(d) for d in stale}
+
+
+def _swap(spark: SparkSession, store: Store, path: str, days: Iterable[dt.date]) -> None:
+    """Replace dates of staging with the merged rows at ``path`` and close the note about it."""
+    merged = spark.read.schema(schema.STAGING).parquet(path).select(*schema.STAGING.names)
+    tables.replace_partitions(merged, store.staging, schema.STAGING, days, "trip_date", ("payment_type", "company"))
+    files.write_note(spark, store.open_swap, "")
+
+
+def finish_open_swap(spark: SparkSession, store: Store) -> None:
+    """Finish the swap of merged dates that a stopped run left open, if there is one.
+
+    The merged rows were complete before the swap began, so writing them
+    again gives what the stopped run would have left. Their scratch folder,
+    made by the other run, stays.
+    """
+    note = files.read_note(spark, store.open_swap)
+    if note:
+        opened = json.loads(note)
+        _swap(spark, store, opened["path"], [dates.parse_day(d) for d in opened["days"]])
+
+
+def _changed_dates(batch: DataFrame, current: DataFrame, key: str) -> set[dt.date]:
+    """Dates on which merging ``batch`` changes ``current``, if no row moves to another date.
+
+    A date keeps its rows if both sides hold as many and their hashes have the
+    same sum. Rows without a key are always inserted, so they change their date.
+    """
+
+    def prints(df: DataFrame, side: int) -> DataFrame:
+        row_hash = F.xxhash64(*schema.STAGING.names).cast("decimal(38,0)")
+        return df.select("trip_date", F.lit(side).alias("side"), row_hash.alias("h"), F.col(key).isNull().alias("keyless"))
+
+    n, total = F.sum("side"), F.sum(F.col("side") * F.col("h"))
+    keyless = F.max((F.col("side") > 0) & F.col("keyless"))
+    sides = prints(batch, 1).unionByName(prints(current, -1)).groupBy("trip_date")
+    changed = sides.agg(n.alias("n"), total.alias("total"), keyless.alias("keyless"))
+    return {r.trip_date for r in changed.where("n != 0 or total != 0 or keyless").select("trip_date").collect()}
+
+
 def _metrics(obs: Observation) -> dict | None:
     """Observed metrics, or None when none were collected (the observed plan
     was found empty at run time and pruned before it ran)."""
@@ -169,12 +226,16 @@ def merge_into_staging(
        pre-aggregated per (key, date) so a hot key costs one row per task.
     3. An ambiguous key raises before anything is written.
     4. The affected dates (the batch's and those of matched rows) are rebuilt
-       from their current rows and the batch and swapped in by one dynamic
-       overwrite; new files stay hidden until the job commits, so the job may
-       read the partitions it replaces. Dates left without rows are cleared.
-
-    Returns the rewritten dates.
+       from their current rows and the batch. If no row moves to another date,
+       dates that would stay as they are drop out.
+    5. The rebuilt dates are written to scratch, noted, and only then swapped
+       in; dates left without rows are cleared. After a stop, the next merge
+       or rebuild finishes the swap first, so no trip is lost or doubled.
+
+    The rewritten dates are also noted as stale in the marts, until those are
+    rebuilt. Returns the rewritten dates.
     """
+    finish_open_swap(spark, store)
     batch = batch.select(*schema.STAGING.names)
     batch_path = None
     if stage_batch:
@@ -185,7 +246,11 @@ def merge_into_staging(
             files.delete_own(spark, batch_path)
         return set()
     batch_days = set(sized["days"])
-    batch_keys = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("batch_rows"))
+    batch_keys = (
+        batch.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("batch_rows"), F.max("trip_date").alias("batch_date"))
+    )
     # Rows bound the number of distinct keys from above, so this is a proven size bound.
     small = sized["rows"] <= BROADCAST_KEY_LIMIT
 
@@ -199,6 +264,7 @@ def merge_into_staging(
     stats = matched.agg(
         F.max("batch_rows").alias("max_batch_rows"),
         F.collect_set("trip_date").alias("days"),
+        F.count_if(F.col("trip_date") != F.col("batch_date")).alias("moved"),
     ).first()
     if stats["max_batch_rows"] is not None and stats["max_batch_rows"] > 1:
         if batch_path:
@@ -206,9 +272,16 @@ def merge_into_staging(
         raise AmbiguousMergeError(
             f"merge on {key} is ambiguous: the batch repeats keys that already exist in staging"
         )
-    affected = sorted(batch_days | set(stats["days"] or []))
+    affected = batch_days | set(stats["days"] or [])
+    if not stats["moved"]:
+        affected = _changed_dates(batch, target.where(F.col("trip_date").isin(sorted(affected))), key)
+        batch = batch.where(F.col("trip_date").isin(sorted(affected)))
+    if not affected:
+        if batch_path:
+            files.delete_own(spark, batch_path)
+        return set()
 
-    current = target.where(F.col("trip_date").isin(affected))
+    current = target.where(F.col("trip_date").isin(sorted(affected)))
     distinct_keys = batch_keys.select(key)
     keys_side = F.broadcast(distinct_keys) if small else distinct_keys
     kept = current.join(keys_side, key, "left_anti")
@@ -223,17 +296,15 @@ def merge_into_staging(
         )
         .select(*schema.STAGING.names)
     )
-    tables.replace_partitions(
-        kept.select(*schema.STAGING.names).unionByName(incoming),
-        store.staging,
-        schema.STAGING,
-        affected,
-        "trip_date",
-        ("payment_type", "company"),
-    )
+    _, merged_path = stage(kept.select(*schema.STAGING.names).unionByName(incoming), store, "merged")
+    days = sorted(d.isoformat() for d in affected)
+    files.write_note(spark, store.stale_marts, json.dumps(sorted(_stale_dates(spark, store) | set(days))))
+    files.write_note(spark, store.open_swap, json.dumps({"path": merged_path, "days": days}))
+    _swap(spark, store, merged_path, affected)
+    files.delete_own(spark, merged_path)
     if batch_path:
         files.delete_own(spark, batch_path)
-    return set(affected)
+    return affected
 
 
 def refresh_staging(
@@ -272,6 +343,7 @@ def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
     staging = tables.read_table(spark, store.root, "staging")
     totals, totals_path = stage(marts.day_payment_totals(staging), store, "mart-totals")
     _write_marts(store, totals)
+    files.write_note(spark, store.stale_marts, "")
     files.delete_own(spark, totals_path)
     return _read_marts(spark, store)
 
@@ -302,14 +374,20 @@ def rebuild_marts_for(spark: SparkSession, store: Store, days) -> None:
     """Recompute both marts for the given dates only and swap those dates in.
 
     Only those staging dates are read (partition pruning) and rewritten; a
-    date with no staging rows left loses its mart rows.
+    date with no staging rows left loses its mart rows. Dates that a stopped
+    run changed in staging but not in the marts are rebuilt too.
     """
+    days = _with_stale(spark, store, days)
+    if days is None:
+        build_marts(spark, store)
+        return
     days = sorted(days)
     if not days:
         return
     staging = tables.read_table(spark, store.root, "staging").where(F.col("trip_date").isin(days))
     totals, path = stage(marts.day_payment_totals(staging), store, "mart-delta")
     _replace_marts(spark, store, totals, days)
+    files.write_note(spark, store.stale_marts, "")
     files.delete_own(spark, path)
 
 
@@ -336,12 +414,12 @@ def check_store(spark: SparkSession, store: Store, build: bool = True, days=None
     ``days`` limits the staging checks and the mart rebuild to those dates
     (the ones a merge rewrote), so a daily run reads a few partitions instead
     of all of staging; the marts, one row per day, are still checked whole.
-    This equals the full form only while every write to staging goes through
-    checked runs, since earlier dates are not checked again.
+    Dates that earlier merges changed without rebuilding the marts are added.
     """
     if not build:
         return quality.quality_report(tables.read_table(spark, store.root, "staging"), lambda: _read_marts(spark, store))
     staging = tables.read_table(spark, store.root, "staging")
+    days = days if days is None else _with_stale(spark, store, days)
     if days is not None:
         staging = staging.where(F.col("trip_date").isin(sorted(days)))
     obs = Observation(f"staging-checks-{uuid.uuid4().hex}")
@@ -361,6 +439,7 @@ def check_store(spark: SparkSession, store: Store, build: bool = True, days=None
         else:
             _replace_marts(spark, store, totals, sorted(days))
             found = quality.run_checks(dict(zip(("daily_mart", "payment_mart"), _read_marts(spark, store))), quality.MART_CHECKS)
+        files.write_note(spark, store.stale_marts, "")
         rows += found
     files.delete_own(spark, totals_path)
     return quality.report_frame(spark, rows)
@@ -404,12 +483,15 @@ def run_day(
     return check_store(spark, store, days=touched if touched_only else None)
 
 
-def run_days(spark: SparkSession, source: DataFrame, store: Store, days: Iterable[dt.date | str]) -> list[DataFrame]:
+def run_days(
+    spark: SparkSession, source: DataFrame, store: Store, days: Iterable[dt.date | str], touched_only: bool = False
+) -> list[DataFrame]:
     """The daily runs of several days, one after the other, each with its own date as ``as_of``.
 
     Ends as calling :func:`run_day` for each day does, and returns their quality
     reports. While one day's marts are built from staging, the next day is
-    already loaded into raw, which that build doesn't read.
+    already loaded into raw, which that build doesn't read. ``touched_only`` is
+    that of :func:`run_day`.
     """
 
     def load(day: dt.date) -> None:
@@ -421,8 +503,8 @@ def run_days(spark: SparkSession, source: DataFrame, store: Store, days: Iterabl
     for i, day in enumerate(days):
         if i == 0:
             load(day)
-        refresh_staging(spark, store, day)
-        steps = [lambda: check_store(spark, store), *(lambda d=d: load(d) for d in days[i + 1 : i + 2])]
+        touched = refresh_staging(spark, store, day)
+        steps = [lambda t=touched: check_store(spark, store, days=t if touched_only else None), *(lambda d=d: load(d) for d in days[i + 1 : i + 2])]
         reports.append(concurrently(*steps)[0])
     return reports
 

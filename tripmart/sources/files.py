@@ -37,6 +37,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the small text file at ``path``; a stop while writing leaves it incomplete, which reads as ''."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(f"{text}\n".encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """Text written by :func:`write_note`; '' if there is none or its writing was cut off."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return ""
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text[:-1] if text.endswith("\n") else ""
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

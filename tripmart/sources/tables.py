@@ -66,6 +66,16 @@ class Store:
     def lake(self) -> str:
         return self.path("lake")
 
+    @property
+    def open_swap(self) -> str:
+        """Note of merged dates on their way into staging."""
+        return self.path("_open_swap")
+
+    @property
+    def stale_marts(self) -> str:
+        """Note of dates whose staging rows changed after the marts were built."""
+        return self.path("_stale_marts")
+
     def scratch(self, purpose: str) -> str:
         import uuid
 
