@@ -101,37 +101,44 @@ def duplicate_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def agreeing_versions(valid: DataFrame) -> DataFrame:
-    """Per (trip_id, received_at), the version if all lines at that time agree.
+def arrival_versions(valid: DataFrame) -> DataFrame:
+    """Per (trip_id, received_at), the smallest and largest version among its lines.
 
-    ``valid`` holds typed raw rows with ``received_at``. Lines agree when the
-    smallest and largest of their twelve typed values are equal (NULLs equal).
-    Output: ``trip_id``, ``received_at``, ``v`` (struct of the raw values).
+    ``valid`` holds typed raw rows with ``received_at``. ``lo`` and ``hi`` are
+    structs of the twelve values; all lines agree if both are equal.
     """
     version = F.struct(*[F.col(c) for c in schema.RAW.names])
-    grouped = valid.groupBy("trip_id", "received_at").agg(
-        F.min(version).alias("lo"), F.max(version).alias("hi")
-    )
-    return grouped.where(F.col("lo").eqNullSafe(F.col("hi"))).select("trip_id", "received_at", F.col("lo").alias("v"))
+    return valid.groupBy("trip_id", "received_at").agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """One current version per trip: the latest arrival at which its lines agree.
+def joined_arrivals(arrivals: DataFrame) -> DataFrame:
+    """One row for each arrival whose lines came in several parts; repeated parts change nothing."""
+    return arrivals.groupBy("trip_id", "received_at").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def current_versions(arrivals: DataFrame) -> DataFrame:
+    """Each trip's version at the latest arrival where its lines agree; trips without one are absent.
 
-    Repeats and re-sends collapse; an arrival with conflicting versions of a
-    trip is skipped; a trip with no agreeing arrival is absent. The feed is
-    shuffled once, by ``trip_id``, and both aggregations run on that layout.
     Output: the thirteen staging columns plus ``received_at``.
     """
-    valid = valid_rows(feed, keep_arrival=True).repartition("trip_id")
-    versions = agreeing_versions(valid)
-    latest = versions.groupBy("trip_id").agg(
-        F.max_by(F.struct(F.col("received_at"), F.col("v")), F.col("received_at")).alias("pick")
+    agreeing = arrivals.where(F.col("lo").eqNullSafe(F.col("hi")))
+    latest = agreeing.groupBy("trip_id").agg(
+        F.max_by(F.struct(F.col("received_at"), F.col("lo").alias("v")), F.col("received_at")).alias("pick")
     )
     raw_like = latest.select("pick.v.*", F.col("pick.received_at").alias("received_at"))
     return raw_like.select(*transforms.staging_columns(raw_like), "received_at")
 
 
+def latest_versions(feed: DataFrame) -> DataFrame:
+    """One current version per trip: the latest arrival at which its lines agree.
+
+    Repeats and re-sends collapse; an arrival with conflicting versions of a
+    trip is skipped. The feed is shuffled once, by ``trip_id``, and both
+    aggregations run on that layout. Output as :func:`current_versions`.
+    """
+    return current_versions(arrival_versions(valid_rows(feed, keep_arrival=True).repartition("trip_id")))
+
+
 def late_rows(feed: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Valid feed lines that arrive after the incremental lookback passed their date.
 

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 from tripmart import schema
 from tripmart.functions import dates
+from tripmart.operators import feed as feed_ops
 from tripmart.operators import marts, quality, transforms
-from tripmart.operators.upsert import AmbiguousMergeError
+from tripmart.operators.upsert import AmbiguousMergeError, merged_rows
 from tripmart.sources import files, tables
 from tripmart.sources.tables import Store
 
@@ -122,10 +123,21 @@ def full_refresh(spark: SparkSession, store: Store) -> None:
     """Rebuild staging from all of raw, with no lookback and no merge.
 
     Recovers late rows that missed every lookback and any failed write,
-    since raw holds everything. Repeated raw rows stay repeated.
+    since raw holds everything. Repeated raw rows stay repeated. Trips that
+    feed merges have corrected keep their corrected version.
     """
     files.write_note(spark, store.stale_marts, json.dumps([ALL_DATES]))
-    write_staging(staging_from_raw(tables.read_raw(spark, store)), store)
+    rows = staging_from_raw(tables.read_raw(spark, store))
+    corrected = _feed_versions(spark, store)
+    write_staging(rows if corrected is None else merged_rows(rows, corrected), store)
+
+
+def _feed_versions(spark: SparkSession, store: Store) -> DataFrame | None:
+    """Current versions of all trips that feed merges have seen, as staging rows; None if there was no such merge."""
+    if not files.has_table(spark, store.feed_arrivals):
+        return None
+    arrivals = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
+    return feed_ops.current_versions(feed_ops.joined_arrivals(arrivals)).select(*schema.STAGING.names)
 
 
 def stage(df: DataFrame, store: Store, purpose: str, partition_by: str | None = None) -> tuple[DataFrame, str]:
@@ -211,9 +223,12 @@ def merge_into_staging(
     batch: DataFrame,
     key: str = "trip_id",
     stage_batch: bool = True,
+    removed: DataFrame | None = None,
 ) -> set[dt.date]:
     """Upsert staging-shaped ``batch`` into stored staging on ``key``.
 
+    Rows whose key is in ``removed`` but not in the batch are taken out.
+
     1. The batch's rows and dates are counted in one small aggregate. With
        ``stage_batch`` the batch is first written to scratch, so an expensive
        batch plan runs once; a cheap batch such as a raw date slice is simply
@@ -241,7 +256,8 @@ def merge_into_staging(
     if stage_batch:
         batch, batch_path = stage(batch, store, "merge-batch")
     sized = batch.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("trip_date").alias("days")).first()
-    if not sized["rows"]:
+    n_removed = removed.count() if removed is not None else 0
+    if not sized["rows"] and not n_removed:
         if batch_path:
             files.delete_own(spark, batch_path)
         return set()
@@ -251,8 +267,11 @@ def merge_into_staging(
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("batch_rows"), F.max("trip_date").alias("batch_date"))
     )
+    if n_removed:
+        gone = removed.join(batch_keys, key, "left_anti")
+        batch_keys = batch_keys.unionByName(gone.select(key, F.lit(0).alias("batch_rows"), F.lit(None).cast("date").alias("batch_date")))
     # Rows bound the number of distinct keys from above, so this is a proven size bound.
-    small = sized["rows"] <= BROADCAST_KEY_LIMIT
+    small = sized["rows"] + n_removed <= BROADCAST_KEY_LIMIT
 
     target = tables.read_table(spark, store.root, "staging")
     target_keys = target.select(key, "trip_date").where(F.col(key).isNotNull())
@@ -264,7 +283,7 @@ def merge_into_staging(
     stats = matched.agg(
         F.max("batch_rows").alias("max_batch_rows"),
         F.collect_set("trip_date").alias("days"),
-        F.count_if(F.col("trip_date") != F.col("batch_date")).alias("moved"),
+        F.count_if(~F.col("trip_date").eqNullSafe(F.col("batch_date"))).alias("moved"),
     ).first()
     if stats["max_batch_rows"] is not None and stats["max_batch_rows"] > 1:
         if batch_path:
@@ -320,14 +339,18 @@ def refresh_staging(
     The first build (no staging yet) and ``full=True`` rebuild staging from
     all of raw. Otherwise raw dates from ``as_of`` minus ``lookback_days``
     onward (no upper bound; ``as_of`` defaults to today) are merged on
-    ``key``. Returns the dates the merge rewrote, or None after a full rebuild.
+    ``key``, but for trips that the feed has corrected. Returns the dates the
+    merge rewrote, or None after a full rebuild.
     """
     if full or not files.has_table(spark, store.staging):
         full_refresh(spark, store)
         return None
     as_of = dates.parse_day(as_of) if as_of is not None else dt.date.today()
     raw = tables.read_from(spark, store.raw, as_of - dt.timedelta(days=lookback_days))
-    return merge_into_staging(spark, store, staging_from_raw(raw), key, stage_batch=False)
+    batch, corrected = staging_from_raw(raw), _feed_versions(spark, store)
+    if corrected is not None:
+        batch = batch.join(corrected.select("trip_id"), "trip_id", "left_anti")
+    return merge_into_staging(spark, store, batch, key, stage_batch=corrected is not None)
 
 
 # -- marts and checks ---------------------------------------------------------
@@ -702,8 +725,6 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, store: Store) -> None:
     table exactly as sent, with their file name and the reason. Every input
     line lands in exactly one of the two.
     """
-    from tripmart.operators import feed as feed_ops
-
     tables.create_raw_table(spark, store.raw)
     validated = feed_ops.validate(feed)
     valid = validated.where(F.col("reason").isNull()).select(
@@ -721,8 +742,38 @@ def merge_feed(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.dat
     the trip to its new date and a date whose rows all moved away is cleared.
     Returns the rewritten dates.
     """
-    from tripmart.operators import feed as feed_ops
-
     quarantine(feed_ops.quarantined(feed), store)
-    versions = feed_ops.latest_versions(feed).select(*schema.STAGING.names)
-    return merge_into_staging(spark, store, versions)
+    return merge_lines(spark, feed, store)
+
+
+def merge_lines(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.date]:
+    """The merge of :func:`merge_feed`, leaving invalid lines out.
+
+    What the lines say of each trip and arrival is kept in a log of the store,
+    and versions are picked from the log and the new lines together. So the
+    result doesn't depend on the order of files or on how they are grouped. If
+    new lines contradict the only version that a trip had, it returns to its raw
+    row, or leaves staging if raw has none. The log grows after the merge, so a
+    stopped merge can be repeated.
+    """
+    fresh = feed_ops.arrival_versions(feed_ops.valid_rows(feed, keep_arrival=True))
+    fresh, fresh_path = stage(fresh, store, "feed-arrivals")
+    scratch, withdrawn = [fresh_path], None
+    if files.has_table(spark, store.feed_arrivals):
+        log = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
+        known = feed_ops.joined_arrivals(log.join(fresh.select("trip_id").distinct(), "trip_id", "left_semi"))
+        versions = feed_ops.current_versions(feed_ops.joined_arrivals(known.unionByName(fresh)))
+        dropped = feed_ops.current_versions(known).select("trip_id").join(versions, "trip_id", "left_anti")
+        withdrawn, withdrawn_path = stage(dropped, store, "feed-withdrawn")
+        scratch.append(withdrawn_path)
+    else:
+        versions = feed_ops.current_versions(fresh)
+    versions = versions.select(*schema.STAGING.names)
+    if withdrawn is not None and not withdrawn.isEmpty():
+        before = staging_from_raw(tables.read_raw(spark, store)).join(withdrawn, "trip_id", "left_semi")
+        versions = versions.unionByName(before.dropDuplicates(["trip_id"]).select(*schema.STAGING.names))
+    touched = merge_into_staging(spark, store, versions, removed=withdrawn)
+    fresh.write.mode("append").parquet(store.feed_arrivals)
+    for path in scratch:
+        files.delete_own(spark, path)
+    return touched

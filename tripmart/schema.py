@@ -84,6 +84,16 @@ QUARANTINE = T.StructType(
     [*FEED.fields, T.StructField("reason", T.StringType())]
 )
 
+#: What merged feed lines said of each trip at each arrival: the smallest and largest version.
+FEED_ARRIVALS = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("lo", RAW),
+        T.StructField("hi", RAW),
+    ]
+)
+
 QUALITY_REPORT = T.StructType(
     [
         T.StructField("table_name", T.StringType()),

@@ -66,6 +66,11 @@ class Store:
     def lake(self) -> str:
         return self.path("lake")
 
+    @property
+    def feed_arrivals(self) -> str:
+        """Log of the trip versions that feed merges have seen."""
+        return self.path("feed_arrivals")
+
     @property
     def open_swap(self) -> str:
         """Note of merged dates on their way into staging."""
