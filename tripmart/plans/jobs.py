@@ -190,22 +190,15 @@ def finish_open_swap(spark: SparkSession, store: Store) -> None:
         _swap(spark, store, opened["path"], [dates.parse_day(d) for d in opened["days"]])
 
 
-def _changed_dates(batch: DataFrame, current: DataFrame, key: str) -> set[dt.date]:
-    """Dates on which merging ``batch`` changes ``current``, if no row moves to another date.
+def _date_prints(df: DataFrame, key: str) -> dict[dt.date, tuple]:
+    """For each date, what tells whether two tables hold the same rows on it: their number and the sum of their hashes.
 
-    A date keeps its rows if both sides hold as many and their hashes have the
-    same sum. Rows without a key are always inserted, so they change their date.
+    A flag says whether some rows have no key. One small row for each date reaches the driver.
     """
-
-    def prints(df: DataFrame, side: int) -> DataFrame:
-        row_hash = F.xxhash64(*schema.STAGING.names).cast("decimal(38,0)")
-        return df.select("trip_date", F.lit(side).alias("side"), row_hash.alias("h"), F.col(key).isNull().alias("keyless"))
-
-    n, total = F.sum("side"), F.sum(F.col("side") * F.col("h"))
-    keyless = F.max((F.col("side") > 0) & F.col("keyless"))
-    sides = prints(batch, 1).unionByName(prints(current, -1)).groupBy("trip_date")
-    changed = sides.agg(n.alias("n"), total.alias("total"), keyless.alias("keyless"))
-    return {r.trip_date for r in changed.where("n != 0 or total != 0 or keyless").select("trip_date").collect()}
+    row_hash = F.xxhash64(*schema.STAGING.names).cast("decimal(38,0)")
+    rows = df.select("trip_date", row_hash.alias("h"), F.col(key).isNull().alias("keyless"))
+    prints = rows.groupBy("trip_date").agg(F.count(F.lit(1)), F.sum("h"), F.max("keyless"))
+    return {r[0]: tuple(r)[1:] for r in prints.collect()}
 
 
 def _metrics(obs: Observation) -> dict | None:
@@ -229,20 +222,22 @@ def merge_into_staging(
 
     Rows whose key is in ``removed`` but not in the batch are taken out.
 
-    1. The batch's rows and dates are counted in one small aggregate. With
-       ``stage_batch`` the batch is first written to scratch, so an expensive
-       batch plan runs once; a cheap batch such as a raw date slice is simply
-       re-read.
+    1. The batch's rows are counted and hashed by date in one small aggregate.
+       With ``stage_batch`` the batch is first written to scratch, so an
+       expensive batch plan runs once; a cheap batch such as a raw date slice is
+       simply re-read.
     2. One job joins the batch's key counts with the (key, date) pairs of
        all of staging, finding ambiguous keys and the dates of matched rows.
        Only a column-pruned key scan touches all of staging; with a bounded
        number of batch rows the batch side is broadcast, so staging is never
        shuffled. Above the bound both sides shuffle, the staging side
        pre-aggregated per (key, date) so a hot key costs one row per task.
+       Beside it, the current rows of the batch's dates are hashed.
     3. An ambiguous key raises before anything is written.
     4. The affected dates (the batch's and those of matched rows) are rebuilt
        from their current rows and the batch. If no row moves to another date,
-       dates that would stay as they are drop out.
+       dates that would stay as they are drop out: those with equal hashes on
+       both sides. Rows without a key are always inserted, so they change a date.
     5. The rebuilt dates are written to scratch, noted, and only then swapped
        in; dates left without rows are cleared. After a stop, the next merge
        or rebuild finishes the swap first, so no trip is lost or doubled.
@@ -255,13 +250,13 @@ def merge_into_staging(
     batch_path = None
     if stage_batch:
         batch, batch_path = stage(batch, store, "merge-batch")
-    sized = batch.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("trip_date").alias("days")).first()
+    prints = _date_prints(batch, key)
+    n_rows = sum(n for n, _, _ in prints.values())
     n_removed = removed.count() if removed is not None else 0
-    if not sized["rows"] and not n_removed:
+    if not n_rows and not n_removed:
         if batch_path:
             files.delete_own(spark, batch_path)
         return set()
-    batch_days = set(sized["days"])
     batch_keys = (
         batch.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -271,7 +266,7 @@ def merge_into_staging(
         gone = removed.join(batch_keys, key, "left_anti")
         batch_keys = batch_keys.unionByName(gone.select(key, F.lit(0).alias("batch_rows"), F.lit(None).cast("date").alias("batch_date")))
     # Rows bound the number of distinct keys from above, so this is a proven size bound.
-    small = sized["rows"] + n_removed <= BROADCAST_KEY_LIMIT
+    small = n_rows + n_removed <= BROADCAST_KEY_LIMIT
 
     target = tables.read_table(spark, store.root, "staging")
     target_keys = target.select(key, "trip_date").where(F.col(key).isNotNull())
@@ -280,20 +275,23 @@ def merge_into_staging(
     else:
         per_key_day = target_keys.groupBy(key, "trip_date").agg(F.count(F.lit(1)).alias("_n"))
         matched = per_key_day.join(batch_keys, key, "inner")
-    stats = matched.agg(
+    matches = matched.agg(
         F.max("batch_rows").alias("max_batch_rows"),
         F.collect_set("trip_date").alias("days"),
         F.count_if(~F.col("trip_date").eqNullSafe(F.col("batch_date"))).alias("moved"),
-    ).first()
+    )
+    stats, before = concurrently(
+        matches.first, lambda: _date_prints(target.where(F.col("trip_date").isin(sorted(prints))), key)
+    )
     if stats["max_batch_rows"] is not None and stats["max_batch_rows"] > 1:
         if batch_path:
             files.delete_own(spark, batch_path)
         raise AmbiguousMergeError(
             f"merge on {key} is ambiguous: the batch repeats keys that already exist in staging"
         )
-    affected = batch_days | set(stats["days"] or [])
+    affected = set(prints) | set(stats["days"] or [])
     if not stats["moved"]:
-        affected = _changed_dates(batch, target.where(F.col("trip_date").isin(sorted(affected))), key)
+        affected = {day for day, (*rows, keyless) in prints.items() if keyless or rows != list(before.get(day, ())[:2])}
         batch = batch.where(F.col("trip_date").isin(sorted(affected)))
     if not affected:
         if batch_path:
@@ -517,17 +515,16 @@ def run_days(
     that of :func:`run_day`.
     """
 
-    def load(day: dt.date) -> None:
+    def ingest(day: dt.date) -> None:
         ingest_day(spark, source, store, day, mode="replace")
-        export_day(spark, store, day)
 
     days = [dates.parse_day(d) for d in days]
     reports = []
     for i, day in enumerate(days):
         if i == 0:
-            load(day)
-        touched = refresh_staging(spark, store, day)
-        steps = [lambda t=touched: check_store(spark, store, days=t if touched_only else None), *(lambda d=d: load(d) for d in days[i + 1 : i + 2])]
+            ingest(day)
+        touched, _ = concurrently(lambda: refresh_staging(spark, store, day), lambda: export_day(spark, store, day))
+        steps = [lambda: check_store(spark, store, days=touched if touched_only else None), *(lambda d=d: ingest(d) for d in days[i + 1 : i + 2])]
         reports.append(concurrently(*steps)[0])
     return reports
 
