@@ -11,7 +11,6 @@ idempotent for batches with unique keys.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 import uuid
 from collections.abc import Iterable
@@ -700,18 +699,24 @@ def _failed(report) -> str:
 
 
 def quarantine(bad: DataFrame, store: Store) -> None:
-    """Keep invalid feed lines aside, one folder per run of landed files.
+    """Keep invalid feed lines aside, each as often as it was sent.
 
-    The folder is named after a digest of the run's file names (a list of
-    names, never lines, reaches the driver), so retrying a run overwrites
-    its own folder instead of adding the lines again, and each run commits
-    a single folder however many files it covers.
+    Only lines that quarantine doesn't hold yet are added, in a folder of this
+    run. So a retried run, or one that takes in a file again, adds nothing twice,
+    and a file that arrives in parts keeps the lines of all its parts. Lines are
+    the same if all fields are, file name and arrival included.
     """
-    names = sorted(r[0] for r in bad.select("batch_name").distinct().collect())
-    if not names:
-        return
-    digest = hashlib.sha1("\n".join(n or "" for n in names).encode()).hexdigest()[:16]
-    bad.select(*schema.QUARANTINE.names).write.mode("overwrite").parquet(f"{store.quarantine}/run={digest}")
+    spark = bad.sparkSession
+    bad, path = stage(bad.select(*schema.QUARANTINE.names), store, "quarantine")
+    micros = F.unix_micros("received_at")
+    n, first, last = bad.agg(F.count(F.lit(1)), F.min(micros), F.max(micros)).first()
+    if n:
+        # older and newer arrivals can't hold the same lines, so their files are skipped
+        arrived = F.col("received_at")
+        around = arrived.between(F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long")))
+        known = tables.read_table(spark, store.root, "quarantine").where(arrived.isNull() | around)
+        bad.exceptAll(known).write.parquet(f"{store.quarantine}/run={uuid.uuid4().hex[:16]}")
+    files.delete_own(spark, path)
 
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, store: Store) -> None:
