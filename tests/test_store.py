@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of, sql_rows
+from tripmart.__main__ import main
+from tripmart.operators import reports, transforms
 from tripmart.plans import jobs
 from tripmart.sources import tables
 from tripmart.workloads import store as w
@@ -110,8 +112,6 @@ def test_ingest_twice_doubles_in_append_and_not_in_replace(spark, small_dir):
 
 
 def test_command_line_runs_a_day(spark, small_dir, capsys):
-    from tripmart.__main__ import main
-
     store = new_store(spark, "test-cli")
     source = f"{small_dir}/taxi_trips.parquet"
     assert main(["run-day", "--source", source, "--store", store.root, "--date", "2023-11-15"]) == 0
@@ -120,6 +120,27 @@ def test_command_line_runs_a_day(spark, small_dir, capsys):
     assert "not_null" in out and "daily_mart" in out
 
 
+def test_command_line_reads_a_table_keyed_on_another_column(spark, small_dir):
+    store = new_store(spark, "test-cli-table")
+    transforms.on_day(trips(spark, small_dir), "2023-11-15").drop("trip_id").createOrReplaceTempView("trips_without_id")
+    job = ["run-day", "--source", "trips_without_id", "--format", "table", "--id-column", "taxi_id"]
+    assert main([*job, "--store", store.root, "--date", "2023-11-15"]) == 0
+    stored = tables.read_table(spark, store.root, "staging").select("trip_id")
+    assert stored.exceptAll(spark.table("trips_without_id").select("taxi_id")).isEmpty() and not stored.isEmpty()
+
+
+def test_command_line_prints_reports(spark, small_dir, capsys):
+    store = new_store(spark, "test-cli-reports")
+    jobs.load_all(spark, trips(spark, small_dir), store)
+    assert main(["full-refresh", "--store", store.root]) == 0
+    payment = reports.payment_distribution(tables.read_table(spark, store.root, "payment_mart")).first()
+    capsys.readouterr()
+    assert main(["payments", "--store", store.root]) == 0
+    assert f"|{payment.payment_type} " in (out := capsys.readouterr().out) and f"|{payment.trips_cnt} " in out
+    assert main(["trend", "--store", store.root, "--between", "2023-11-10", "2023-11-11"]) == 0
+    assert [line[1:11] for line in capsys.readouterr().out.splitlines() if line.startswith("|2023")] == ["2023-11-10", "2023-11-11"]
+
+
 def test_touched_only_runs_equal_full_runs(spark, small_dir):
     source = trips(spark, small_dir)
     full, touched = new_store(spark, "test-full-runs"), new_store(spark, "test-touched-runs")

@@ -7,9 +7,13 @@
     python -m tripmart merge-feed  --feed PATH --store PATH
     python -m tripmart replay      --source PATH --store PATH --requests PATH
     python -m tripmart verify      --store PATH
+    python -m tripmart trend       --store PATH [--between D D]
+    python -m tripmart payments    --store PATH [--between D D]
 
-Sources are Parquet paths. Reports and layer counts are printed; every job
-writes its tables under the store path.
+Sources are Parquet paths, or catalog tables with ``--format table``; other
+formats that Spark reads can be named too. ``trend`` prints trips per day and
+``payments`` trips per payment type, both from the stored marts. Every other job
+writes its tables under the store path and prints its report.
 """
 
 from __future__ import annotations
@@ -20,18 +24,20 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripmart import schema
+from tripmart.operators import reports
 from tripmart.plans import jobs
-from tripmart.sources.tables import Store
+from tripmart.sources.tables import Store, read_source, read_table
 
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="tripmart", description="Taxi trip batch jobs on Spark")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("run-day", "backfill", "full-refresh", "ingest-feed", "merge-feed", "replay", "verify"):
+    for name in ("run-day", "backfill", "full-refresh", "ingest-feed", "merge-feed", "replay", "verify", "trend", "payments"):
         c = sub.add_parser(name)
         c.add_argument("--store", required=True)
         if name in ("run-day", "backfill", "replay"):
             c.add_argument("--source", required=True)
+            c.add_argument("--format", default="parquet")
             c.add_argument("--id-column", default="trip_id")
         if name in ("ingest-feed", "merge-feed"):
             c.add_argument("--feed", required=True)
@@ -43,16 +49,18 @@ def main(argv: list[str] | None = None) -> int:
             c.add_argument("--date", action="append", required=True)
         if name == "replay":
             c.add_argument("--requests", required=True)
+        if name in ("trend", "payments"):
+            c.add_argument("--between", nargs=2, metavar=("START", "END"), default=(None, None))
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tripmart {args.command}").getOrCreate()
     store = Store(args.store)
+    source = read_source(spark, args.source, args.format, args.id_column) if "source" in args else None
     out = None
     if args.command == "run-day":
-        source = spark.read.parquet(args.source)
         out = jobs.run_day(spark, source, store, args.date, args.as_of, args.id_column, args.mode)
     elif args.command == "backfill":
-        out = jobs.backfill(spark, spark.read.parquet(args.source), store, args.date, args.id_column)
+        out = jobs.backfill(spark, source, store, args.date, args.id_column)
     elif args.command == "full-refresh":
         jobs.full_refresh(spark, store)
         out = jobs.check_store(spark, store)
@@ -63,9 +71,13 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.check_store(spark, store)
     elif args.command == "replay":
         requests = spark.read.parquet(args.requests)
-        out = jobs.replay_requests(spark, spark.read.parquet(args.source), store, requests, args.id_column)
+        out = jobs.replay_requests(spark, source, store, requests, args.id_column)
     elif args.command == "verify":
         out = jobs.verify_layers(spark, store).orderBy("layer", "trip_date")
+    elif args.command == "trend":
+        out = reports.daily_trend(read_table(spark, store.root, "daily_mart"), *args.between)
+    elif args.command == "payments":
+        out = reports.payment_distribution(read_table(spark, store.root, "payment_mart"), *args.between)
     if out is not None:
         out.show(1000, truncate=False)
     return 0

@@ -10,15 +10,17 @@ from tripmart import schema
 from tripmart.functions import casts, dates
 
 
-def select_source(source: DataFrame) -> DataFrame:
+def select_source(source: DataFrame, id_column: str = "trip_id") -> DataFrame:
     """The twelve trip columns of a source, in order, with their own types.
 
-    Extra columns are ignored; a missing column raises an error naming it.
+    ``id_column`` stands in the place of ``trip_id``, which the source may then
+    lack. Extra columns are ignored; a missing column raises an error naming it.
     """
-    missing = [c for c in schema.SOURCE_COLUMNS if c not in source.columns]
+    columns = [id_column, *schema.SOURCE_COLUMNS[1:]]
+    missing = [c for c in columns if c not in source.columns]
     if missing:
         raise ValueError(f"source lacks required columns: {', '.join(missing)}")
-    return source.select(*schema.SOURCE_COLUMNS)
+    return source.select(*columns)
 
 
 def raw_columns(source: DataFrame, id_column: str = "trip_id") -> list[Column]:

@@ -23,14 +23,15 @@ from tripmart.operators.transforms import select_source
 from tripmart.sources import files
 
 
-def read_source(spark: SparkSession, location: str, format: str = "parquet") -> DataFrame:
+def read_source(spark: SparkSession, location: str, format: str = "parquet", id_column: str = "trip_id") -> DataFrame:
     """The twelve trip columns of a source table, with the source's own types.
 
     ``location`` is a path (read with ``format``) or, with ``format='table'``,
-    a catalog table name. Extra columns are ignored; a missing one is an error.
+    a catalog table name. ``id_column`` is the column that identifies a trip.
+    Extra columns are ignored; a missing one is an error.
     """
     df = spark.table(location) if format == "table" else spark.read.format(format).load(location)
-    return select_source(df)
+    return select_source(df, id_column)
 
 
 @dataclass(frozen=True)
