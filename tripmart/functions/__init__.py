@@ -3,45 +3,3 @@
 Every function here builds a ``pyspark.sql.Column`` from built-in Spark
 functions, so it runs inside whole-stage code generation on the executors.
 """
-
-from tripmart.functions.casts import (
-    to_text,
-    to_long_rounded,
-    to_amount,
-    to_timestamp_text,
-    default_category,
-)
-from tripmart.functions.dates import (
-    utc_date,
-    utc_day_start,
-    dashed_key,
-    compact_key,
-    days_before,
-    strict_iso_date,
-    lenient_date,
-)
-from tripmart.functions.text import (
-    parse_instant,
-    parse_long_text,
-    parse_amount_text,
-    blank_to_null,
-)
-
-__all__ = [
-    "to_text",
-    "to_long_rounded",
-    "to_amount",
-    "to_timestamp_text",
-    "default_category",
-    "utc_date",
-    "utc_day_start",
-    "dashed_key",
-    "compact_key",
-    "days_before",
-    "strict_iso_date",
-    "lenient_date",
-    "parse_instant",
-    "parse_long_text",
-    "parse_amount_text",
-    "blank_to_null",
-]

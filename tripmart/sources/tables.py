@@ -10,12 +10,12 @@ returns partition columns last.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from tripmart import schema
 from tripmart.functions import dates
@@ -83,8 +83,6 @@ class Store:
         return self.path("_stale_marts")
 
     def scratch(self, purpose: str) -> str:
-        import uuid
-
         return self.path(f"_scratch/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
@@ -197,14 +195,13 @@ def clear_partitions(spark: SparkSession, path: str, table_schema, days: Iterabl
 
     A dynamic overwrite only replaces partitions that receive rows, so a day
     whose rows all went away must be overwritten explicitly. The day folder
-    then holds one empty data file and reads as zero rows.
+    then holds one empty data file and reads as zero rows. These small jobs run
+    side by side.
     """
-    data_schema = [f for f in table_schema.fields if f.name != partition_by]
-    from pyspark.sql import types as T
-
-    empty = spark.createDataFrame([], T.StructType(data_schema))
-    for day in sorted(set(days)):
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={dates.parse_day(day).isoformat()}")
+    empty = spark.createDataFrame([], T.StructType([f for f in table_schema.fields if f.name != partition_by]))
+    folders = sorted({f"{path.rstrip('/')}/{partition_by}={dates.parse_day(day).isoformat()}" for day in days})
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), folders))
 
 
 def replace_partitions(
@@ -262,7 +259,5 @@ def read_lake_day(spark: SparkSession, lake_path: str, day: dt.date | str) -> Da
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """All lake folders at once, with their ``date`` as a column."""
-    from pyspark.sql import types as T
-
     s = T.StructType([*schema.RAW.fields, T.StructField("date", T.DateType())])
     return read_path(spark, lake_path, s)
