@@ -46,6 +46,29 @@ def test_more_formats(spark):
     assert [[s.kind for s in r.spans] for r in secret_scan.scan(docs).orderBy("doc_id").collect()] == [["private_key"], ["code_host"], ["chat"], ["web_token"]]
 
 
+def test_whole_keys_and_long_tokens_are_redacted(spark):
+    # made up for the test: random letters in the form of keys and tokens
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("ABCxyz0189", k=n))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join([*(letters(64) for _ in range(2000)), letters(22) + "=="])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    flat = body.replace("\n", " ")
+    texts = {
+        f"see {begin}\n{body}\n{end} there": "see [private_key] there",
+        f"{begin}\n{headers}{body}\n{end}\n{begin}\n{body}\n{end}": "[private_key]\n[private_key]",
+        f"{begin}\r\n{headers}{body}\nand so on": "[private_key]\nand so on",
+        '{"key": "' + f"{begin}\n{body}\n".replace("\n", "\\n") + '"}': '{"key": "[private_key]\\n"}',
+        f"{begin} {flat[:6510]}": "[private_key]",
+        f"{begin}\n{body}\n{begin}\n{body}\n{end}.": "[private_key]\n[private_key].",
+        f"The line {begin} starts a key.": "The line [private_key] starts a key.",
+        f"a eyJ{letters(5000)}.eyJ{letters(90_000)}.{letters(3000)} b": "a [web_token] b",
+        f"xoxb-{letters(400)} ghp_{letters(80)}": "[chat] [code_host]",
+    }
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert [r.text for r in secret_scan.redact(docs, secret_scan.MORE).orderBy("doc_id").collect()] == [*texts.values()]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]+") == []
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [{frozenset({"aki", "kia"})}]

@@ -36,12 +36,21 @@ BASE = (
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]+", 32),
 )
+_KEY_LABEL = r"[A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"(?:\s|\\[nrt])"  # line breaks may be escaped, as in JSON
+# Up to the END line if no other such line comes first. A key that is cut off ends with its
+# last line of base64; where lines were joined by spaces, long runs count as lines.
+_KEY_BODY = (
+    rf"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LABEL}"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:{_BREAK}*+(?:[A-Za-z0-9+/]{{40,}}+={{0,2}}+|[A-Za-z0-9+/]++={{0,2}}+(?![^\r\n\\\"'])))*+)"
+)
 #: Further public token formats.
 MORE = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
-    Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36}"),
-    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,250}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,2000}\.eyJ[A-Za-z0-9_-]{10,4000}\.[A-Za-z0-9_-]{10,1000}"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}{_KEY_BODY}"),
+    Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
+    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
 )
 
 
