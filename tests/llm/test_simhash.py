@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -66,6 +67,22 @@ def test_links_connect_all_near_fingerprints(spark, monkeypatch, dense):
     assert {v: got.get(v, v) for v in signed} == expected
 
 
+def test_joined_rows_stay_joined():
+    assert simhash._join(np.array([0, 1, 2, 3, 3, 5]), np.array([2, 1, 4, 0]), np.array([3, 2, 5, 5])).tolist() == [0] * 6
+    rng = random.Random(8)
+    for _ in range(300):
+        n = rng.randrange(2, 40)
+        order = rng.sample(range(n), n)
+        chain = [pair for pair in zip(order, order[1:]) if rng.random() < 0.9]
+        rng.shuffle(chain)
+        labels, cut = np.arange(n), rng.randrange(len(chain) + 1)
+        for part in (chain[:cut], chain[cut:]):
+            a, b = np.array(part, np.int64).reshape(-1, 2).T
+            labels = simhash._join(labels, a, b)
+        linked = {*chain, *(pair[::-1] for pair in chain)}
+        assert dict(enumerate(labels.tolist())) == brute_groups({i: i for i in range(n)}, lambda a, b: (a, b) in linked)
+
+
 @pytest.mark.parametrize("rows", [10, 10**7, 10**12])
 def test_some_mask_covers_every_four_bits(rows):
     masks = simhash.block_masks(rows, 4)

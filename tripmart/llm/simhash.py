@@ -93,16 +93,18 @@ def block_masks(rows: int, distance: int) -> list[int]:
 
 
 def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Gives linked rows the smallest label that they reach."""
+    """Gives linked rows the smallest label that they reach.
+
+    Every label is a row that has itself as label, before and after each pass. So
+    a pass only changes such rows, and links that it has joined stay joined.
+    """
     while len(a):
-        low = np.minimum(labels[a], labels[b])
-        np.minimum.at(labels, labels[a], low)
-        np.minimum.at(labels, labels[b], low)
-        labels = labels[labels]
+        left, right = labels[a], labels[b]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while (labels != (shorter := labels[labels])).any():
+            labels = shorter
         apart = labels[a] != labels[b]
         a, b = a[apart], b[apart]
-    while (labels != labels[labels]).any():
-        labels = labels[labels]
     return labels
 
 
