@@ -40,3 +40,13 @@ def test_odd_rows(spark):
     assert scores[None] > 0.5 > scores[60] == scores[61]
     assert {r.score for r in toxicity.score(docs, labels.limit(0)).collect()} == {0.0}
     assert toxicity.score(docs.limit(0), labels).count() == 0
+
+
+def test_copies_do_not_push_out_other_examples(spark):
+    # made up for the test: mild insults stand for toxic text
+    copied = "you " + " ".join(f"rotten{i}" for i in range(30))
+    rows = [(i, copied, 1) for i in range(300)] + [(i, f"you are a silly goose on day {i}", 1) for i in range(300, 340)] + [(i, f"we met at the lake on day {i}", 0) for i in range(340, 700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score(docs.select("doc_id", "text"), docs.where("doc_id % 4 > 0").select("doc_id", "toxic"), max_terms=10, max_examples=200)
+    predicted = {r.doc_id: r.predicted for r in scored.collect()}
+    assert all(predicted[i] == (i < 340) for i in range(300, 700))

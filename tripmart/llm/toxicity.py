@@ -134,12 +134,14 @@ def score(docs: DataFrame, labels: DataFrame, k: int = 15, max_terms: int = 1024
     """Returns doc_id, score (0 to 1) and predicted (1 from 0.5 on) for every document.
 
     ``labels`` has doc_id and toxic (0 or 1). At most ``max_labels`` of them choose
-    the terms, and ``max_examples`` of these are the examples. Word frequencies
+    the terms, and ``max_examples`` of these are the examples. Copies of a text count
+    once for both, as toxic if one of them is. Word frequencies
     come from all documents. A text without any of the terms, an empty one or
     NULL gets the overall toxic share. Without toxic labels, every score is zero.
     """
     sample = F.broadcast(sample_labels(labels, max_labels))
-    labelled = checkpointed(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic"))
+    known = docs.select("doc_id", "text").join(sample, "doc_id")
+    labelled = checkpointed(known.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
     vocabulary = choose_terms(labelled, max_terms)
     idf = document_shares(docs, vocabulary)
     place = {t: i for i, t in enumerate(vocabulary)}
