@@ -64,5 +64,15 @@ def test_copies_do_not_count_as_evidence(spark):
     assert {s.kind for r in disclosure.find(docs).collect() for s in r.spans} == {"email"}
 
 
+def test_copied_documents_still_yield_a_term(spark):
+    places = ["by the river", "near our school", "behind that church"]
+    whole = [f"{p} Quillibert answers at kim@home.org {p}" for p in places for _ in range(3)]
+    quoted = [f"Vandermole answers {p} at lee@home.org, {p} {'and so on ' * 9} {i}" for p in places for i in range(3)]
+    docs = spark.createDataFrame([*enumerate([*whole, *quoted, *(f"plain text {i}" for i in range(400))])], "doc_id long, text string")
+    found = {r.doc_id: {s.match for s in r.spans if s.kind == "term"} for r in disclosure.find(docs).collect()}
+    assert all("Quillibert" in found[i] for i in range(9)) and all("Vandermole" in found[i] for i in range(9, 18))
+    assert not any(found[i] for i in range(18, 418))
+
+
 def test_empty_table(spark):
     assert disclosure.find(spark.createDataFrame([], "doc_id long, text string")).count() == 0

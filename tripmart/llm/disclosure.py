@@ -79,26 +79,43 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
 
+def _small(terms: DataFrame) -> DataFrame:
+    """Terms to join with, broadcast if they are few."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
 def revealing_terms(found: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Words that give an entity away: term, entity, share and bits.
 
-    ``found`` has doc_id, text and spans. Copies of a passage count as one document.
+    ``found`` has doc_id, text and spans. Copies of a text count as one document
+    everywhere, and copies of a passage as one piece of evidence.
     """
-    mention = found.where(F.size("spans") > 0).select("doc_id", "text", F.explode("spans").alias("span"))
+    digest = F.xxhash64("text").alias("digest")
+    mention = found.where(F.size("spans") > 0).select(digest, "text", F.explode("spans").alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
-    first = F.greatest(start - limits.reach, F.lit(0))
-    around = F.concat_ws(" ", F.substring("text", first + 1, start - first), F.substring("text", end + 1, F.lit(limits.reach)))
-    near = mention.select("doc_id", F.lower("span.match").alias("entity"), around.alias("around"))
-    once = near.groupBy("entity", F.xxhash64("around").alias("wording")).agg(F.min("doc_id").alias("doc_id"), F.first("around").alias("around"))
-    known = once.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_docs")).where(F.col("entity_docs") >= limits.documents)
-    pairs = once.join(known, "entity").select("entity", "entity_docs", "doc_id", F.explode(_words(F.col("around"))).alias("term")).distinct()
-    pairs = checkpointed(pairs.groupBy("entity", "entity_docs", "term").agg(F.count("*").alias("both")).where(F.col("both") >= limits.documents))
+    # one letter more on each side tells whether a word is cut there; such pieces are dropped
+    before, after = F.substring("text", F.greatest(start - limits.reach, F.lit(1)), F.least(start, F.lit(limits.reach + 1))), F.substring("text", end + 1, F.lit(limits.reach + 1))
+    before = F.when(start > limits.reach, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+    after = F.when(F.length(after) > limits.reach, F.regexp_replace(after, r"\p{L}+\z", "")).otherwise(after)
+    around = F.concat_ws(" ", before, after)
+    near = checkpointed(mention.select("digest", F.lower("span.match").alias("entity"), around.alias("around")).distinct())
+    once = near.groupBy("entity", F.xxhash64("around").alias("wording")).agg(F.min("digest").alias("digest"), F.first("around").alias("around"))
+    known = near.groupBy("entity").agg(F.count_distinct("digest").alias("entity_docs")).where(F.col("entity_docs") >= limits.documents)
+    pairs = once.join(known, "entity").select("entity", "entity_docs", "digest", F.explode(_words(F.col("around"))).alias("term")).distinct()
+    pairs = checkpointed(pairs.groupBy("entity", "entity_docs", "term").agg(F.count("*").alias("wordings")).where(F.col("wordings") >= limits.documents))
     if pairs.isEmpty():
         return pairs.select("term", "entity", F.lit(0.0).alias("share"), F.lit(0.0).alias("bits"))
-    held = found.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
+    beside = near.select("entity", "digest", F.explode(_words(F.col("around"))).alias("term")).distinct()
+    both = beside.groupBy("entity", "term").agg(F.count("*").alias("both"))
+    # a word beside many entities is held by at least as many documents, so its share is too low without counting the others
+    least = beside.select("digest", "term").distinct().groupBy("term").agg(F.count("*").alias("least_docs"))
+    pairs = checkpointed(pairs.join(both, ["entity", "term"]).join(least, "term").where(F.col("both") >= limits.share * F.col("least_docs")))
+    terms = checkpointed(pairs.select("term").distinct())
+    held = found.select(digest, F.explode(_words(F.col("text"))).alias("term")).join(_small(terms), "term")
+    held = held.distinct().groupBy("term").agg(F.count("*").alias("term_docs"))
     share = F.least(F.col("both") / F.col("term_docs"), F.lit(1.0))
     scored = pairs.join(held, "term").withColumn("share", share)
-    bits = F.log2(F.col("share") * found.count() / F.col("entity_docs"))
+    bits = F.log2(F.col("share") * found.select(digest).distinct().count() / F.col("entity_docs"))
     return scored.withColumn("bits", bits).where((F.col("share") >= limits.share) & (F.col("bits") >= limits.bits)).select("term", "entity", "share", "bits")
 
 
@@ -111,11 +128,10 @@ def find(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """
     found = docs.select("doc_id", "text", entities(F.col("text")).alias("spans"))
     terms = checkpointed(revealing_terms(found, limits).select("term").distinct())
-    n_terms = terms.count()
-    if not n_terms:
+    if terms.isEmpty():
         return found
     each = found.select("doc_id", F.xxhash64("text").alias("digest"), F.explode(_words(F.col("text"))).alias("term"))
-    held = each.join(F.broadcast(terms) if n_terms <= BROADCAST_TERMS else terms, "term")
+    held = each.join(_small(terms), "term")
     held = held.groupBy("doc_id", "digest").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
     held = held.select(F.col("doc_id").alias("held_id"), F.col("digest").alias("held_digest"), "terms")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "terms", F.lit(r")(?!\p{L})"))
