@@ -50,3 +50,13 @@ def test_copies_do_not_push_out_other_examples(spark):
     scored = toxicity.score(docs.select("doc_id", "text"), docs.where("doc_id % 4 > 0").select("doc_id", "toxic"), max_terms=10, max_examples=200)
     predicted = {r.doc_id: r.predicted for r in scored.collect()}
     assert all(predicted[i] == (i < 340) for i in range(300, 700))
+
+
+def test_mostly_toxic_labels_and_their_evidence(spark):
+    # made up for the test: mild insults stand for toxic text
+    rows = [(i, f"you are a silly goose on day {i}", 1) for i in range(120)] + [(i, f"we met at the lake on day {i}", 0) for i in range(120, 160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score(docs.select("doc_id", "text"), docs.where("doc_id % 4 > 0").select("doc_id", "toxic")).collect()
+    assert all(r.predicted == (r.doc_id < 120) for r in got)
+    assert all(len(r.examples) == 15 and {(e.doc_id < 120, e.toxic) for e in r.examples} == {(r.doc_id < 120, r.predicted)} for r in got)
+    assert all(e.doc_id % 4 > 0 and 0 < e.similarity < 1.001 for r in got for e in r.examples)

@@ -63,7 +63,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids, by checksum, never lends its labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = toxicity.score(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels").where(~held_out))
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "examples")
 
 
 def _digest(found: Column, kinds: list[str]) -> Column:

@@ -47,19 +47,21 @@ def _term_counts(docs: DataFrame) -> DataFrame:
 
 
 def choose_terms(labelled: DataFrame, most: int) -> list[bytes]:
-    """The terms that mark toxic documents most clearly, at most ``most``.
+    """The terms that tell toxic from other documents most clearly, at most ``most`` for either class.
 
-    A term's evidence is the log-likelihood that its toxic share is above the
-    overall share. Terms without such evidence are left out.
+    A term marks the class whose odds it more than doubles. Its evidence is the
+    log-likelihood that its toxic share differs from the overall share. Terms
+    without such evidence are left out.
     """
     n, n_toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n_toxic or n_toxic == n:
         return []
-    share, overall = F.col("toxic") / F.col("docs"), n_toxic / n
-    other = F.when(share < 1, (F.col("docs") - F.col("toxic")) * F.log((1 - share) / (1 - overall))).otherwise(0.0)
-    evidence = F.col("toxic") * F.log(share / overall) + other
-    chosen = _term_counts(labelled).where((F.col("toxic") >= 2) & (share > 2 * overall) & (F.length("term") > 0)).withColumn("evidence", evidence)
-    return [bytes(r.term) for r in chosen.where("evidence > 6").orderBy(F.desc("evidence"), "term").limit(most).collect()]
+    overall, toxic, other = n_toxic / n, F.col("toxic"), F.col("docs") - F.col("toxic")
+    part = lambda count, expected: F.when(count > 0, count * F.log(count / F.col("docs") / expected)).otherwise(0.0)
+    counts = _term_counts(labelled).where(F.length("term") > 0).withColumn("evidence", part(toxic, overall) + part(other, 1 - overall))
+    marks = F.when((toxic >= 2) & (toxic * (1 - overall) > 2 * other * overall), 1).when((other >= 2) & (other * overall > 2 * toxic * (1 - overall)), 0)
+    marking = checkpointed(counts.where("evidence > 6").select("term", "evidence", marks.alias("marks")))
+    return [bytes(r.term) for label in (1, 0) for r in marking.where(F.col("marks") == label).orderBy(F.desc("evidence"), "term").limit(most).collect()]
 
 
 def document_shares(docs: DataFrame, vocabulary: list[bytes]) -> np.ndarray:
@@ -93,7 +95,7 @@ class Index:
 
     def __init__(self, vectors: np.ndarray, toxic: np.ndarray, prior: float, block: int = 64):
         order = np.lexsort((vectors.argmax(1), toxic)) if vectors.size else np.arange(len(vectors))  # like examples share a block
-        self.vectors, self.toxic, self.prior, self.block = vectors[order], toxic[order].astype(np.float64), prior, block
+        self.order, self.vectors, self.toxic, self.prior, self.block = order, vectors[order], toxic[order].astype(np.float64), prior, block
         self.most = np.array([self.vectors[i : i + block].max(0) for i in range(0, len(vectors), block)])
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,14 +118,21 @@ class Index:
                 near[rows], which[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(places, best, 1)
         return near, which
 
-    def votes(self, queries: np.ndarray, k: int) -> np.ndarray:
+    def votes(self, near: np.ndarray, which: np.ndarray) -> np.ndarray:
         """The toxic share among the nearest examples by weight, drawn to the overall share where little is alike."""
-        near, which = self.nearest(queries, k)
         weight = near.astype(np.float64) ** 2
         toxic = np.where(which >= 0, self.toxic[which], 0)
         return ((weight * toxic).sum(1) + 0.5 * self.prior) / (weight.sum(1) + 0.5)
 
 
+def _evidence(near: np.ndarray, which: np.ndarray, ids: np.ndarray, toxic: np.ndarray) -> pa.ListArray:
+    """The examples that voted on each text, nearest first."""
+    voted = (which >= 0) & (near > 0)
+    place = which[voted]
+    each = pa.StructArray.from_arrays([pa.array(ids[place], pa.int64()), pa.array(toxic[place], pa.int32()), pa.array(near[voted], pa.float32())], ["doc_id", "toxic", "similarity"])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(voted.sum(1))), pa.int32()), each)
+
+
 def sample_labels(labels: DataFrame, most: int = 20_000) -> DataFrame:
     """At most ``most`` labelled ids (doc_id and toxic), drawn by a hash of the id: few enough to broadcast."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -131,7 +140,9 @@ def sample_labels(labels: DataFrame, most: int = 20_000) -> DataFrame:
 
 
 def score(docs: DataFrame, labels: DataFrame, k: int = 15, max_terms: int = 1024, max_labels: int = 20_000, max_examples: int = 4096) -> DataFrame:
-    """Returns doc_id, score (0 to 1) and predicted (1 from 0.5 on) for every document.
+    """Returns doc_id, score (0 to 1), predicted (1 from 0.5 on) and examples for every document.
+
+    ``examples`` are those that voted, nearest first: doc_id, toxic and similarity.
 
     ``labels`` has doc_id and toxic (0 or 1). At most ``max_labels`` of them choose
     the terms, and ``max_examples`` of these are the examples. Copies of a text count
@@ -150,18 +161,20 @@ def score(docs: DataFrame, labels: DataFrame, k: int = 15, max_terms: int = 1024
     def held(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches.slices(parts, "text", SLICE):
             found = [[place[t] for t in terms(text) if t in place] for text in batches.as_bytes(part.column("text"))]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.int32())), part.column("toxic")], ["places", "toxic"])
+            yield pa.record_batch([part.column("doc_id"), pa.array(found, pa.list_(pa.int32())), part.column("toxic")], ["doc_id", "places", "toxic"])
 
     chosen = labelled.orderBy(F.xxhash64("text"), "toxic").limit(max_examples)
-    examples = chosen.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(held, "places array<int>, toxic int").collect()
-    toxic = np.array([r.toxic for r in examples], np.int8)
+    examples = chosen.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(held, "doc_id long, places array<int>, toxic int").collect()
+    ids, toxic = np.array([r.doc_id for r in examples], np.int64), np.array([r.toxic for r in examples], np.int8)
     vectors = _vectors([r.places for r in examples], idf)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(vectors, toxic, prior) if place and len(toxic) else None
         for part in batches.slices(parts, "text", SLICE):
             found = [[place[t] for t in terms(text) if t in place] for text in batches.as_bytes(part.column("text"))]
-            scores = index.votes(_vectors(found, idf), k) if index else np.full(len(found), prior)
-            yield pa.record_batch([part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
+            near, which = index.nearest(_vectors(found, idf), k) if index else (np.zeros((len(found), k), np.float32), np.full((len(found), k), -1))
+            scores = index.votes(near, which) if index else np.full(len(found), prior)
+            voted = _evidence(near, np.where(which >= 0, index.order[which], -1) if index else which, ids, toxic)
+            yield pa.record_batch([part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), voted], ["doc_id", "score", "predicted", "examples"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int, examples array<struct<doc_id:long,toxic:int,similarity:float>>")
