@@ -11,7 +11,7 @@ from tripmart.llm import jobs
 
 BY_DOCUMENT = [
     jobs.remove_repeated_passages, jobs.count_tokens, jobs.mix_sources, jobs.judge_quality, jobs.encode_documents,
-    jobs.group_near_duplicates, jobs.score_toxicity, jobs.find_personal_data, jobs.find_secrets,
+    jobs.group_near_duplicates, jobs.score_toxicity, jobs.find_personal_data, jobs.find_secrets, jobs.join_similar_documents,
 ]
 
 
@@ -28,6 +28,15 @@ def test_nearest_vectors(spark, small_dir, odd_dir):
         assert found and all(r.query_id % 50 == 0 and 1 <= r["rank"] <= 5 for r in found)
 
 
+def test_audits(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        docs = spark.read.parquet(f"{folder}/documents.parquet").fillna("", ["lang", "source"])
+        groups = docs.select("lang", "source").distinct()
+        pairs = jobs.compare_sources(spark, folder).where("part = 'pair'")
+        assert pairs.count() == groups.join(groups.withColumnRenamed("source", "item"), "lang").where("source <> item").count()
+        assert jobs.audit_filters(spark, folder).count() == 600 * docs.select("source").distinct().count()
+
+
 def test_decoded_texts_are_the_texts(spark, small_dir):
     texts = {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     assert {r.doc_id: r.decoded_sha256 for r in jobs.encode_documents(spark, small_dir).collect()} == texts

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import byte_bpe, disclosure, mixing, quality, secret_scan, simhash, spans, substring_dedup, token_counts, topk, toxicity
+from tripmart.llm import byte_bpe, disclosure, filter_audit, jaccard_join, mixing, quality, secret_scan, simhash, source_divergence, spans, substring_dedup, token_counts, topk, toxicity
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,18 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found, kinds = secret_scan.scan(_read(spark, data_dir, "documents")), ["assign", "access", "hex"]
     counts = [spans.count(F.col("spans"), k).alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, _digest(F.col("spans"), kinds).alias("base_sha256"), spans.joined(F.col("spans")).alias("spans"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles of three words, and its component under a Jaccard similarity of 0.9."""
+    return jaccard_join.join_similar(_read(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of each language's sources differs, with the terms that each source overuses most."""
+    return source_divergence.divergence(_read(spark, data_dir, "documents"), least=3, top=200)
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each source, step by step in every order."""
+    return filter_audit.interactions(filter_audit.failures(_read(spark, data_dir, "documents")), _read(spark, data_dir, "labels"))
