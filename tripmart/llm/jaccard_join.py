@@ -11,7 +11,8 @@ Sets that meet in a list are compared by a sketch first: one bit for each of man
 classes of shingles says whether their number is odd, so differing bits never exceed
 differing shingles. What passes is checked on the whole sets. To keep large groups of
 near copies from being checked pair by pair, each set is first checked against its
-nearest one; after that, only sets that are not yet connected are.
+nearest one. Then come pairs that would join the components so found, and at last all
+pairs of sets that are still apart.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm import batches, rolling
+from tripmart.llm import batches, rolling, simhash
 from tripmart.llm.components import connected_components
 from tripmart.llm.stored import checkpointed
 
@@ -179,12 +180,14 @@ def _lists(described: DataFrame) -> DataFrame:
     return shared.groupBy(F.xxhash64("members", "least", "most").alias("list"), "digest").agg(F.max("entries").alias("entries"))
 
 
-def _compared(lists: DataFrame, sets: DataFrame, sizes: Sizes, nearest: bool) -> DataFrame:
-    """Pairs of sets of different components that share a list and may be linked by size and sketch: a, b and gap.
+def _compared(lists: DataFrame, sets: DataFrame, sizes: Sizes, take: str) -> DataFrame:
+    """Pairs of sets of different components that share a list and may be linked by size and sketch: a and b.
 
-    ``sets`` has digest, n, sketch and component. With ``nearest``, each set ``a`` has
-    one row at most: that with the fewest differing bits. Long lists are cut into
-    pieces, and each two pieces are compared in a task of their own.
+    ``sets`` has digest, n, sketch and component. ``take`` says which pairs are needed:
+    ``nearest`` for each set and the one with the fewest differing bits, ``joining`` for
+    close pairs that would join all components of a list that can be joined, ``every``
+    for all. Long lists are cut into pieces, and each two pieces are compared in a task
+    of their own.
     """
     rows = lists.join(sets, "digest")
     pieces = F.ceil(F.col("entries") / PIECE).cast("int")
@@ -201,32 +204,39 @@ def _compared(lists: DataFrame, sets: DataFrame, sizes: Sizes, nearest: bool) ->
         mixed = np.minimum.reduceat(component[order], begin) != np.maximum.reduceat(component[order], begin)
         order = order[np.repeat(mixed, np.diff(np.append(begin, len(order))))]
         cell, n, digest, component, sketch = (x[order] for x in (cell, n, digest, component, sketch))
-        best = np.full(len(cell), SKETCH_BITS << 32)
-        at, step, found = np.arange(len(cell)), 0, []
-        while len(at):
-            step += 1
-            at = at[at + step < len(cell)]
-            # sets of a list are ordered by size, so one that is too small for its step-th successor is done
-            at = at[(cell[at] == cell[at + step]) & (100 * n[at] >= sizes.percent * n[at + step])]
-            left = at[component[at] != component[at + step]]
-            gap = np.bitwise_count(sketch[left] ^ sketch[left + step]).sum(1, dtype=np.int64)
-            near = gap <= sizes.differing(n[left] + n[left + step])
-            left, gap = left[near], gap[near]
-            if nearest:
-                np.minimum.at(best, left, gap << 32 | left + step)
-                np.minimum.at(best, left + step, gap << 32 | left)
-            else:
-                found.append((digest[left], digest[left + step], gap))
-        if nearest:
+        # rows of one list and component share a label
+        _, first, same = np.unique(np.stack([cell, component]), axis=1, return_index=True, return_inverse=True)
+        labels, found = first[same.ravel()], []
+        while True:
+            best = np.full(len(cell), SKETCH_BITS << 32)
+            at, step = np.arange(len(cell)), 0
+            while len(at):
+                step += 1
+                at = at[at + step < len(cell)]
+                # sets of a list are ordered by size, so one that is too small for its step-th successor is done
+                at = at[(cell[at] == cell[at + step]) & (100 * n[at] >= sizes.percent * n[at + step])]
+                left = at[labels[at] != labels[at + step]]
+                gap = np.bitwise_count(sketch[left] ^ sketch[left + step]).sum(1, dtype=np.int64)
+                near = gap <= sizes.differing(n[left] + n[left + step])
+                left, gap = left[near], gap[near]
+                if take == "every":
+                    found.append((left, left + step, gap))
+                else:
+                    np.minimum.at(best, left, gap << 32 | left + step)
+                    np.minimum.at(best, left + step, gap << 32 | left)
             close = np.flatnonzero(best < SKETCH_BITS << 32)
-            found.append((digest[close], digest[best[close] & 0xFFFFFFFF], best[close] >> 32))
+            if len(close):
+                found.append((close, best[close] & 0xFFFFFFFF, best[close] >> 32))
+            if take != "joining" or not len(close):
+                break
+            labels = simhash._join(labels, *found[-1][:2])
         a, b, gap = (np.concatenate(x) for x in zip(*found)) if found else np.zeros((3, 0), np.int64)
-        return pa.table({"a": a, "b": b, "gap": gap})
+        return pa.table({"a": digest[a], "b": digest[b], "gap": gap})
 
     pairs = rows.withColumn("task", F.pmod("cell", tasks)).groupBy("task").applyInArrow(run, "a long, b long, gap long")
-    if nearest:
-        return pairs.groupBy("a").agg(F.min(F.struct("gap", "b")).alias("best")).select("a", "best.b", "best.gap")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "gap").distinct()
+    if take == "nearest":
+        return pairs.groupBy("a").agg(F.min(F.struct("gap", "b")).alias("best")).select("a", "best.b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -269,15 +279,16 @@ def join_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     lists = checkpointed(_lists(described))
 
     alone = distinct.withColumn("component", F.col("digest"))
-    nearest = checkpointed(_compared(lists, alone, sizes, nearest=True))
+    nearest = checkpointed(_compared(lists, alone, sizes, "nearest"))
     near = nearest.select(F.col("a").alias("digest")).union(nearest.select("b")).distinct()
     close = checkpointed(distinct.join(near, "digest"))  # a set without a near one has no link at all
     whole = checkpointed(_whole_sets(docs, close.select(F.col("first_id").alias("doc_id")), size))
     links = checkpointed(_linked(nearest, whole, percent))
-    groups = checkpointed(connected_components(links))
-    grouped = close.join(groups, close["digest"] == groups["node"], "left").select("digest", "n", "sketch", F.coalesce("component", "digest").alias("component"))
-    rest = _linked(_compared(lists, grouped, sizes, nearest=False), whole, percent)
-    groups = connected_components(links.union(rest))
+    for take in ("joining", "every"):
+        groups = connected_components(links)
+        grouped = close.join(groups, close["digest"] == groups["node"], "left").select("digest", "n", "sketch", F.coalesce("component", "digest").alias("component"))
+        links = checkpointed(links.union(_linked(_compared(lists, grouped, sizes, take), whole, percent)))
+    groups = connected_components(links)
 
     rooted = distinct.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "first_id", F.coalesce("component", "digest").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("name"))
