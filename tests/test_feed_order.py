@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.test_feed import T0, T1, T2, line
+from tests.test_stopped_runs import Stopped, stop_after
 from tests.test_upsert import new_store
 from tripmart import schema
+from tripmart.operators import feed as feed_ops
 from tripmart.plans import jobs
 from tripmart.sources import tables
 
@@ -53,3 +57,38 @@ def test_corrections_survive_rebuilds_and_refreshes(spark):
     assert totals(spark, store) == {"a": 6, "b": 1}
     merge(spark, store, [OTHER_HALF])
     assert totals(spark, store) == {"a": 5, "b": 1}
+
+
+@pytest.mark.parametrize("raw_loaded,seed", [(True, 0), (False, 1)])
+def test_withdrawn_versions_return_to_the_source_row(spark, raw_loaded, seed):
+    rng = random.Random(seed)
+    source = [line(k, total="1.00", at=T0) for k in "abc"]
+    lines = [line(k, total=f"{rng.choice([5, 6])}.00", at=at, start=f"2023-11-{rng.choice([28, 30])} 10:00:00") for k in "abde" for at in (T0, T1, T2) for _ in range(2)]
+    rng.shuffle(lines)
+    stores = []
+    for runs in ([lines], [lines[i::3] for i in range(3)]):
+        store = new_store(spark)
+        rows = spark.createDataFrame(source, schema.FEED)
+        if raw_loaded:
+            jobs.ingest_feed(spark, rows, store)
+            jobs.full_refresh(spark, store)
+        else:
+            jobs.write_staging(feed_ops.latest_versions(rows).select(*schema.STAGING.names), store)
+        merge(spark, store, *runs)
+        stores.append(sorted(map(str, jobs.with_arrivals(spark, store).collect())))
+    assert stores[0] == stores[1] and {"a", "b", "c"} <= {row.split("'")[1] for row in stores[0]}
+
+
+def test_first_merge_can_be_repeated_after_a_stop(spark):
+    """A trip that only the feed has must not count as a source trip when its first merge is run again."""
+    store = new_store(spark)
+    jobs.write_staging(feed_ops.latest_versions(spark.createDataFrame([EARLY], schema.FEED)).select(*schema.STAGING.names), store)
+    new = [line("n", total="6.00", at=T1), line("a", total="6.00", at=T1)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "merge_into_staging", stop_after(jobs.merge_into_staging))
+        with pytest.raises(Stopped):
+            merge(spark, store, new)
+    merge(spark, store, new)
+    assert totals(spark, store) == {"a": 6, "n": 6}
+    merge(spark, store, [OTHER_HALF, line("n", total="7.00", at=T1)])
+    assert totals(spark, store) == {"a": 5}

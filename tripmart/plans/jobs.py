@@ -126,9 +126,16 @@ def full_refresh(spark: SparkSession, store: Store) -> None:
     feed merges have corrected keep their corrected version.
     """
     files.write_note(spark, store.stale_marts, json.dumps([ALL_DATES]))
-    rows = staging_from_raw(tables.read_raw(spark, store))
-    corrected = _feed_versions(spark, store)
-    write_staging(rows if corrected is None else merged_rows(rows, corrected), store)
+    write_staging(expected_staging(spark, store), store)
+
+
+def expected_staging(spark: SparkSession, store: Store, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """What staging should hold of all of raw, or of some dates: raw's trips, in the version that feed merges gave them."""
+    raw, corrected = tables.read_raw(spark, store), _feed_versions(spark, store)
+    chosen = F.lit(True) if days is None else F.col("trip_date").isin(sorted(days))
+    if corrected is None:
+        return staging_from_raw(raw.where(chosen))
+    return merged_rows(staging_from_raw(raw), corrected).where(chosen)
 
 
 def _feed_versions(spark: SparkSession, store: Store) -> DataFrame | None:
@@ -216,10 +223,13 @@ def merge_into_staging(
     key: str = "trip_id",
     stage_batch: bool = True,
     removed: DataFrame | None = None,
+    first_time: DataFrame | None = None,
 ) -> set[dt.date]:
     """Upsert staging-shaped ``batch`` into stored staging on ``key``.
 
-    Rows whose key is in ``removed`` but not in the batch are taken out.
+    Rows whose key is in ``removed`` but not in the batch are taken out. What
+    staging holds of the trips in ``first_time`` is kept in ``feed_originals``
+    before it changes.
 
     1. The batch's rows are counted and hashed by date in one small aggregate.
        With ``stage_batch`` the batch is first written to scratch, so an
@@ -288,6 +298,10 @@ def merge_into_staging(
         raise AmbiguousMergeError(
             f"merge on {key} is ambiguous: the batch repeats keys that already exist in staging"
         )
+    if first_time is not None:
+        held = target.where(F.col("trip_date").isin(sorted(stats["days"] or []))).join(first_time, key, "left_semi")
+        originals = held.groupBy(key).agg(F.min(F.struct(*schema.STAGING.names)).alias("original"))
+        first_time.join(originals, key, "left").write.mode("append").parquet(store.feed_originals)
     affected = set(prints) | set(stats["days"] or [])
     if not stats["moved"]:
         affected = {day for day, (*rows, keyless) in prints.items() if keyless or rows != list(before.get(day, ())[:2])}
@@ -312,17 +326,26 @@ def merge_into_staging(
         )
         .select(*schema.STAGING.names)
     )
-    _, merged_path = stage(kept.select(*schema.STAGING.names).unionByName(incoming), store, "merged")
-    days = sorted(d.isoformat() for d in affected)
-    files.write_note(spark, store.stale_marts, json.dumps(sorted(_stale_dates(spark, store) | set(days))))
-    files.write_note(spark, store.open_swap, json.dumps({"path": merged_path, "days": days}))
-    _swap(spark, store, merged_path, affected)
-    files.delete_own(spark, merged_path)
+    replace_dates(spark, store, kept.select(*schema.STAGING.names).unionByName(incoming), affected)
     if batch_path:
         files.delete_own(spark, batch_path)
     return affected
 
 
+def replace_dates(spark: SparkSession, store: Store, rows: DataFrame, days: set[dt.date]) -> None:
+    """Replace dates of staging with ``rows``, which may be read from staging itself.
+
+    The rows are complete in scratch before the first date changes, so the next
+    merge or rebuild can finish a stopped swap. The marts' dates are noted as stale.
+    """
+    _, path = stage(rows, store, "merged")
+    named = sorted(d.isoformat() for d in days)
+    files.write_note(spark, store.stale_marts, json.dumps(sorted(_stale_dates(spark, store) | set(named))))
+    files.write_note(spark, store.open_swap, json.dumps({"path": path, "days": named}))
+    _swap(spark, store, path, days)
+    files.delete_own(spark, path)
+
+
 def refresh_staging(
     spark: SparkSession,
     store: Store,
@@ -477,7 +500,7 @@ def run_day(
     id_column: str = "trip_id",
     mode: str = "replace",
     lookback_days: int = LOOKBACK_DAYS,
-    touched_only: bool = False,
+    touched_only: bool = True,
 ) -> DataFrame:
     """One scheduled day, end to end; returns the quality report.
 
@@ -487,10 +510,10 @@ def run_day(
     staging, and only if that passes rebuilds and checks both marts. An
     ambiguous merge raises before staging is written.
 
-    By default the checks and the mart rebuild cover all of staging, as
-    the original model build does. ``touched_only`` limits them to the
-    dates the merge rewrote (see :func:`check_store`), which keeps a daily
-    run's reads proportional to the lookback rather than to the table.
+    The checks and the mart rebuild cover the dates that the merge rewrote and
+    those that earlier runs left with stale marts (see :func:`check_store`), so a
+    run reads as much as it changes, however large staging is. With
+    ``touched_only=False`` they cover all of staging.
     """
     day = dates.parse_day(run_date)
     as_of = dates.parse_day(as_of) if as_of is not None else day
@@ -504,7 +527,7 @@ def run_day(
 
 
 def run_days(
-    spark: SparkSession, source: DataFrame, store: Store, days: Iterable[dt.date | str], touched_only: bool = False
+    spark: SparkSession, source: DataFrame, store: Store, days: Iterable[dt.date | str], touched_only: bool = True
 ) -> list[DataFrame]:
     """The daily runs of several days, one after the other, each with its own date as ``as_of``.
 
@@ -528,6 +551,14 @@ def run_days(
     return reports
 
 
+def reload_raw_days(spark: SparkSession, source: DataFrame, store: Store, days: list[dt.date], id_column: str = "trip_id") -> None:
+    """Replace days of raw with the source's trips, in one scan; days without trips are cleared."""
+    tables.create_raw_table(spark, store.raw)
+    rows = transforms.to_raw(transforms.on_days(source, days), id_column)
+    rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
+    tables.replace_partitions(rows, store.raw, schema.RAW_STORED, days)
+
+
 def backfill(
     spark: SparkSession,
     source: DataFrame,
@@ -544,10 +575,7 @@ def backfill(
     gives the same result. Returns the quality report.
     """
     days = sorted({dates.parse_day(d) for d in days})
-    tables.create_raw_table(spark, store.raw)
-    rows = transforms.to_raw(transforms.on_days(source, days), id_column)
-    rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
-    tables.replace_partitions(rows, store.raw, schema.RAW_STORED, days)
+    reload_raw_days(spark, source, store, days, id_column)
     concurrently(lambda: export_days(spark, store, days), lambda: full_refresh(spark, store))
     return check_store(spark, store)
 
@@ -755,8 +783,9 @@ def merge_lines(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.da
     and versions are picked from the log and the new lines together. So the
     result doesn't depend on the order of files or on how they are grouped. If
     new lines contradict the only version that a trip had, it returns to its raw
-    row, or leaves staging if raw has none. The log grows after the merge, so a
-    stopped merge can be repeated.
+    row, or, if raw has none, to the row that staging held before its first version;
+    a trip that only the feed had leaves staging. The log grows after the merge, so
+    a stopped merge can be repeated.
     """
     fresh = feed_ops.arrival_versions(feed_ops.valid_rows(feed, keep_arrival=True))
     fresh, fresh_path = stage(fresh, store, "feed-arrivals")
@@ -771,11 +800,22 @@ def merge_lines(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.da
     else:
         versions = feed_ops.current_versions(fresh)
     versions = versions.select(*schema.STAGING.names)
+    originals = tables.read_path(spark, store.feed_originals, schema.FEED_ORIGINALS)
+    first_time, first_path = stage(versions.select("trip_id").join(originals, "trip_id", "left_anti"), store, "feed-first")
+    scratch.append(first_path)
     if withdrawn is not None and not withdrawn.isEmpty():
-        before = staging_from_raw(tables.read_raw(spark, store)).join(withdrawn, "trip_id", "left_semi")
-        versions = versions.unionByName(before.dropDuplicates(["trip_id"]).select(*schema.STAGING.names))
-    touched = merge_into_staging(spark, store, versions, removed=withdrawn)
-    fresh.write.mode("append").parquet(store.feed_arrivals)
+        in_raw = staging_from_raw(tables.read_raw(spark, store)).join(withdrawn, "trip_id", "left_semi").dropDuplicates(["trip_id"])
+        kept = originals.join(withdrawn, "trip_id", "left_semi").join(in_raw, "trip_id", "left_anti").where("original is not null")
+        versions = versions.unionByName(in_raw).unionByName(kept.select("original.*"))
+    touched = merge_into_staging(spark, store, versions, removed=withdrawn, first_time=first_time)
+    fresh.write.options(**files.MARKED).mode("append").parquet(store.feed_arrivals)
     for path in scratch:
         files.delete_own(spark, path)
     return touched
+
+
+def with_arrivals(spark: SparkSession, store: Store) -> DataFrame:
+    """Staging with ``received_at``: when the feed sent the version that a trip has; NULL if it isn't from the feed."""
+    log = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
+    held = feed_ops.current_versions(feed_ops.joined_arrivals(log)).select("trip_id", "received_at")
+    return tables.read_table(spark, store.root, "staging").join(held, "trip_id", "left").select(*schema.STAGING.names, "received_at")

@@ -94,6 +94,9 @@ FEED_ARRIVALS = T.StructType(
     ]
 )
 
+#: The staging row of a trip before its first version from the feed; NULL if there was none.
+FEED_ORIGINALS = T.StructType([T.StructField("trip_id", T.StringType()), T.StructField("original", STAGING)])
+
 QUALITY_REPORT = T.StructType(
     [
         T.StructField("table_name", T.StringType()),

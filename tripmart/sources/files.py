@@ -18,6 +18,10 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+#: Makes a write leave ``_SUCCESS`` also where the cluster turns that off, as :func:`has_table` relies on it.
+MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
@@ -37,6 +41,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds data files and no write of them is unfinished."""
+    fs, p = _fs_and_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return "_temporary" not in names and any(n.endswith(".parquet") for n in names)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Replace the small text file at ``path``; a stop while writing leaves it incomplete, which reads as ''."""
     fs, p = _fs_and_path(spark, path)

@@ -72,6 +72,16 @@ class Store:
         """Log of the trip versions that feed merges have seen."""
         return self.path("feed_arrivals")
 
+    @property
+    def feed_originals(self) -> str:
+        """What staging held of each trip before a feed merge first gave it a version."""
+        return self.path("feed_originals")
+
+    @property
+    def late_days(self) -> str:
+        """Note of dates that gained late trips in raw but not yet in the other layers."""
+        return self.path("_late_days")
+
     @property
     def open_swap(self) -> str:
         """Note of merged dates on their way into staging."""
@@ -139,7 +149,7 @@ def create_raw_table(spark: SparkSession, path: str) -> bool:
     """
     if files.has_table(spark, path):
         return False
-    spark.createDataFrame([], schema.RAW_STORED).write.mode("ignore").partitionBy("trip_date").parquet(path)
+    spark.createDataFrame([], schema.RAW_STORED).write.options(**files.MARKED).mode("ignore").partitionBy("trip_date").parquet(path)
     return True
 
 
@@ -177,7 +187,7 @@ def write_table(
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None, mode: str, dynamic: bool) -> None:
-    writer = df.write.mode(mode)
+    writer = df.write.options(**files.MARKED).mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
@@ -223,7 +233,7 @@ def replace_partitions(
     spark = df.sparkSession
     days = {dates.parse_day(d) for d in days}
     if not files.has_table(spark, path):
-        spark.createDataFrame([], table_schema).write.mode("ignore").partitionBy(partition_by).parquet(path)
+        spark.createDataFrame([], table_schema).write.options(**files.MARKED).mode("ignore").partitionBy(partition_by).parquet(path)
     obs = Observation(f"written-{uuid.uuid4().hex}")
     # Observed after the layout, right below the write: that node survives
     # even when adaptive execution finds the input empty and prunes it.
@@ -257,6 +267,12 @@ def read_lake_day(spark: SparkSession, lake_path: str, day: dt.date | str) -> Da
     return read_path(spark, f"{lake_path.rstrip('/')}/date={day.isoformat()}", schema.RAW)
 
 
+def lake_days(spark: SparkSession, lake_path: str) -> list[dt.date]:
+    """Dates of the lake's complete folders."""
+    folders = [d for d in files.list_dirs(spark, lake_path) if d.startswith("date=") and files.has_data(spark, f"{lake_path.rstrip('/')}/{d}")]
+    return [dates.parse_day(d.removeprefix("date=")) for d in folders]
+
+
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """All lake folders at once, with their ``date`` as a column."""
     s = T.StructType([*schema.RAW.fields, T.StructField("date", T.DateType())])
