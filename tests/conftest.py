@@ -58,7 +58,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the input tables as views, in a UTC session."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("taxi_trips", "trip_feed", "load_requests"):
+    for name in ("taxi_trips", "trip_feed", "feed_uploads", "load_requests"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -29,17 +29,32 @@ def test_date_ranges_reach_the_scan(spark, small_dir):
         assert "GreaterThanOrEqual(trip_start_timestamp" in scan and "LessThan(trip_start_timestamp" in scan
 
 
-def test_merge_key_scan_prunes_columns_and_broadcasts_the_batch(spark, small_dir):
+def test_merge_key_scan_prunes_columns_and_broadcasts_the_batch(spark, small_dir, monkeypatch):
     store = new_store(spark, "test-plan")
     jobs.load_all(spark, trips(spark, small_dir), store)
     jobs.full_refresh(spark, store)
-    target = tables.read_table(spark, store.root, "staging")
-    raw = jobs.transforms.within_lookback(tables.read_raw(spark, store), dt.date(2023, 12, 20), 7)
-    keys = jobs.staging_from_raw(raw).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = target.select("trip_id", "trip_date").join(F.broadcast(keys), "trip_id")
-    plan = plan_text(joined.agg(F.max("n")))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    staging_scan = [line for line in plan.split("\n") if "staging" in line and "FileScan" in line][0]
+    plans, run = [], jobs.concurrently
+
+    def recorded(*steps):
+        plans.extend(plan_text(step.__self__) for step in steps if hasattr(step, "__self__"))
+        return run(*steps)
+
+    monkeypatch.setattr(jobs, "concurrently", recorded)
+    jobs.refresh_staging(spark, store, as_of=dt.date(2023, 12, 20))
+    (plan,) = plans
+    assert "BroadcastHashJoin" in plan
+    staging_scan = next(line for line in plan.split("\n") if "/staging" in line and "FileScan" in line)
     assert "ReadSchema: struct<trip_id:string>" in staging_scan
-    raw_scan = [line for line in plan.split("\n") if "/raw" in line and "FileScan" in line][0]
-    assert "PartitionFilters: [isnotnull(trip_date" in raw_scan
+    raw_scan = next(line for line in plan.split("\n") if "/raw" in line and "FileScan" in line)
+    assert "PartitionFilters: [isnotnull(trip_date" in raw_scan and "trip_date=2023-12-12" not in raw_scan
+
+
+def test_daily_run_builds_marts_from_the_dates_it_changed(spark, small_dir, monkeypatch):
+    store, source = new_store(spark, "test-plan-daily"), trips(spark, small_dir)
+    jobs.backfill(spark, source, store, ["2023-11-01", "2023-11-02"])
+    scans, totals = [], jobs.marts.day_payment_totals
+    monkeypatch.setattr(jobs.marts, "day_payment_totals", lambda df: scans.append(plan_text(df)) or totals(df))
+    jobs.run_day(spark, source, store, "2023-11-03")
+    (scan,) = scans
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "2023-11-03" in filters and "2023-11-02" not in filters

@@ -144,10 +144,9 @@ def test_command_line_prints_reports(spark, small_dir, capsys):
 def test_touched_only_runs_equal_full_runs(spark, small_dir):
     source = trips(spark, small_dir)
     full, touched = new_store(spark, "test-full-runs"), new_store(spark, "test-touched-runs")
-    for i in range(10):
-        day = dt.date(2023, 11, 1) + dt.timedelta(days=i)
-        a = jobs.run_day(spark, source, full, day).collect()
-        b = jobs.run_day(spark, source, touched, day, touched_only=True).collect()
+    for day in (dt.date(2023, 11, d) for d in (1, 2, 12, 13, 14)):
+        a = jobs.run_day(spark, source, full, day, touched_only=False).collect()
+        b = jobs.run_day(spark, source, touched, day).collect()
         assert a == b
     for layer in ("staging", "daily_mart", "payment_mart"):
         assert sorted(map(tuple, tables.read_table(spark, full.root, layer).collect()), key=str) == sorted(
@@ -171,7 +170,11 @@ def test_runs_of_several_days_equal_single_runs(spark, small_dir):
     single, several = new_store(spark, "test-single-runs"), new_store(spark, "test-several-runs")
     days = ["2023-11-14", "2023-11-15", "2023-11-16"]
     expected = [jobs.run_day(spark, source, single, day).collect() for day in days]
+    jobs.run_day(spark, source, single, days[-1])  # once more, which changes nothing
     assert [r.collect() for r in jobs.run_days(spark, source, several, days)] == expected
+    per_day = {r[0]: r[1] for r in transforms.staging_of_source(source).groupBy("trip_date").count().collect()}
+    counts = {(r.layer, r.trip_date.isoformat()): r.trips_cnt for r in jobs.verify_layers(spark, several).collect()}
+    assert counts == {(layer, day): per_day[dt.date.fromisoformat(day)] for layer in ("raw", "staging", "daily_mart", "payment_mart") for day in days}
     for layer in ("raw", "staging", "daily_mart", "payment_mart"):
         rows = [sorted(map(tuple, tables.read_table(spark, s.root, layer).collect()), key=str) for s in (single, several)]
         assert rows[0] == rows[1] and rows[0]

@@ -1,17 +1,24 @@
 """Command line for the batch jobs.
 
+    python -m tripmart load        --source PATH --store PATH
     python -m tripmart run-day     --source PATH --store PATH --date YYYY-MM-DD [--as-of D] [--mode replace|append]
     python -m tripmart backfill    --source PATH --store PATH --date D [--date D ...]
     python -m tripmart full-refresh --store PATH
     python -m tripmart ingest-feed --feed PATH --store PATH
     python -m tripmart merge-feed  --feed PATH --store PATH
     python -m tripmart replay      --source PATH --store PATH --requests PATH
+    python -m tripmart repair      --store PATH
+    python -m tripmart restore     --source PATH --store PATH
     python -m tripmart verify      --store PATH
+    python -m tripmart reports     --store PATH
     python -m tripmart trend       --store PATH [--between D D]
     python -m tripmart payments    --store PATH [--between D D]
 
 Sources are Parquet paths, or catalog tables with ``--format table``; other
-formats that Spark reads can be named too. ``trend`` prints trips per day and
+formats that Spark reads can be named too. ``--id-column`` names the column that
+fills the trip key. ``load`` fills a new store with all days of the source, ``repair``
+rebuilds dates where staging fell behind raw, and ``restore`` recovers lost tables from
+the lake. ``reports`` prints both reports over all days; ``trend`` prints trips per day and
 ``payments`` trips per payment type, both from the stored marts. Every other job
 writes its tables under the store path and prints its report.
 """
@@ -25,17 +32,17 @@ from pyspark.sql import SparkSession
 
 from tripmart import schema
 from tripmart.operators import reports
-from tripmart.plans import jobs
+from tripmart.plans import jobs, repair
 from tripmart.sources.tables import Store, read_source, read_table
 
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="tripmart", description="Taxi trip batch jobs on Spark")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("run-day", "backfill", "full-refresh", "ingest-feed", "merge-feed", "replay", "verify", "trend", "payments"):
+    for name in ("load", "run-day", "backfill", "full-refresh", "ingest-feed", "merge-feed", "replay", "repair", "restore", "verify", "reports", "trend", "payments"):
         c = sub.add_parser(name)
         c.add_argument("--store", required=True)
-        if name in ("run-day", "backfill", "replay"):
+        if name in ("load", "run-day", "backfill", "replay", "restore"):
             c.add_argument("--source", required=True)
             c.add_argument("--format", default="parquet")
             c.add_argument("--id-column", default="trip_id")
@@ -57,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     store = Store(args.store)
     source = read_source(spark, args.source, args.format, args.id_column) if "source" in args else None
     out = None
-    if args.command == "run-day":
+    if args.command == "load":
+        out = jobs.first_load(spark, source, store, args.id_column)
+    elif args.command == "run-day":
         out = jobs.run_day(spark, source, store, args.date, args.as_of, args.id_column, args.mode)
     elif args.command == "backfill":
         out = jobs.backfill(spark, source, store, args.date, args.id_column)
@@ -72,6 +81,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "replay":
         requests = spark.read.parquet(args.requests)
         out = jobs.replay_requests(spark, source, store, requests, args.id_column)
+    elif args.command == "repair":
+        out = repair.repair_stale_dates(spark, store).orderBy("trip_date")
+    elif args.command == "restore":
+        out = repair.restore_from_lake(spark, source, store, args.id_column).orderBy("trip_date")
+    elif args.command == "reports":
+        out = reports.both_reports(read_table(spark, store.root, "daily_mart"), read_table(spark, store.root, "payment_mart"))
     elif args.command == "verify":
         out = jobs.verify_layers(spark, store).orderBy("layer", "trip_date")
     elif args.command == "trend":
@@ -79,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "payments":
         out = reports.payment_distribution(read_table(spark, store.root, "payment_mart"), *args.between)
     if out is not None:
-        out.show(1000, truncate=False)
+        out.show(out.count(), truncate=False)
     return 0
 
 

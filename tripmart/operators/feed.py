@@ -12,7 +12,7 @@ per trip: the latest arrival time at which all of the trip's lines agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tripmart import schema
 from tripmart.functions import dates, text
@@ -116,13 +116,17 @@ def joined_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("trip_id", "received_at").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
+def agreeing_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Arrivals at which all lines of the trip are the same version."""
+    return arrivals.where(F.col("lo").eqNullSafe(F.col("hi")))
+
+
 def current_versions(arrivals: DataFrame) -> DataFrame:
     """Each trip's version at the latest arrival where its lines agree; trips without one are absent.
 
     Output: the thirteen staging columns plus ``received_at``.
     """
-    agreeing = arrivals.where(F.col("lo").eqNullSafe(F.col("hi")))
-    latest = agreeing.groupBy("trip_id").agg(
+    latest = agreeing_arrivals(arrivals).groupBy("trip_id").agg(
         F.max_by(F.struct(F.col("received_at"), F.col("lo").alias("v")), F.col("received_at")).alias("pick")
     )
     raw_like = latest.select("pick.v.*", F.col("pick.received_at").alias("received_at"))
@@ -139,6 +143,28 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return current_versions(arrival_versions(valid_rows(feed, keep_arrival=True).repartition("trip_id")))
 
 
+def version_history(staging: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of each trip with the period in which it was current.
+
+    A trip starts with its row in ``staging``, if it has one (``valid_from`` NULL), and
+    takes each version of the feed from its arrival on; arrivals whose lines disagree
+    are skipped, and so is a version equal to the one before it. ``valid_to`` is the
+    next version's ``valid_from`` and NULL for the current version, so the rows without
+    it are what merging the feed into ``staging`` gives. Output: trip_id, version_no
+    (from 1), valid_from, valid_to and the other staging columns.
+    """
+    sent = agreeing_arrivals(arrival_versions(valid_rows(feed, keep_arrival=True))).select("received_at", "lo.*")
+    versions = sent.select(*transforms.staging_columns(sent), F.col("received_at").alias("valid_from"))
+    first = staging.select(*schema.STAGING.names, F.lit(None).cast("timestamp").alias("valid_from"))
+    row = F.struct(*schema.STAGING.names)
+    order = Window.partitionBy("trip_id").orderBy(F.col("valid_from").asc_nulls_first(), row)
+    changed = first.unionByName(versions).withColumn("before", F.lag(row).over(order)).where(F.col("before").isNull() | ~row.eqNullSafe(F.col("before")))
+    return changed.select(
+        "trip_id", F.row_number().over(order).cast(T.LongType()).alias("version_no"), "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"), *schema.STAGING.names[1:],
+    )
+
+
 def late_rows(feed: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Valid feed lines that arrive after the incremental lookback passed their date.
 

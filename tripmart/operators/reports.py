@@ -191,3 +191,11 @@ def selection_cases(daily: DataFrame, picked: dt.date, pair: tuple) -> DataFrame
     single = select_period(daily, [picked]).select(F.lit("single").alias("selection"), "*")
     both = select_period(daily, list(pair)).select(F.lit("pair").alias("selection"), "*")
     return none.unionByName(single).unionByName(both)
+
+
+def both_reports(daily: DataFrame, payment: DataFrame) -> DataFrame:
+    """Trips per payment type, busiest first, and trips per date, oldest first, in one table: report, label and trips_cnt."""
+    types = payment_distribution(payment).select(F.lit("categorical_payment_distribution").alias("report"), F.col("payment_type").alias("label"), "trips_cnt")
+    days = daily.select(F.lit("temporal_daily_trend").alias("report"), dates.dashed_key("trip_date").alias("label"), "trips_cnt")
+    busiest = F.when(F.col("report") == "categorical_payment_distribution", -F.col("trips_cnt"))
+    return types.unionByName(days).orderBy("report", busiest, "label")

@@ -196,7 +196,7 @@ def finish_open_swap(spark: SparkSession, store: Store) -> None:
         _swap(spark, store, opened["path"], [dates.parse_day(d) for d in opened["days"]])
 
 
-def _date_prints(df: DataFrame, key: str) -> dict[dt.date, tuple]:
+def date_prints(df: DataFrame, key: str = "trip_id") -> dict[dt.date, tuple]:
     """For each date, what tells whether two tables hold the same rows on it: their number and the sum of their hashes.
 
     A flag says whether some rows have no key. One small row for each date reaches the driver.
@@ -259,7 +259,7 @@ def merge_into_staging(
     batch_path = None
     if stage_batch:
         batch, batch_path = stage(batch, store, "merge-batch")
-    prints = _date_prints(batch, key)
+    prints = date_prints(batch, key)
     n_rows = sum(n for n, _, _ in prints.values())
     n_removed = removed.count() if removed is not None else 0
     if not n_rows and not n_removed:
@@ -290,7 +290,7 @@ def merge_into_staging(
         F.count_if(~F.col("trip_date").eqNullSafe(F.col("batch_date"))).alias("moved"),
     )
     stats, before = concurrently(
-        matches.first, lambda: _date_prints(target.where(F.col("trip_date").isin(sorted(prints))), key)
+        matches.first, lambda: date_prints(target.where(F.col("trip_date").isin(sorted(prints))), key)
     )
     if stats["max_batch_rows"] is not None and stats["max_batch_rows"] > 1:
         if batch_path:
@@ -622,6 +622,14 @@ def load_all(spark: SparkSession, source: DataFrame, store: Store, id_column: st
     tables.write_table(rows, store.raw, "trip_date", mode="overwrite")
 
 
+def first_load(spark: SparkSession, source: DataFrame, store: Store, id_column: str = "trip_id") -> DataFrame:
+    """Fill a new store with all days of a source: raw, the lake, staging and both marts. Returns the quality report."""
+    load_all(spark, source, store, id_column)
+    snapshots = tables.read_raw(spark, store).withColumnRenamed("trip_date", "date")
+    concurrently(lambda: tables.write_table(snapshots, store.lake, "date"), lambda: full_refresh(spark, store))
+    return check_store(spark, store)
+
+
 def requested_days(requests: DataFrame, action: str) -> list[dt.date]:
     """Distinct run dates of requests with ``action`` whose text is exactly a
     real ``YYYY-MM-DD`` day; other text is skipped."""

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripmart import schema
 from tripmart.operators import feed as feed_ops
 from tripmart.operators import reports, transforms, upsert
 from tripmart.plans import jobs
 from tripmart.sources import tables
-from tripmart.workloads.common import STAGING_CTE, new_store, trips
+from tripmart.workloads.common import STAGING_CTE, new_store, staging, trips
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,25 @@ def feed_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.latest_versions(feed(spark, data_dir))
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each trip, from the source and the feed, with its period."""
+    return feed_ops.version_history(staging(spark, data_dir), feed(spark, data_dir))
+
+
+def rebuild_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill two days and rebuild staging in full after a feed merge; per date, trips, those from the feed, and revenue."""
+    store, source = new_store(spark, "rebuild"), trips(spark, data_dir)
+    jobs.load_all(spark, source, store)
+    jobs.full_refresh(spark, store)
+    jobs.merge_feed(spark, feed(spark, data_dir), store)
+    failed = jobs.backfill(spark, source, store, [dt.date(2023, 11, 3), dt.date(2023, 11, 4)]).where("failures > 0").collect()
+    if failed:
+        raise AssertionError(f"checks failed after the rebuild: {failed}")
+    return jobs.with_arrivals(spark, store).groupBy("trip_date").agg(
+        F.count(F.lit(1)).alias("trips_cnt"), F.count("received_at").alias("feed_trips"), F.sum("trip_total").cast(schema.AMOUNT).alias("revenue_total")
+    )
+
+
 def _staged_store(spark: SparkSession, data_dir: str, purpose: str):
     store = new_store(spark, purpose)
     jobs.write_staging(transforms.staging_of_source(trips(spark, data_dir)), store)
@@ -157,7 +176,7 @@ SELECT b.trip_id, b.batch_rows, t.target_rows FROM
  JOIN (SELECT trip_id, count(*) AS target_rows FROM taxi_trips WHERE trip_start_timestamp IS NOT NULL GROUP BY trip_id) t
  USING (trip_id)"""
 
-_VERSIONS = f"""{FEED_VALID_CTE},
+VERSIONS_CTE = f"""{FEED_VALID_CTE},
 g AS (
   SELECT trip_id, received_at,
          count(DISTINCT (trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles, fare, tips, tolls, extras,
@@ -178,14 +197,39 @@ lv AS (
   FROM latest
 )"""
 
-FEED_LATEST_VERSIONS_SQL = f"WITH {_VERSIONS} SELECT * FROM lv"
+FEED_LATEST_VERSIONS_SQL = f"WITH {VERSIONS_CTE} SELECT * FROM lv"
 
-MERGE_FEED_INTO_STAGING_SQL = f"""WITH {STAGING_CTE}, {_VERSIONS}
+MERGE_FEED_INTO_STAGING_SQL = f"""WITH {STAGING_CTE}, {VERSIONS_CTE}
 SELECT * FROM s WHERE trip_id NOT IN (SELECT trip_id FROM lv)
 UNION ALL
 SELECT trip_id, trip_start_timestamp, trip_end_timestamp, trip_date, trip_seconds, trip_miles, fare, tips, tolls,
        extras, trip_total, payment_type, company FROM lv"""
 
+TRIP_VERSION_HISTORY_SQL = f"""WITH {STAGING_CTE}, {VERSIONS_CTE},
+a AS (
+  SELECT *, CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM s
+  UNION ALL
+  SELECT trip_id, v[1], v[2], CAST(timezone('UTC', v[1]) AS DATE), v[3], v[4], v[5], v[6], v[7], v[8], v[9],
+         coalesce(nullif(v[10], ''), 'Unknown'), coalesce(nullif(v[11], ''), 'Unknown'), received_at
+  FROM g WHERE versions = 1
+),
+r AS (
+  SELECT *, row(trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles, fare, tips, tolls, extras, trip_total, payment_type, company) AS held,
+         row_number() OVER w AS n, lag(held) OVER w AS earlier
+  FROM a WINDOW w AS (PARTITION BY trip_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT trip_id, row_number() OVER w AS version_no, valid_from, lead(valid_from) OVER w AS valid_to, trip_start_timestamp, trip_end_timestamp,
+       trip_date, trip_seconds, trip_miles, fare, tips, tolls, extras, trip_total, payment_type, company
+FROM r WHERE n = 1 OR held IS DISTINCT FROM earlier WINDOW w AS (PARTITION BY trip_id ORDER BY valid_from NULLS FIRST)"""
+
+REBUILD_WITH_CORRECTIONS_SQL = f"""WITH {STAGING_CTE}, {VERSIONS_CTE},
+m AS (
+  SELECT trip_date, trip_total, 0 AS sent FROM s WHERE trip_id NOT IN (SELECT trip_id FROM lv)
+  UNION ALL SELECT trip_date, trip_total, 1 FROM lv
+)
+SELECT trip_date, count(*) AS trips_cnt, CAST(sum(sent) AS BIGINT) AS feed_trips, CAST(sum(trip_total) AS DECIMAL(38,9)) AS revenue_total
+FROM m GROUP BY trip_date"""
+
 STREAM_LATE_ARRIVALS_SQL = f"""WITH {FEED_VALID_CTE}
 SELECT trip_id, CAST(timezone('UTC', trip_start_timestamp) AS DATE) AS trip_date, received_at,
        CAST(CAST(timezone('UTC', received_at) AS DATE) - CAST(timezone('UTC', trip_start_timestamp) AS DATE) AS INTEGER) AS days_late
@@ -205,14 +249,14 @@ def _daily_over(table: str) -> str:
     )
 
 
-STREAM_DAILY_COUNTS_SQL = f"WITH {_VERSIONS} {_daily_over('lv')}"
+STREAM_DAILY_COUNTS_SQL = f"WITH {VERSIONS_CTE} {_daily_over('lv')}"
 
 STREAM_PAYMENT_COUNTS_SQL = (
-    f"WITH {_VERSIONS} SELECT trip_date, payment_type, count(*) AS trips_cnt, "
+    f"WITH {VERSIONS_CTE} SELECT trip_date, payment_type, count(*) AS trips_cnt, "
     "CAST(sum(trip_total) AS DECIMAL(38,9)) AS revenue_total FROM lv GROUP BY trip_date, payment_type"
 )
 
-MART_CHANGE_AFTER_MERGE_SQL = f"""WITH {STAGING_CTE}, {_VERSIONS},
+MART_CHANGE_AFTER_MERGE_SQL = f"""WITH {STAGING_CTE}, {VERSIONS_CTE},
 m AS (
   SELECT trip_id, trip_date, trip_miles, trip_total FROM s WHERE trip_id NOT IN (SELECT trip_id FROM lv)
   UNION ALL SELECT trip_id, trip_date, trip_miles, trip_total FROM lv

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tripmart import schema
 from tripmart.operators import marts, transforms
 from tripmart.operators.upsert import AmbiguousMergeError
-from tripmart.plans import jobs
+from tripmart.plans import jobs, repair
 from tripmart.sources import tables
 from tripmart.workloads.common import load, new_store, trips, with_marts
 
@@ -372,3 +372,26 @@ def replay_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.replay_requests(spark, trips(spark, data_dir), store, load(spark, data_dir, "load_requests"))
 
 
+#: Bounds of successive loads by delivery time: first of December, first of January.
+DELIVERY_BOUNDS = (None, dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), None)
+
+
+def load_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three loads by delivery time into an empty store; per run and date that gained trips, the date's figures right after."""
+    store, source = new_store(spark, "deliveries"), trips(spark, data_dir)
+    runs = []
+    for run_no, (since, until) in enumerate(zip(DELIVERY_BOUNDS, DELIVERY_BOUNDS[1:]), start=1):
+        runs.append(repair.load_delivered(spark, source, store, since, until).select(F.lit(run_no).alias("run_no"), "*"))
+    return runs[0].unionByName(runs[1]).unionByName(runs[2])
+
+
+LOAD_LATE_DELIVERIES_SQL = """
+WITH t AS (
+  SELECT CAST(timezone('UTC', trip_start_timestamp) AS DATE) AS trip_date, CAST(trip_total AS DECIMAL(38,9)) AS total,
+         1 + CAST(delivered_at >= TIMESTAMPTZ '2023-12-01 00:00:00+00' AS INTEGER)
+           + CAST(delivered_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AS INTEGER) AS run_no
+  FROM taxi_trips WHERE trip_start_timestamp IS NOT NULL
+), g AS (SELECT run_no, trip_date, count(*) AS new_trips FROM t GROUP BY ALL)
+SELECT g.run_no, g.trip_date, new_trips, count(*) AS trips_cnt, CAST(sum(total) AS DECIMAL(38,9)) AS revenue_total
+FROM g JOIN t ON t.trip_date = g.trip_date AND t.run_no <= g.run_no GROUP BY ALL
+"""
