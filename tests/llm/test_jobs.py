@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripmart.llm import jobs
+from tripmart.llm import jobs, stored
 
 BY_DOCUMENT = [
     jobs.remove_repeated_passages, jobs.count_tokens, jobs.mix_sources, jobs.judge_quality, jobs.encode_documents,
@@ -50,3 +51,18 @@ def test_pipeline(spark, small_dir, odd_dir):
             assert kept.columns == docs.columns
         result = corpus_pipeline.run(spark, folder)
         assert 0 < result.count() and result.where("size(ids) = 0").count() == 0
+
+
+def test_pipeline_keeps_texts_with_shared_or_missing_ids(spark, small_dir, tmp_path):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    good = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_poor(spark, docs, small_dir), small_dir)
+    ids = F.when(F.col("doc_id") % 3 == 0, F.lit(None)).when(F.col("doc_id") % 3 == 1, F.lit(7)).otherwise(F.col("doc_id"))
+    good = stored.written(good.withColumn("doc_id", ids.cast("long")), "test-shared-ids")
+    kept = good
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        kept = stage(spark, kept, small_dir)
+    assert sorted(r.text for r in kept.collect()) == sorted(r.text for r in good.collect())
+    empty = str(tmp_path)
+    good.limit(0).write.parquet(f"{empty}/documents.parquet")
+    spark.read.parquet(f"{small_dir}/labels.parquet").write.parquet(f"{empty}/labels.parquet")
+    assert corpus_pipeline.run(spark, empty).count() == 0

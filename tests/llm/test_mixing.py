@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -61,10 +61,14 @@ def test_better_documents_are_taken_more_often(spark):
 
 
 def test_documents_repeat_as_often_as_taken(spark, rows):
-    docs = spark.createDataFrame([(*r, "x") for r in rows if r[0] is not None and r[0] != 5], "doc_id long, text string, source string, copy string")
-    passes = {r.doc_id: r.passes for r in mixing.mix(docs).collect()}
+    more = [*rows, *rows[:40], *((None, f"{'w ' * (i % 7)}{i}", "s") for i in range(60)), *[(None, "same words", None)] * 9]
+    docs = spark.createDataFrame([(*r, "x") for r in more], "doc_id long, text string, source string, copy string")
+    expected = Counter()
+    for r in mixing.mix(docs).collect():
+        expected[r.doc_id, r.source, r.size] += r.passes
     mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(passes.values())
+    got = Counter((r.doc_id, r.source, len((r.text or "").split())) for r in mixed.collect())
+    assert mixed.columns == docs.columns and got == +expected
 
 
 def test_empty_table(spark):

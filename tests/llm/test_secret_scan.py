@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -78,3 +79,14 @@ def test_trigram_queries():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.scan(docs).count() == 0 and secret_scan.redact(docs).count() == 0
+
+
+def test_texts_with_very_many_matches(spark):
+    text = "é 0123456789abcdef0123456789abcdef;" * 60_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    scanned = secret_scan.scan(docs, secret_scan.BASE)
+    (found,) = scanned.select(spans.joined(scanned["spans"])).first()
+    assert found == ",".join(f"hex:{i * 35 + 2}:{i * 35 + 34}" for i in range(60_000))
+    assert secret_scan.redact(docs, secret_scan.BASE).first().text == "é [hex];" * 60_000
+    assert time.monotonic() - began < 120  # adding matches to one list would take hours

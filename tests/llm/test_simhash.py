@@ -105,4 +105,11 @@ def test_empty_table(spark):
 def test_rows_without_an_id(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (5, "a b c d e"), (None, "x y z q r")], "doc_id long, text string")
     assert sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).where("component_id is not null and doc_id is not null").collect()) == [(5, 5)]
-    assert sorted((r.text for r in simhash.keep_first(docs).collect())) == ["a b c d e", "a b c d e", "x y z q r"]
+    assert sorted((r.doc_id, r.text) for r in simhash.keep_first(docs).where("doc_id = 5").collect()) == [(5, "a b c d e")]
+    assert [r.text for r in simhash.keep_first(docs).where("doc_id is null").collect()] == ["x y z q r"]
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    rows = [(3, "a b c d e"), (5, "a b c d e"), (5, "x y z q r"), (5, "x y z q r"), (7, "x y z q r"), (None, "m n"), (None, "m n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_first(docs).collect()), key=repr) == [(3, "a b c d e"), (5, "x y z q r"), (None, "m n")]

@@ -58,7 +58,8 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, weights: tuple[int, .
     (its source's), passes (times the document is taken) and taken (words). Empty
     documents have size zero and are taken with the passes over their source. The
     draw is a hash of doc_id, text size and ``seed``, so reruns agree; repeated rows
-    are taken alike. A NULL source is a source of its own.
+    have equal keys, so at the edge of a budget some of them may be taken once more than
+    the others. A NULL source is a source of its own.
     """
     sized = docs.select("doc_id", "source", n_words("text").alias("size"))
     if quality is None:
@@ -87,14 +88,22 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, weights: tuple[int, .
     # the document at the edge is taken if that ends nearer to the budget
     more = (filled - F.col("size") / 2 <= left).cast("long")
     passes = placed.withColumn("passes", F.col("whole") + F.when(F.col("whole") < MOST_PASSES, more).otherwise(0))
-    return passes.select("doc_id", "size", "source_size", "target", "passes", (F.col("size") * F.col("passes")).alias("taken"))
+    return passes.select("doc_id", "size", "source_size", "target", "passes", (F.col("size") * F.col("passes")).alias("taken"), "source")
 
 
 def mixed_documents(docs: DataFrame, quality: DataFrame | None = None, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17) -> DataFrame:
-    """The mix itself: every document with all its columns, as often as it is taken.
+    """The mix itself: every document with all its columns, as often as :func:`mix` takes it.
 
-    Rows that share an id are taken alike. Rows without an id are left out.
+    Rows of equal id, source and size, those without an id included, can't be told apart
+    by the draw; as many of them as the mix takes once more are the first by text.
     """
-    passes = mix(docs, quality, weights, seed).where("passes > 0").groupBy("doc_id").agg(F.max("passes").alias("passes"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(passes, "doc_id").select("row", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int")))).select("row.*")
+    spot = F.xxhash64("doc_id", F.coalesce("source", F.lit("\0")), "size")
+    passes = mix(docs, quality, weights, seed).select(spot.alias("spot"), "passes")
+    # equal rows differ by one pass at most
+    passes = passes.groupBy("spot").agg(F.min("passes").alias("least"), F.sum("passes").alias("total"), F.count("*").alias("rows"))
+    passes = passes.where("total > 0").select("spot", "least", (F.col("total") - F.col("least") * F.col("rows")).alias("more"))
+    rows = docs.select("doc_id", "source", n_words("text").alias("size"), F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
+    rows = rows.select(spot.alias("spot"), "digest", "row").withColumn("place", F.row_number().over(Window.partitionBy("spot").orderBy("digest")))
+    times = F.col("least") + (F.col("place") <= F.col("more")).cast("int")
+    taken = rows.join(passes, "spot").withColumn("times", times.cast("int")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.llm import batches
 from tripmart.llm.components import connected_components
@@ -67,15 +68,21 @@ def fingerprints(docs: DataFrame, size: int = 4) -> DataFrame:
     Letters A to Z count as lower case. A text without words, or NULL, has
     fingerprint zero. Other columns are left out.
     """
+    return _with_fingerprint(docs, size, ["doc_id"])
+
+
+def _with_fingerprint(docs: DataFrame, size: int, names: list[str]) -> DataFrame:
+    """The named columns of all documents, and ``fingerprint``."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches.slices(parts, "text", SLICE):
             hashes = [_hashes(t.lower().split(), size) for t in batches.as_bytes(part.column("text"))]
             counts = np.array(list(map(len, hashes)), np.int64)
             flat = np.fromiter(itertools.chain.from_iterable(hashes), np.uint64, counts.sum())
-            yield pa.record_batch([part.column("doc_id"), pa.array(_majority(flat, counts).view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([*map(part.column, names), pa.array(_majority(flat, counts).view(np.int64))], [*names, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
+    fields = [docs.schema[name] for name in names]
+    return docs.select(*names, "text").mapInArrow(run, T.StructType([*fields, T.StructField("fingerprint", T.LongType())]))
 
 
 def block_masks(rows: int, distance: int) -> list[int]:
@@ -173,6 +180,15 @@ def _signed(mask: int) -> Column:
     return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
 
 
+def _groups(docs: DataFrame, size: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's fingerprint; and each fingerprint's smallest doc_id and ``root``, which its group shares."""
+    prints = checkpointed(fingerprints(docs, size))
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(links(distinct.select("fingerprint"), distance))
+    rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("component", "fingerprint"))
+    return prints, rooted
+
+
 def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFrame:
     """Returns doc_id, fingerprint (16 hex digits) and component_id for every document.
 
@@ -181,10 +197,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFr
     words share fingerprint zero and are linked like any other. Repeated rows are
     each returned. A row without an id is grouped, but never names its group.
     """
-    prints = checkpointed(fingerprints(docs, size))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(links(distinct.select("fingerprint"), distance))
-    rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("component", "fingerprint"))
+    prints, rooted = _groups(docs, size, distance)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(named, "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
@@ -192,11 +205,14 @@ def near_duplicates(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFr
 
 
 def keep_first(docs: DataFrame, size: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id, with all its columns.
+    """One document of each group of near-duplicates, with all its columns: the one with the smallest id.
 
-    Of rows that share this id, one stays. Rows without an id all stay.
+    Rows are told apart by id and fingerprint together, so a text isn't lost because
+    another one has its id. A row without an id stays only if no row of its group has one.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"), size, distance)
-    heads = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    _, rooted = _groups(docs, size, distance)
+    heads = rooted.groupBy("root").agg(F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint")).alias("head"))
+    heads = heads.select(F.col("head.first_id").alias("head_id"), F.col("head.fingerprint").alias("head_print"))
+    rows = _with_fingerprint(docs.select("doc_id", "text", F.struct("*").alias("row")), size, ["doc_id", "row"])
+    kept = rows.join(heads, F.expr("fingerprint = head_print and doc_id <=> head_id"), "left_semi")
+    return kept.dropDuplicates(["doc_id", "fingerprint"]).select("row.*")
