@@ -9,6 +9,7 @@
     python -m tripmart replay      --source PATH --store PATH --requests PATH
     python -m tripmart repair      --store PATH
     python -m tripmart restore     --source PATH --store PATH
+    python -m tripmart add-areas   --source PATH --store PATH
     python -m tripmart verify      --store PATH
     python -m tripmart reports     --store PATH
     python -m tripmart trend       --store PATH [--between D D]
@@ -18,7 +19,8 @@ Sources are Parquet paths, or catalog tables with ``--format table``; other
 formats that Spark reads can be named too. ``--id-column`` names the column that
 fills the trip key. ``load`` fills a new store with all days of the source, ``repair``
 rebuilds dates where staging fell behind raw, and ``restore`` recovers lost tables from
-the lake. ``reports`` prints both reports over all days; ``trend`` prints trips per day and
+the lake. ``add-areas`` adds the pick-up and drop-off areas to a store and prints trips
+per day and area. ``reports`` prints both reports over all days; ``trend`` prints trips per day and
 ``payments`` trips per payment type, both from the stored marts. Every other job
 writes its tables under the store path and prints its report.
 """
@@ -32,17 +34,17 @@ from pyspark.sql import SparkSession
 
 from tripmart import schema
 from tripmart.operators import reports
-from tripmart.plans import jobs, repair
-from tripmart.sources.tables import Store, read_source, read_table
+from tripmart.plans import areas, jobs, repair
+from tripmart.sources.tables import Store, area_columns, read_source, read_table
 
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="tripmart", description="Taxi trip batch jobs on Spark")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("load", "run-day", "backfill", "full-refresh", "ingest-feed", "merge-feed", "replay", "repair", "restore", "verify", "reports", "trend", "payments"):
+    for name in ("load", "run-day", "backfill", "full-refresh", "ingest-feed", "merge-feed", "replay", "repair", "restore", "add-areas", "verify", "reports", "trend", "payments"):
         c = sub.add_parser(name)
         c.add_argument("--store", required=True)
-        if name in ("load", "run-day", "backfill", "replay", "restore"):
+        if name in ("load", "run-day", "backfill", "replay", "restore", "add-areas"):
             c.add_argument("--source", required=True)
             c.add_argument("--format", default="parquet")
             c.add_argument("--id-column", default="trip_id")
@@ -62,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tripmart {args.command}").getOrCreate()
     store = Store(args.store)
-    source = read_source(spark, args.source, args.format, args.id_column) if "source" in args else None
+    wanted = schema.AREA_COLUMNS if args.command == "add-areas" else area_columns(spark, store)
+    source = read_source(spark, args.source, args.format, args.id_column, wanted) if "source" in args else None
     out = None
     if args.command == "load":
         out = jobs.first_load(spark, source, store, args.id_column)
@@ -85,6 +88,8 @@ def main(argv: list[str] | None = None) -> int:
         out = repair.repair_stale_dates(spark, store).orderBy("trip_date")
     elif args.command == "restore":
         out = repair.restore_from_lake(spark, source, store, args.id_column).orderBy("trip_date")
+    elif args.command == "add-areas":
+        out = areas.add_areas(spark, source, store, args.id_column).orderBy("trip_date", "area")
     elif args.command == "reports":
         out = reports.both_reports(read_table(spark, store.root, "daily_mart"), read_table(spark, store.root, "payment_mart"))
     elif args.command == "verify":

@@ -1,6 +1,6 @@
-"""The two marts: per-day totals and per-day, per-payment-type totals.
+"""The marts: totals per day, per day and payment type, and per day and area.
 
-Both are plain grouped aggregates, so Spark plans them as a partial
+All are plain grouped aggregates, so Spark plans them as a partial
 aggregate before the shuffle and a final one after it: only one small row
 per (task, group) crosses the network, however skewed the days are.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tripmart.schema import AMOUNT
+from tripmart.schema import AMOUNT, AREA_COLUMNS
 
 
 def exact_mean(c: str) -> Column:
@@ -44,6 +44,22 @@ def payment_type_daily(staging: DataFrame) -> DataFrame:
     )
 
 
+def areas_daily(staging: DataFrame) -> DataFrame:
+    """Area mart: trips that begin and end in each area per trip date, and the revenue of those that begin there.
+
+    A trip within one area counts in both. Trips without an area count under ``'Unknown'``.
+    """
+    pickup, dropoff = (F.coalesce(F.col(c).cast("string"), F.lit("Unknown")).alias("area") for c in AREA_COLUMNS)
+    none = F.lit(None).cast(AMOUNT)
+    begins = F.struct(pickup, F.lit(1).alias("pickup"), F.lit(0).alias("dropoff"), F.col("trip_total").alias("total"))
+    ends = F.struct(dropoff, F.lit(0).alias("pickup"), F.lit(1).alias("dropoff"), none.alias("total"))
+    return staging.select("trip_date", F.inline(F.array(begins, ends))).groupBy("trip_date", "area").agg(
+        F.sum("pickup").alias("pickups"),
+        F.sum("dropoff").alias("dropoffs"),
+        F.sum("total").cast(AMOUNT).alias("revenue_total"),
+    )
+
+
 def day_payment_totals(staging: DataFrame) -> DataFrame:
     """Sums and counts per (trip_date, payment_type): one scan feeds both marts.
 

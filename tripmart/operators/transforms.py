@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -10,13 +11,13 @@ from tripmart import schema
 from tripmart.functions import casts, dates
 
 
-def select_source(source: DataFrame, id_column: str = "trip_id") -> DataFrame:
-    """The twelve trip columns of a source, in order, with their own types.
+def select_source(source: DataFrame, id_column: str = "trip_id", areas: Sequence[str] = ()) -> DataFrame:
+    """The twelve trip columns of a source and its ``areas``, in order, with their own types.
 
     ``id_column`` stands in the place of ``trip_id``, which the source may then
     lack. Extra columns are ignored; a missing column raises an error naming it.
     """
-    columns = [id_column, *schema.SOURCE_COLUMNS[1:]]
+    columns = [id_column, *schema.SOURCE_COLUMNS[1:], *areas]
     missing = [c for c in columns if c not in source.columns]
     if missing:
         raise ValueError(f"source lacks required columns: {', '.join(missing)}")
@@ -45,9 +46,9 @@ def raw_columns(source: DataFrame, id_column: str = "trip_id") -> list[Column]:
     ]
 
 
-def to_raw(source: DataFrame, id_column: str = "trip_id") -> DataFrame:
-    """Type a source into the raw schema. Rows are neither filtered nor deduplicated."""
-    return source.select(*raw_columns(source, id_column))
+def to_raw(source: DataFrame, id_column: str = "trip_id", areas: Sequence[str] = ()) -> DataFrame:
+    """Type a source into the raw schema, followed by the columns named in ``areas``. Rows are neither filtered nor deduplicated."""
+    return source.select(*raw_columns(source, id_column), *[F.col(c).cast("int").alias(c) for c in areas])
 
 
 def on_day(df: DataFrame, day: dt.date | str, column: str = "trip_start_timestamp") -> DataFrame:

@@ -46,17 +46,24 @@ def check_unambiguous(target: DataFrame, batch: DataFrame, key: str = "trip_id")
         raise AmbiguousMergeError(f"merge on {key} is ambiguous: batch repeats keys already in the target ({shown}, ...)")
 
 
+def matched_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """For each key in the target: its number of rows, and what they hold in the columns that the batch lacks."""
+    held = [F.min(c).alias(c) for c in target.columns if c not in batch.columns]
+    return target.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_target_rows"), *held)
+
+
 def merged_rows(target: DataFrame, batch: DataFrame, key: str = "trip_id") -> DataFrame:
     """The target after the merge, without the ambiguity check.
 
     Target rows whose key is in the batch are replaced by the batch row, once
     per replaced target row; all other target rows are kept; unmatched batch
-    rows are added. Columns follow the target.
+    rows are added. Columns follow the target; those that the batch lacks keep
+    the replaced row's value (the smallest, if several rows are replaced).
     """
     columns = target.columns
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
     kept = target.join(batch_keys, key, "left_anti")
-    matched = key_counts(target.join(batch_keys, key, "left_semi"), key, "_target_rows")
+    matched = matched_rows(target.join(batch_keys, key, "left_semi"), batch, key)
     incoming = (
         batch.join(matched, key, "left")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("_target_rows", F.lit(1)).cast(T.IntegerType()))))

@@ -22,7 +22,7 @@ from tripmart import schema
 from tripmart.functions import dates
 from tripmart.operators import feed as feed_ops
 from tripmart.operators import marts, quality, transforms
-from tripmart.operators.upsert import AmbiguousMergeError, merged_rows
+from tripmart.operators.upsert import AmbiguousMergeError, matched_rows, merged_rows
 from tripmart.sources import files, tables
 from tripmart.sources.tables import Store
 
@@ -57,10 +57,10 @@ def create_raw_table(spark: SparkSession, store: Store) -> bool:
     return tables.create_raw_table(spark, store.raw)
 
 
-def day_rows(source: DataFrame, day: dt.date | str, id_column: str = "trip_id") -> DataFrame:
-    """One UTC day of a source as stored raw rows (twelve columns plus ``trip_date``)."""
+def day_rows(source: DataFrame, day: dt.date | str, id_column: str = "trip_id", areas: tuple[str, ...] = ()) -> DataFrame:
+    """One UTC day of a source as stored raw rows (twelve columns, ``areas`` and ``trip_date``)."""
     day = dates.parse_day(day)
-    return transforms.to_raw(transforms.on_day(source, day), id_column).withColumn("trip_date", F.lit(day))
+    return transforms.to_raw(transforms.on_day(source, day), id_column, areas).withColumn("trip_date", F.lit(day))
 
 
 def ingest_day(
@@ -81,8 +81,9 @@ def ingest_day(
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
     day = dates.parse_day(run_date)
+    finish_open_swap(spark, store)
     tables.create_raw_table(spark, store.raw)
-    rows = day_rows(source, day, id_column)
+    rows = day_rows(source, day, id_column, tables.area_columns(spark, store))
     if mode == "append":
         tables.write_table(rows, store.raw, "trip_date", mode="append")
     else:
@@ -108,8 +109,9 @@ def export_days(spark: SparkSession, store: Store, days: Iterable[dt.date]) -> N
 
 
 def staging_from_raw(raw: DataFrame) -> DataFrame:
-    """Staging rows of stored raw rows (NULL starts dropped, columns re-typed)."""
-    return transforms.to_staging(transforms.with_start_time(raw.select(*schema.RAW.names)))
+    """Staging rows of stored raw rows (NULL starts dropped, columns re-typed), with areas if raw has them."""
+    started = transforms.with_start_time(raw)
+    return started.select(*transforms.staging_columns(started), *[c for c in schema.AREA_COLUMNS if c in raw.columns])
 
 
 def write_staging(df: DataFrame, store: Store) -> None:
@@ -125,6 +127,7 @@ def full_refresh(spark: SparkSession, store: Store) -> None:
     since raw holds everything. Repeated raw rows stay repeated. Trips that
     feed merges have corrected keep their corrected version.
     """
+    finish_open_swap(spark, store)
     files.write_note(spark, store.stale_marts, json.dumps([ALL_DATES]))
     write_staging(expected_staging(spark, store), store)
 
@@ -172,36 +175,39 @@ def _stale_dates(spark: SparkSession, store: Store) -> set[str]:
 def _with_stale(spark: SparkSession, store: Store, days) -> set[dt.date] | None:
     """``days`` and those that stopped runs left with stale marts; None if that is every date, as with marts not yet written in full."""
     stale = _stale_dates(spark, store)
-    whole = files.has_table(spark, store.daily_mart) and files.has_table(spark, store.payment_mart)
+    built = [store.daily_mart, store.payment_mart, *([store.area_mart] if tables.area_columns(spark, store) else [])]
+    whole = all(files.has_table(spark, mart) for mart in built)
     return None if ALL_DATES in stale or not whole else set(days) | {dates.parse_day(d) for d in stale}
 
 
-def _swap(spark: SparkSession, store: Store, path: str, days: Iterable[dt.date]) -> None:
-    """Replace dates of staging with the merged rows at ``path`` and close the note about it."""
-    merged = spark.read.schema(schema.STAGING).parquet(path).select(*schema.STAGING.names)
-    tables.replace_partitions(merged, store.staging, schema.STAGING, days, "trip_date", ("payment_type", "company"))
+def _swap(spark: SparkSession, store: Store, path: str, days: Iterable[dt.date], layer: str = "staging") -> None:
+    """Replace dates of staging (or raw) with the rows at ``path`` and close the note about it."""
+    columns = tables.layer_schema(spark, store, layer)
+    rows = spark.read.schema(columns).parquet(path).select(*columns.names)
+    clustered = ("payment_type", "company") if layer == "staging" else ()
+    tables.replace_partitions(rows, store.path(layer), columns, days, "trip_date", clustered)
     files.write_note(spark, store.open_swap, "")
 
 
 def finish_open_swap(spark: SparkSession, store: Store) -> None:
-    """Finish the swap of merged dates that a stopped run left open, if there is one.
+    """Finish the swap of rebuilt dates that a stopped run left open, if there is one.
 
-    The merged rows were complete before the swap began, so writing them
+    Every job calls this before it writes to raw or staging. The rebuilt rows were complete before the swap began, so writing them
     again gives what the stopped run would have left. Their scratch folder,
     made by the other run, stays.
     """
     note = files.read_note(spark, store.open_swap)
     if note:
         opened = json.loads(note)
-        _swap(spark, store, opened["path"], [dates.parse_day(d) for d in opened["days"]])
+        _swap(spark, store, opened["path"], [dates.parse_day(d) for d in opened["days"]], opened.get("layer", "staging"))
 
 
-def date_prints(df: DataFrame, key: str = "trip_id") -> dict[dt.date, tuple]:
+def date_prints(df: DataFrame, key: str = "trip_id", columns: Iterable[str] = schema.STAGING.names) -> dict[dt.date, tuple]:
     """For each date, what tells whether two tables hold the same rows on it: their number and the sum of their hashes.
 
-    A flag says whether some rows have no key. One small row for each date reaches the driver.
+    The hashes cover ``columns``. A flag says whether some rows have no key. One small row for each date reaches the driver.
     """
-    row_hash = F.xxhash64(*schema.STAGING.names).cast("decimal(38,0)")
+    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
     rows = df.select("trip_date", row_hash.alias("h"), F.col(key).isNull().alias("keyless"))
     prints = rows.groupBy("trip_date").agg(F.count(F.lit(1)), F.sum("h"), F.max("keyless"))
     return {r[0]: tuple(r)[1:] for r in prints.collect()}
@@ -227,7 +233,8 @@ def merge_into_staging(
 ) -> set[dt.date]:
     """Upsert staging-shaped ``batch`` into stored staging on ``key``.
 
-    Rows whose key is in ``removed`` but not in the batch are taken out. What
+    Rows whose key is in ``removed`` but not in the batch are taken out. Where staging
+    has areas and the batch doesn't, replaced trips keep theirs. What
     staging holds of the trips in ``first_time`` is kept in ``feed_originals``
     before it changes.
 
@@ -255,11 +262,12 @@ def merge_into_staging(
     rebuilt. Returns the rewritten dates.
     """
     finish_open_swap(spark, store)
-    batch = batch.select(*schema.STAGING.names)
+    target = tables.read_table(spark, store.root, "staging")
+    batch = batch.select(*schema.STAGING.names, *[c for c in target.columns if c in schema.AREA_COLUMNS and c in batch.columns])
     batch_path = None
     if stage_batch:
         batch, batch_path = stage(batch, store, "merge-batch")
-    prints = date_prints(batch, key)
+    prints = date_prints(batch, key, batch.columns)
     n_rows = sum(n for n, _, _ in prints.values())
     n_removed = removed.count() if removed is not None else 0
     if not n_rows and not n_removed:
@@ -277,7 +285,6 @@ def merge_into_staging(
     # Rows bound the number of distinct keys from above, so this is a proven size bound.
     small = n_rows + n_removed <= BROADCAST_KEY_LIMIT
 
-    target = tables.read_table(spark, store.root, "staging")
     target_keys = target.select(key, "trip_date").where(F.col(key).isNotNull())
     if small:
         matched = target_keys.join(F.broadcast(batch_keys), key, "inner")
@@ -290,7 +297,7 @@ def merge_into_staging(
         F.count_if(~F.col("trip_date").eqNullSafe(F.col("batch_date"))).alias("moved"),
     )
     stats, before = concurrently(
-        matches.first, lambda: date_prints(target.where(F.col("trip_date").isin(sorted(prints))), key)
+        matches.first, lambda: date_prints(target.where(F.col("trip_date").isin(sorted(prints))), key, batch.columns)
     )
     if stats["max_batch_rows"] is not None and stats["max_batch_rows"] > 1:
         if batch_path:
@@ -315,34 +322,33 @@ def merge_into_staging(
     distinct_keys = batch_keys.select(key)
     keys_side = F.broadcast(distinct_keys) if small else distinct_keys
     kept = current.join(keys_side, key, "left_anti")
-    target_rows = (
-        current.join(keys_side, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("_target_rows"))
-    )
+    target_rows = matched_rows(current.join(keys_side, key, "left_semi"), batch, key)
     incoming = (
         batch.join(target_rows, key, "left")
         .withColumn(
             "_copy",
             F.explode(F.array_repeat(F.lit(1), F.coalesce("_target_rows", F.lit(1)).cast(T.IntegerType()))),
         )
-        .select(*schema.STAGING.names)
+        .select(*target.columns)
     )
-    replace_dates(spark, store, kept.select(*schema.STAGING.names).unionByName(incoming), affected)
+    replace_dates(spark, store, kept.select(*target.columns).unionByName(incoming), affected)
     if batch_path:
         files.delete_own(spark, batch_path)
     return affected
 
 
-def replace_dates(spark: SparkSession, store: Store, rows: DataFrame, days: set[dt.date]) -> None:
-    """Replace dates of staging with ``rows``, which may be read from staging itself.
+def replace_dates(spark: SparkSession, store: Store, rows: DataFrame, days: set[dt.date], layer: str = "staging") -> None:
+    """Replace dates of staging (or raw) with ``rows``, which may be read from the table itself.
 
     The rows are complete in scratch before the first date changes, so the next
-    merge or rebuild can finish a stopped swap. The marts' dates are noted as stale.
+    job that writes can finish a stopped swap. With staging, the marts' dates are noted as stale.
     """
     _, path = stage(rows, store, "merged")
     named = sorted(d.isoformat() for d in days)
-    files.write_note(spark, store.stale_marts, json.dumps(sorted(_stale_dates(spark, store) | set(named))))
-    files.write_note(spark, store.open_swap, json.dumps({"path": path, "days": named}))
-    _swap(spark, store, path, days)
+    if layer == "staging":
+        files.write_note(spark, store.stale_marts, json.dumps(sorted(_stale_dates(spark, store) | set(named))))
+    files.write_note(spark, store.open_swap, json.dumps({"path": path, "days": named, "layer": layer}))
+    _swap(spark, store, path, days, layer)
     files.delete_own(spark, path)
 
 
@@ -366,7 +372,7 @@ def refresh_staging(
         full_refresh(spark, store)
         return None
     as_of = dates.parse_day(as_of) if as_of is not None else dt.date.today()
-    raw = tables.read_from(spark, store.raw, as_of - dt.timedelta(days=lookback_days))
+    raw = tables.read_from(spark, store.raw, as_of - dt.timedelta(days=lookback_days), tables.layer_schema(spark, store, "raw"))
     batch, corrected = staging_from_raw(raw), _feed_versions(spark, store)
     if corrected is not None:
         batch = batch.join(corrected.select("trip_id"), "trip_id", "left_anti")
@@ -377,7 +383,7 @@ def refresh_staging(
 
 
 def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Rebuild both marts from staging, replacing their previous contents.
+    """Rebuild both marts from staging (and the area mart, if the store has areas), replacing their previous contents.
 
     Staging is scanned once, into per (date, payment type) sums and counts;
     both marts roll up from that small table, which is staged so neither
@@ -386,6 +392,7 @@ def build_marts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame
     staging = tables.read_table(spark, store.root, "staging")
     totals, totals_path = stage(marts.day_payment_totals(staging), store, "mart-totals")
     _write_marts(store, totals)
+    _write_area_mart(spark, store)
     files.write_note(spark, store.stale_marts, "")
     files.delete_own(spark, totals_path)
     return _read_marts(spark, store)
@@ -399,6 +406,18 @@ def _write_marts(store: Store, totals: DataFrame) -> None:
     _overwrite_marts(store, marts.daily_from_totals(totals), marts.payment_from_totals(totals))
 
 
+def _write_area_mart(spark: SparkSession, store: Store, days: Iterable[dt.date] | None = None) -> None:
+    """Rebuild the area mart, or some dates of it, if the store has areas."""
+    if not tables.area_columns(spark, store):
+        return
+    staging = tables.read_table(spark, store.root, "staging")
+    if days is None:
+        tables.materialize_table(marts.areas_daily(staging), store.area_mart)
+    elif days:
+        rows = marts.areas_daily(staging.where(F.col("trip_date").isin(days)))
+        tables.replace_partitions(rows, store.area_mart, schema.AREA_MART, days)
+
+
 def _overwrite_marts(store: Store, daily: DataFrame, payment: DataFrame) -> None:
     concurrently(
         lambda: tables.materialize_table(daily, store.daily_mart, None, ("trip_date",)),
@@ -430,6 +449,7 @@ def rebuild_marts_for(spark: SparkSession, store: Store, days) -> None:
     staging = tables.read_table(spark, store.root, "staging").where(F.col("trip_date").isin(days))
     totals, path = stage(marts.day_payment_totals(staging), store, "mart-delta")
     _replace_marts(spark, store, totals, days)
+    _write_area_mart(spark, store, days)
     files.write_note(spark, store.stale_marts, "")
     files.delete_own(spark, path)
 
@@ -482,6 +502,7 @@ def check_store(spark: SparkSession, store: Store, build: bool = True, days=None
         else:
             _replace_marts(spark, store, totals, sorted(days))
             found = quality.run_checks(dict(zip(("daily_mart", "payment_mart"), _read_marts(spark, store))), quality.MART_CHECKS)
+        _write_area_mart(spark, store, days if days is None else sorted(days))
         files.write_note(spark, store.stale_marts, "")
         rows += found
     files.delete_own(spark, totals_path)
@@ -553,8 +574,9 @@ def run_days(
 
 def reload_raw_days(spark: SparkSession, source: DataFrame, store: Store, days: list[dt.date], id_column: str = "trip_id") -> None:
     """Replace days of raw with the source's trips, in one scan; days without trips are cleared."""
+    finish_open_swap(spark, store)
     tables.create_raw_table(spark, store.raw)
-    rows = transforms.to_raw(transforms.on_days(source, days), id_column)
+    rows = transforms.to_raw(transforms.on_days(source, days), id_column, tables.area_columns(spark, store))
     rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
     tables.replace_partitions(rows, store.raw, schema.RAW_STORED, days)
 
@@ -617,7 +639,8 @@ def verify_layers(spark: SparkSession, store: Store) -> DataFrame:
 def load_all(spark: SparkSession, source: DataFrame, store: Store, id_column: str = "trip_id") -> None:
     """Fill an empty raw table with every source trip that has a start time,
     stored by UTC start date: the state daily ingests of every day leave."""
-    rows = transforms.with_start_time(transforms.to_raw(source, id_column))
+    finish_open_swap(spark, store)
+    rows = transforms.with_start_time(transforms.to_raw(source, id_column, tables.area_columns(spark, store)))
     rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
     tables.write_table(rows, store.raw, "trip_date", mode="overwrite")
 
@@ -763,6 +786,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, store: Store) -> None:
     table exactly as sent, with their file name and the reason. Every input
     line lands in exactly one of the two.
     """
+    finish_open_swap(spark, store)
     tables.create_raw_table(spark, store.raw)
     validated = feed_ops.validate(feed)
     valid = validated.where(F.col("reason").isNull()).select(
@@ -814,7 +838,7 @@ def merge_lines(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.da
     if withdrawn is not None and not withdrawn.isEmpty():
         in_raw = staging_from_raw(tables.read_raw(spark, store)).join(withdrawn, "trip_id", "left_semi").dropDuplicates(["trip_id"])
         kept = originals.join(withdrawn, "trip_id", "left_semi").join(in_raw, "trip_id", "left_anti").where("original is not null")
-        versions = versions.unionByName(in_raw).unionByName(kept.select("original.*"))
+        versions = versions.unionByName(in_raw.select(*schema.STAGING.names)).unionByName(kept.select("original.*"))
     touched = merge_into_staging(spark, store, versions, removed=withdrawn, first_time=first_time)
     fresh.write.options(**files.MARKED).mode("append").parquet(store.feed_arrivals)
     for path in scratch:

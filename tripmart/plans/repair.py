@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripmart import schema
 from tripmart.functions import dates
 from tripmart.operators import transforms
-from tripmart.plans import jobs
+from tripmart.plans import areas, jobs
 from tripmart.sources import files, tables
 from tripmart.sources.tables import Store
 
@@ -58,19 +58,23 @@ def restore_from_lake(spark: SparkSession, source: DataFrame, store: Store, id_c
     """Restore raw from the lake's daily snapshots, then rebuild staging and both marts.
 
     Start dates of the source that have no complete lake folder are loaded from the
-    source and exported. Returns, for each date in raw, restored_from (``lake`` or
+    source and exported. The lake has no areas, so a store with areas takes them from
+    the source again. Returns, for each date in raw, restored_from (``lake`` or
     ``source``), raw_rows, staging_rows, and trips_cnt and revenue_total of the daily
     mart. If a check of staging fails, the marts aren't built and these two are NULL.
     """
     held = tables.lake_days(spark, store.lake)
     starts = transforms.with_start_time(source).select(dates.utc_date("trip_start_timestamp").alias("day")).distinct()
     absent = sorted({r.day for r in starts.collect()} - set(held))
+    jobs.finish_open_swap(spark, store)
     tables.create_raw_table(spark, store.raw)
     snapshots = tables.read_lake(spark, store.lake).where(F.col("date").isin(held)).withColumnRenamed("date", "trip_date")
     tables.replace_partitions(snapshots.select(*schema.RAW_STORED.names), store.raw, schema.RAW_STORED, held)
     if absent:
         jobs.reload_raw_days(spark, source, store, absent, id_column)
         jobs.export_days(spark, store, absent)
+    if tables.area_columns(spark, store):
+        areas.fill_areas(spark, source, store, "raw", id_column)
     jobs.full_refresh(spark, store)
     jobs.check_store(spark, store)
     raw = _per_date(tables.read_raw(spark, store), "raw_rows")
@@ -96,7 +100,9 @@ def load_delivered(
     delivered = F.col("delivered_at")
     for bound, inside in ((since, delivered.__ge__), (until, delivered.__lt__)):
         source = source if bound is None else source.where(inside(F.lit(bound)))
-    rows = transforms.to_raw(transforms.with_start_time(source), id_column).withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
+    jobs.finish_open_swap(spark, store)
+    rows = transforms.to_raw(transforms.with_start_time(source), id_column, tables.area_columns(spark, store))
+    rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
     rows, path = jobs.stage(rows, store, "delivered")
     days = sorted(r.trip_date for r in rows.select("trip_date").distinct().collect())
     held = tables.read_raw(spark, store).where(F.col("trip_date").isin(days))

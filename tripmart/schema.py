@@ -49,6 +49,16 @@ STAGING = T.StructType(
     ]
 )
 
+#: Where a trip begins and ends: columns that a store can be widened by.
+AREA_COLUMNS = ("pickup_community_area", "dropoff_community_area")
+_AREAS = [T.StructField(c, T.IntegerType()) for c in AREA_COLUMNS]
+
+#: Raw and staging of a store with areas: these come after all other columns but raw's partition column.
+WITH_AREAS = {
+    "raw": T.StructType([*RAW.fields, *_AREAS, RAW_STORED["trip_date"]]),
+    "staging": T.StructType([*STAGING.fields, *_AREAS]),
+}
+
 DAILY_MART = T.StructType(
     [
         T.StructField("trip_date", T.DateType()),
@@ -68,6 +78,16 @@ PAYMENT_MART = T.StructType(
     ]
 )
 
+AREA_MART = T.StructType(
+    [
+        T.StructField("trip_date", T.DateType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("pickups", T.LongType()),
+        T.StructField("dropoffs", T.LongType()),
+        T.StructField("revenue_total", AMOUNT),
+    ]
+)
+
 #: The landed text feed: every trip field still text, plus arrival metadata.
 FEED = T.StructType(
     [
@@ -112,5 +132,6 @@ LAYERS = {
     "staging": (STAGING, "trip_date"),
     "daily_mart": (DAILY_MART, "trip_date"),
     "payment_mart": (PAYMENT_MART, "trip_date"),
+    "area_mart": (AREA_MART, "trip_date"),
     "quarantine": (QUARANTINE, None),
 }

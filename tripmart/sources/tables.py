@@ -23,15 +23,15 @@ from tripmart.operators.transforms import select_source
 from tripmart.sources import files
 
 
-def read_source(spark: SparkSession, location: str, format: str = "parquet", id_column: str = "trip_id") -> DataFrame:
-    """The twelve trip columns of a source table, with the source's own types.
+def read_source(spark: SparkSession, location: str, format: str = "parquet", id_column: str = "trip_id", areas: Iterable[str] = ()) -> DataFrame:
+    """The twelve trip columns of a source table, and those named in ``areas``, with the source's own types.
 
     ``location`` is a path (read with ``format``) or, with ``format='table'``,
     a catalog table name. ``id_column`` is the column that identifies a trip.
     Extra columns are ignored; a missing one is an error.
     """
     df = spark.table(location) if format == "table" else spark.read.format(format).load(location)
-    return select_source(df, id_column)
+    return select_source(df, id_column, tuple(areas))
 
 
 @dataclass(frozen=True)
@@ -82,9 +82,18 @@ class Store:
         """Note of dates that gained late trips in raw but not yet in the other layers."""
         return self.path("_late_days")
 
+    @property
+    def area_mart(self) -> str:
+        return self.path("area_mart")
+
+    @property
+    def areas(self) -> str:
+        """Note that raw and staging of this store have areas."""
+        return self.path("_areas")
+
     @property
     def open_swap(self) -> str:
-        """Note of merged dates on their way into staging."""
+        """Note of rebuilt dates on their way into staging or raw."""
         return self.path("_open_swap")
 
     @property
@@ -96,15 +105,26 @@ class Store:
         return self.path(f"_scratch/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def area_columns(spark: SparkSession, store: Store) -> tuple[str, ...]:
+    """The area columns that a store's raw and staging have: both or none."""
+    return schema.AREA_COLUMNS if files.exists(spark, store.areas) else ()
+
+
+def layer_schema(spark: SparkSession, store: Store, layer: str) -> T.StructType:
+    """A layer's schema in this store, with areas if it has them."""
+    if layer in schema.WITH_AREAS and area_columns(spark, store):
+        return schema.WITH_AREAS[layer]
+    return schema.LAYERS[layer][0]
+
+
 def read_table(spark: SparkSession, root: str, layer: str, name: str | None = None) -> DataFrame:
     """Read a stored layer table with its declared schema and column order.
 
-    ``layer`` is one of ``raw``, ``staging``, ``daily_mart``, ``payment_mart``
-    or ``quarantine``; ``name`` overrides the folder name under ``root``.
+    ``layer`` is one of ``raw``, ``staging``, ``daily_mart``, ``payment_mart``,
+    ``area_mart`` or ``quarantine``; ``name`` overrides the folder name under ``root``.
     """
-    table_schema, _ = schema.LAYERS[layer]
     path = f"{root.rstrip('/')}/{name or layer}"
-    return read_path(spark, path, table_schema)
+    return read_path(spark, path, layer_schema(spark, Store(root), layer))
 
 
 def read_path(spark: SparkSession, path: str, table_schema) -> DataFrame:
@@ -116,7 +136,7 @@ def read_path(spark: SparkSession, path: str, table_schema) -> DataFrame:
 
 def read_raw(spark: SparkSession, store: Store) -> DataFrame:
     """Raw rows with their stored ``trip_date`` partition column."""
-    return read_path(spark, store.raw, schema.RAW_STORED)
+    return read_table(spark, store.root, "raw")
 
 
 def read_partition(spark: SparkSession, path: str, day: dt.date | str) -> DataFrame:
@@ -128,7 +148,7 @@ def read_partition(spark: SparkSession, path: str, day: dt.date | str) -> DataFr
     return read_from(spark, path, day).where(F.col("trip_date") == F.lit(day)).select(*schema.RAW.names)
 
 
-def read_from(spark: SparkSession, path: str, start: dt.date) -> DataFrame:
+def read_from(spark: SparkSession, path: str, start: dt.date, table_schema: T.StructType = schema.RAW_STORED) -> DataFrame:
     """Rows of a date-partitioned raw table from ``start`` on.
 
     Earlier day folders aren't even listed, so a daily run costs the same
@@ -137,9 +157,9 @@ def read_from(spark: SparkSession, path: str, start: dt.date) -> DataFrame:
     first = f"trip_date={start.isoformat()}"
     folders = [f"{path.rstrip('/')}/{d}" for d in files.list_dirs(spark, path) if first <= d < "trip_date=_"]
     if not folders:
-        return spark.createDataFrame([], schema.RAW_STORED)
-    read = spark.read.schema(schema.RAW_STORED).option("basePath", path).parquet(*folders)
-    return read.where(F.col("trip_date") >= F.lit(start)).select(*schema.RAW_STORED.names)
+        return spark.createDataFrame([], table_schema)
+    read = spark.read.schema(table_schema).option("basePath", path).parquet(*folders)
+    return read.where(F.col("trip_date") >= F.lit(start)).select(*table_schema.names)
 
 
 def create_raw_table(spark: SparkSession, path: str) -> bool:

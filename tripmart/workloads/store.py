@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tripmart import schema
 from tripmart.operators import marts, transforms
 from tripmart.operators.upsert import AmbiguousMergeError
-from tripmart.plans import jobs, repair
+from tripmart.plans import areas, jobs, repair
 from tripmart.sources import tables
 from tripmart.workloads.common import load, new_store, trips, with_marts
 
@@ -186,6 +186,28 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 MATERIALIZE_TABLE_SQL = with_marts("SELECT * FROM d")
 
 
+def add_areas_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where demand begins and ends: a full store without areas gains them for all its days, twice; read the area mart back."""
+    store = _loaded_store(spark, data_dir, "add-areas")
+    jobs.full_refresh(spark, store)
+    jobs.build_marts(spark, store)
+    for _ in range(2):
+        area_mart = areas.add_areas(spark, trips(spark, data_dir), store)
+    return area_mart
+
+
+ADD_AREAS_TO_STORE_SQL = """
+WITH t AS (
+  SELECT CAST(timezone('UTC', trip_start_timestamp) AS DATE) AS trip_date, CAST(trip_total AS DECIMAL(38,9)) AS total,
+         coalesce(CAST(pickup_community_area AS VARCHAR), 'Unknown') AS pickup, coalesce(CAST(dropoff_community_area AS VARCHAR), 'Unknown') AS dropoff
+  FROM taxi_trips WHERE trip_start_timestamp IS NOT NULL
+), ends AS (
+  SELECT trip_date, pickup AS area, 1 AS begins, total FROM t UNION ALL SELECT trip_date, dropoff, 0, NULL FROM t
+)
+SELECT trip_date, area, CAST(sum(begins) AS BIGINT) AS pickups, CAST(sum(1 - begins) AS BIGINT) AS dropoffs, CAST(sum(total) AS DECIMAL(38,9)) AS revenue_total
+FROM ends GROUP BY trip_date, area"""
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both marts from a fully refreshed staging, check them, and read the daily mart back."""
     store = _loaded_store(spark, data_dir, "build-marts")
