@@ -25,10 +25,11 @@ HEAD = 16
 def quantized(vectors: DataFrame, scale: float = 256.0) -> DataFrame:
     """vec_id and ``vector``: every component x as floor(scale * x), x as a double.
 
-    Vectors that are NULL or hold a NULL or non-finite component are left out.
+    Vectors without an id, and those that are NULL or hold a NULL or non-finite
+    component, are left out.
     """
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    valid = vectors.where(F.col("embedding").isNotNull()).where(whole)
+    valid = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(whole)
     return valid.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double"))).alias("vector"))
 
 
@@ -40,8 +41,12 @@ def _matrix(lists: list[list[int]], width: int) -> np.ndarray:
     return out
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors.astype(float) ** 2).sum(1))
+
+
 def _blocks(vectors: DataFrame, width: int) -> DataFrame:
-    """Packs consecutive rows: one row holds up to BLOCK ids and vectors."""
+    """Packs consecutive rows: one row holds up to BLOCK ids and vectors, and the length of the longest."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
@@ -56,9 +61,22 @@ def _blocks(vectors: DataFrame, width: int) -> DataFrame:
             yield packed(ids, rows)
 
     def packed(ids: list[int], rows: list[list[int]]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([np.array(ids, np.int64).tobytes()]), pa.array([_matrix(rows, width).tobytes()])], ["ids", "vectors"])
+        block = _matrix(rows, width)
+        return pa.record_batch([pa.array([np.array(ids, np.int64).tobytes()]), pa.array([block.tobytes()]), pa.array([_lengths(block).max()])], ["ids", "vectors", "longest"])
+
+    return vectors.select("vec_id", "vector").mapInArrow(run, "ids binary, vectors binary, longest double")
 
-    return vectors.select("vec_id", "vector").mapInArrow(run, "ids binary, vectors binary")
+
+def block_pairs(blocks: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each block of candidates beside the blocks of queries that its longest vector may serve.
+
+    The others are dropped before any vector is copied or shuffled. One number and
+    one length for each block of queries reach the driver.
+    """
+    needs = [(r.block, r.needed) for r in asked.select("block", "needed").collect()]
+    every = F.lit([b for b, _ in needs]).cast("array<long>"), F.lit([n for _, n in needs]).cast("array<double>")
+    served = F.filter(F.arrays_zip(every[0].alias("block"), every[1].alias("needed")), lambda query: query["needed"] <= F.col("longest"))
+    return blocks.withColumn("block", F.explode(F.transform(served, lambda query: query["block"]))).join(asked, "block")
 
 
 def _place(groups: np.ndarray) -> np.ndarray:
@@ -75,10 +93,10 @@ def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.n
 
 def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The k best of some candidates, longest first, for each query, leaving out scores under ``least``."""
-    length = np.sqrt((vectors.astype(float) ** 2).sum(1))
+    length = _lengths(vectors)
     order = np.argsort(-length)
     ids, vectors, length = ids[order], vectors[order], length[order]
-    of_query = np.sqrt((queries.astype(float) ** 2).sum(1))
+    of_query = _lengths(queries)
     slack = 1e-9 * (of_query.max(initial=0) * length.max(initial=0) + 1)  # for rounding
     # beyond this place, every vector is too short for any query
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -130,7 +148,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     schema = "query_id long, vec_id long, score long"
 
     def first_scores(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Adds the score that a candidate needs at least to be among each query's best."""
+        """Adds the score that a candidate needs at least to be among each query's best, and the length it needs to serve any query."""
         for part in parts:
             for row in part.to_pylist():
                 ids, vectors = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["queries"], np.int64).reshape(-1, width)
@@ -138,7 +156,8 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 query, _, score = _search(ids, vectors, seed_ids, seeds, rotation, none, k)
                 full = {q: s for q, s, n in zip(query.tolist(), score.tolist(), _place(query)) if n == k - 1}
                 least = np.array([full.get(i, -np.inf) for i in ids.tolist()])
-                yield pa.RecordBatch.from_pylist([row | {"least": least.tobytes()}])
+                needed = np.divide(least, _lengths(vectors), out=np.zeros(len(ids)), where=least > 0).min()
+                yield pa.RecordBatch.from_pylist([row | {"least": least.tobytes(), "needed": needed * (1 - 1e-9)}])  # less, for rounding
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -147,9 +166,8 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 found = _search(pair[0], pair[1].reshape(-1, width), pair[2], pair[3].reshape(-1, width), rotation, np.frombuffer(row["least"]), k)
                 yield pa.record_batch(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
 
-    asked = checkpointed(asked.mapInArrow(first_scores, "block long, query_ids binary, queries binary, least binary"))
-    numbers = [r.block for r in asked.select("block").collect()]  # one for each block of queries
-    pairs = blocks.withColumn("block", F.explode(F.lit(numbers).cast("array<long>"))).join(asked, "block")
+    asked = checkpointed(asked.mapInArrow(first_scores, "block long, query_ids binary, queries binary, least binary, needed double"))
+    pairs = block_pairs(blocks, asked)
     # few blocks of queries are few join keys, so their pairs are dealt out again
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = pairs.repartition(tasks).mapInArrow(compare, schema)
