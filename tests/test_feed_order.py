@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.test_feed import T0, T1, T2, line
-from tests.test_stopped_runs import Stopped, stop_after
+from tests.test_stopped_runs import Stopped, stop, stop_after
 from tests.test_upsert import new_store
 from tripmart import schema
 from tripmart.operators import feed as feed_ops
@@ -92,3 +92,30 @@ def test_first_merge_can_be_repeated_after_a_stop(spark):
     assert totals(spark, store) == {"a": 6, "n": 6}
     merge(spark, store, [OTHER_HALF, line("n", total="7.00", at=T1)])
     assert totals(spark, store) == {"a": 5}
+
+
+def test_log_of_many_small_merges_is_compacted(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "FEED_LOG_FILES", 2)
+    store, log = new_store(spark), lambda: tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
+    merge(spark, store, [EARLY], [HALF])
+    assert len(log().inputFiles()) == 2
+    with monkeypatch.context() as patch, pytest.raises(Stopped):  # the new log is noted, but the old one still there
+        patch.setattr(jobs, "_swap", stop)
+        merge(spark, store, [HALF])
+    merge(spark, store, [OTHER_HALF])
+    assert totals(spark, store) == {"a": 5}
+    assert len(log().inputFiles()) == 2 and log().count() == 3  # two compacted arrivals, and the second part of one
+    jobs.compact_feed_log(spark, store)
+    assert log().count() == 2
+    merge(spark, store, [OTHER_HALF])
+    assert totals(spark, store) == {"a": 5}
+
+
+def test_refresh_leaves_other_trips_of_the_log_out_before_the_shuffle(spark):
+    store = new_store(spark)
+    merge(spark, store, [EARLY, line("b", total="1.00", at=T0)])
+    versions = jobs._feed_versions(spark, store, spark.createDataFrame([("b",), ("c",), ("b",)], "trip_id string"))
+    assert [r.trip_id for r in versions.collect()] == ["b"]
+    plan = versions._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    first_grouping = max(i for i, row in enumerate(plan) if "Aggregate" in row and "received_at" in row)
+    assert first_grouping < next(i for i, row in enumerate(plan) if "Join LeftSemi" in row)

@@ -141,11 +141,18 @@ def expected_staging(spark: SparkSession, store: Store, days: Iterable[dt.date]
     return merged_rows(staging_from_raw(raw), corrected).where(chosen)
 
 
-def _feed_versions(spark: SparkSession, store: Store) -> DataFrame | None:
-    """Current versions of all trips that feed merges have seen, as staging rows; None if there was no such merge."""
+def _feed_versions(spark: SparkSession, store: Store, trips: DataFrame | None = None) -> DataFrame | None:
+    """Current versions of the trips that feed merges have seen, as staging rows; None if there was no such merge.
+
+    With ``trips``, only those whose ``trip_id`` is in it: other trips leave the log
+    before its rows are shuffled, so the work grows with the batch and not with the log.
+    """
+    finish_open_swap(spark, store)
     if not files.has_table(spark, store.feed_arrivals):
         return None
     arrivals = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
+    if trips is not None:
+        arrivals = arrivals.join(trips.select("trip_id").distinct(), "trip_id", "left_semi")
     return feed_ops.current_versions(feed_ops.joined_arrivals(arrivals)).select(*schema.STAGING.names)
 
 
@@ -163,6 +170,12 @@ def stage(df: DataFrame, store: Store, purpose: str, partition_by: str | None =
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns), path
 
 
+#: Names the log of feed versions in the note of an open swap.
+FEED_LOG = "feed_arrivals"
+
+#: A log of more files than this is rewritten after a merge.
+FEED_LOG_FILES = 256
+
 #: Stands for every date among the dates with stale marts.
 ALL_DATES = "all"
 
@@ -181,11 +194,15 @@ def _with_stale(spark: SparkSession, store: Store, days) -> set[dt.date] | None:
 
 
 def _swap(spark: SparkSession, store: Store, path: str, days: Iterable[dt.date], layer: str = "staging") -> None:
-    """Replace dates of staging (or raw) with the rows at ``path`` and close the note about it."""
-    columns = tables.layer_schema(spark, store, layer)
-    rows = spark.read.schema(columns).parquet(path).select(*columns.names)
-    clustered = ("payment_type", "company") if layer == "staging" else ()
-    tables.replace_partitions(rows, store.path(layer), columns, days, "trip_date", clustered)
+    """Replace dates of staging (or raw), or the whole feed log, with the rows at ``path`` and close the note about it."""
+    if layer == FEED_LOG:
+        log = tables.read_path(spark, path, schema.FEED_ARRIVALS)
+        log.write.options(**files.MARKED).mode("overwrite").parquet(store.feed_arrivals)
+    else:
+        columns = tables.layer_schema(spark, store, layer)
+        rows = spark.read.schema(columns).parquet(path).select(*columns.names)
+        clustered = ("payment_type", "company") if layer == "staging" else ()
+        tables.replace_partitions(rows, store.path(layer), columns, days, "trip_date", clustered)
     files.write_note(spark, store.open_swap, "")
 
 
@@ -373,7 +390,8 @@ def refresh_staging(
         return None
     as_of = dates.parse_day(as_of) if as_of is not None else dt.date.today()
     raw = tables.read_from(spark, store.raw, as_of - dt.timedelta(days=lookback_days), tables.layer_schema(spark, store, "raw"))
-    batch, corrected = staging_from_raw(raw), _feed_versions(spark, store)
+    batch = staging_from_raw(raw)
+    corrected = _feed_versions(spark, store, batch)
     if corrected is not None:
         batch = batch.join(corrected.select("trip_id"), "trip_id", "left_anti")
     return merge_into_staging(spark, store, batch, key, stage_batch=corrected is not None)
@@ -819,6 +837,7 @@ def merge_lines(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.da
     a trip that only the feed had leaves staging. The log grows after the merge, so
     a stopped merge can be repeated.
     """
+    finish_open_swap(spark, store)
     fresh = feed_ops.arrival_versions(feed_ops.valid_rows(feed, keep_arrival=True))
     fresh, fresh_path = stage(fresh, store, "feed-arrivals")
     scratch, withdrawn = [fresh_path], None
@@ -843,9 +862,25 @@ def merge_lines(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.da
     fresh.write.options(**files.MARKED).mode("append").parquet(store.feed_arrivals)
     for path in scratch:
         files.delete_own(spark, path)
+    if len(tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS).inputFiles()) > FEED_LOG_FILES:
+        compact_feed_log(spark, store)
     return touched
 
 
+def compact_feed_log(spark: SparkSession, store: Store) -> None:
+    """Rewrite the log of feed versions into few files, with one row for each trip and arrival.
+
+    Frequent small merges, as of a stream, leave a small file or more each, which every later merge has to open.
+    The new log is complete in scratch before the old one goes; the next job finishes a stopped swap.
+    """
+    finish_open_swap(spark, store)
+    log = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
+    _, path = stage(feed_ops.joined_arrivals(log), store, "feed-log")
+    files.write_note(spark, store.open_swap, json.dumps({"path": path, "days": [], "layer": FEED_LOG}))
+    _swap(spark, store, path, [], FEED_LOG)
+    files.delete_own(spark, path)
+
+
 def with_arrivals(spark: SparkSession, store: Store) -> DataFrame:
     """Staging with ``received_at``: when the feed sent the version that a trip has; NULL if it isn't from the feed."""
     log = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
