@@ -54,6 +54,11 @@ def test_decoding_returns_the_bytes(docs, texts, ranks_path):
     assert {r.doc_id: bytes(r.decoded) for r in decoded} == {i: (t or "").encode() for i, t in enumerate(texts)}
 
 
+def test_text_read_back_from_the_ids(docs, texts, ranks_path):
+    encoded = byte_bpe.encode(docs, ranks_path, decoded=True)
+    assert {r.doc_id: r.text for r in encoded.collect()} == {i: t or "" for i, t in enumerate(texts)}
+
+
 def test_digests(docs, texts, ranks_path, expected):
     sha = lambda raw: hashlib.sha256(raw).hexdigest()
     want = {i: (len(ids), sha(struct.pack(f"<{len(ids)}I", *ids)), sha((texts[i] or "").encode())) for i, ids in expected.items()}

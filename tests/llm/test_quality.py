@@ -44,8 +44,22 @@ def test_bands_reject_repetition_and_noise(spark):
     prose = " ".join(rng.choice(vocabulary) for _ in range(900))
     noise = " ".join("".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(300))  # made up: random characters
     stutter = " ".join(w for w in rng.choices(prose.split(), k=60) for _ in range(7))
-    docs = spark.createDataFrame([(1, prose), (2, noise), (3, stutter)], "doc_id long, text string")
-    assert [r.doc_id for r in quality.keep_good(docs).collect()] == [1]
+    rare = ["".join(rng.choices(letters, range(len(letters), 0, -1), k=rng.randrange(2, 10))) for _ in range(3000)]
+    long = " ".join(rng.choice(vocabulary if rng.random() < 0.6 else rare) for _ in range(6000))
+    partly, at_the_end, short = long + noise[:9000], prose[:4200] + noise[:3000], "no " * 50
+    texts = [prose, noise, stutter, long, partly, at_the_end, short]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [0, 3]
+
+
+def test_chunks_cover_every_byte():
+    seen, bands = [], quality.Bands(chunk_bytes=10)
+    for n in (0, 9, 10, 11, 20, 25):
+        seen.clear()
+        quality.ratios(bytes(range(n)), bands, lambda part: seen.append(part) or part)
+        chunks = seen[1:]
+        assert all(len(c) == 10 for c in chunks) and len(chunks) == (-(-n // 10) if n >= 10 else 0)
+        assert not chunks or set(b"".join(chunks)) == set(range(n))
 
 
 def test_empty_table(spark):

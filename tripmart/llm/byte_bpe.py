@@ -100,10 +100,11 @@ def _packed(path: str) -> bytes:
         return file.read().strip()
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, decoded: bool = False) -> DataFrame:
     """Returns doc_id, text and ``ids``: an array of the text's token ids.
 
-    A NULL text encodes as an empty one. The rank file is read here and travels
+    With ``decoded``, ``text`` is read back from the ids, so it is what a model trained
+    on them sees. A NULL text encodes as an empty one. The rank file is read here and travels
     with the function, so workers need no file. Other columns are left out.
     """
     packed = _packed(ranks_path)
@@ -113,7 +114,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFram
         for part in batches.slices(parts, "text", SLICE):
             ids, counts = codec.encode(pc.fill_null(part.column("text"), ""))
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.record_batch([part.column("doc_id"), part.column("text"), lists], ["doc_id", "text", "ids"])
+            text = pa.array(codec.decode(ids, counts), pa.binary()).cast(pa.string()) if decoded else part.column("text")
+            yield pa.record_batch([part.column("doc_id"), text, lists], ["doc_id", "text", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, ids array<int>")
 

@@ -28,6 +28,7 @@ class Bands:
 
     whole: tuple[tuple[int, float, float], ...] = (
         (0, 0.0, 9.9),  # too short to tell
+        (100, 0.40, 9.9),  # too short to tell noise
         (200, 0.42, 0.90),
         (1_000, 0.41, 0.72),
         (5_000, 0.39, 0.72),
@@ -37,7 +38,7 @@ class Bands:
     chunk: tuple[float, float] = (0.43, 0.72)
     chunk_bytes: int = 4096
     #: Share of a document's chunks that may lie outside their band.
-    bad_chunks: float = 0.5
+    bad_chunks: float = 0.1
     level: int = 3
 
 
@@ -70,12 +71,17 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def ratios(text: bytes, bands: Bands, compress) -> tuple[float, float]:
-    """The whole text's compression ratio, and the share of its chunks outside their band."""
+    """The whole text's compression ratio, and the share of its chunks outside their band.
+
+    Where the last chunk would be short, it reaches back into the one before, so
+    every byte is judged and one band fits all. A text shorter than a chunk has none.
+    """
     if not text:
         return 0.0, 0.0
     low, high = bands.chunk
     whole = len(compress(text)) / len(text)
-    parts = [text[i : i + bands.chunk_bytes] for i in range(0, len(text) - bands.chunk_bytes + 1, bands.chunk_bytes)]
+    last = len(text) - bands.chunk_bytes
+    parts = [text[min(i, last) : min(i, last) + bands.chunk_bytes] for i in range(0, len(text), bands.chunk_bytes)] if last >= 0 else []
     return whole, sum(not low <= len(compress(p)) / len(p) <= high for p in parts) / len(parts) if parts else 0.0
 
 
