@@ -8,7 +8,7 @@ from tests.test_upsert import CASES, frame, new_store, triples
 from tripmart import schema
 from tripmart.operators import feed as feed_ops
 from tripmart.operators import transforms
-from tripmart.operators.upsert import AmbiguousMergeError
+from tripmart.operators.upsert import AmbiguousMergeError, KeyFilter
 from tripmart.plans import jobs
 from tripmart.sources import tables
 from tripmart.workloads.common import trips
@@ -48,3 +48,40 @@ def test_both_paths_agree_on_real_rows(spark, small_dir, monkeypatch):
         jobs.merge_into_staging(spark, store, versions)
         results.append(sorted(map(tuple, tables.read_table(spark, store.root, "staging").collect()), key=str))
     assert results[0] == results[1]
+
+
+@pytest.fixture()
+def looked_up(monkeypatch) -> list[int]:
+    """How many batch rows each merge looks up in staging."""
+    counts = []
+
+    class Counted(KeyFilter):
+        def __init__(self, keys, key, count):
+            counts.append(count)
+            super().__init__(keys, key, count)
+
+    monkeypatch.setattr(jobs, "KeyFilter", Counted)
+    return counts
+
+
+def test_merge_looks_up_only_days_that_changed(spark, looked_up):
+    store = new_store(spark)
+    jobs.write_staging(frame(spark, [("a", 1, 10), ("b", 1, 20)]), store)
+    days = jobs.merge_into_staging(spark, store, frame(spark, [("a", 1, 10), ("b", 1, 20), ("c", 2, 30)]))
+    assert looked_up == [1] and len(days) == 1
+    assert triples(tables.read_table(spark, store.root, "staging")) == [("a", 1, 10), ("b", 1, 20), ("c", 2, 30)]
+
+
+def test_key_on_an_unchanged_day_is_still_ambiguous(spark, looked_up):
+    store = new_store(spark)
+    jobs.write_staging(frame(spark, [("a", 1, 10), ("b", 1, 20)]), store)
+    with pytest.raises(AmbiguousMergeError):
+        jobs.merge_into_staging(spark, store, frame(spark, [("a", 1, 10), ("b", 1, 20), ("a", 2, 30)]))
+    assert looked_up == [1, 4 - 1]
+
+
+def test_key_filter_loses_no_key(spark):
+    keys = spark.range(0, 3000, 3).selectExpr("cast(id as string) as trip_id")
+    maybe, others = KeyFilter(keys, "trip_id", 1000).split(spark.range(3000).selectExpr("cast(id as string) as trip_id"))
+    assert maybe.join(keys, "trip_id").count() == 1000
+    assert others.count() > 1800 and maybe.count() + others.count() == 3000

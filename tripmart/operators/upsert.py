@@ -13,13 +13,45 @@ third of the target costs one row per task on each side of the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 
 class AmbiguousMergeError(RuntimeError):
     """A batch key occurs more than once and also exists in the target."""
 
 
+class KeyFilter:
+    """Tells of most keys that they aren't among a batch's, in two to three bytes for each of its keys.
+
+    Each key sets a few bits in one of many 64-bit rows. A key that finds its bits set is
+    probably in the batch (all but a few in a hundred), and any other key surely isn't. The
+    rows are broadcast, so a large table is narrowed to a batch's keys without a shuffle.
+    """
+
+    KEYS_A_ROW, BITS = 8, 4
+
+    def __init__(self, keys: DataFrame, key: str, count: int):
+        self.key, self.rows = key, max(1, count // self.KEYS_A_ROW)
+        slot, bits = self._place()
+        self.table = keys.select(slot.alias("_slot"), bits.alias("_bits")).groupBy("_slot").agg(F.bit_or("_bits").alias("_held"))
+
+    def _place(self) -> tuple[Column, Column]:
+        """A key's row, and the bits that it sets there."""
+        h = F.xxhash64(self.key)
+        one = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 6 * i).bitwiseAND(63).cast("int"))
+        bits = one(0)
+        for i in range(1, self.BITS):
+            bits = bits.bitwiseOR(one(i))
+        return F.pmod(F.shiftrightunsigned(h, 6 * self.BITS), F.lit(self.rows).cast("long")), bits
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the batch, and those whose key isn't."""
+        slot, bits = self._place()
+        marked = df.withColumn("_slot", slot).join(F.broadcast(self.table), "_slot", "left")
+        maybe = F.coalesce(F.col("_held").bitwiseAND(bits) == bits, F.lit(False))
+        return marked.where(maybe).select(*df.columns), marked.where(~maybe).select(*df.columns)
+
+
 def key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
     """Non-null keys with their number of rows (partial aggregation before the shuffle)."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))

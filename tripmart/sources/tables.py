@@ -101,6 +101,11 @@ class Store:
         """Note of dates whose staging rows changed after the marts were built."""
         return self.path("_stale_marts")
 
+    @property
+    def single_keys(self) -> str:
+        """Note of whether a key repeats in staging."""
+        return self.path("_single_keys")
+
     def scratch(self, purpose: str) -> str:
         return self.path(f"_scratch/{purpose}-{uuid.uuid4().hex[:12]}")
 
