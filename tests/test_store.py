@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -178,3 +179,24 @@ def test_runs_of_several_days_equal_single_runs(spark, small_dir):
     for layer in ("raw", "staging", "daily_mart", "payment_mart"):
         rows = [sorted(map(tuple, tables.read_table(spark, s.root, layer).collect()), key=str) for s in (single, several)]
         assert rows[0] == rows[1] and rows[0]
+
+
+def test_replay_loads_the_next_day_while_marts_are_built(spark, small_dir, monkeypatch):
+    """A request's day is in raw before its predecessor's checks end, and each day is loaded once."""
+    steps, check, ingest, patience = [], jobs.check_store, jobs.ingest_day, time.time() + 60
+
+    def checked(*args, **named):
+        report = check(*args, **named)
+        while len({*steps} - {"checked"}) < 2 and time.time() < patience:  # the second day is on its way
+            time.sleep(0.1)
+        steps.append("checked")
+        return report
+
+    monkeypatch.setattr(jobs, "check_store", checked)
+    monkeypatch.setattr(jobs, "ingest_day", lambda *args, **named: (steps.append(str(args[3])), ingest(*args, **named)))
+    asked = [(i, "daily", "replace", f"2023-11-0{i}", None, dt.datetime(2023, 12, i)) for i in (1, 2)]
+    requests = spark.createDataFrame(asked, "request_id long, action string, mode string, run_date string, as_of string, requested_at timestamp")
+    store = new_store(spark, "replay-ahead")
+    out = jobs.replay_requests(spark, trips(spark, small_dir), store, requests).collect()
+    assert [r.status for r in out] == ["done", "done"]
+    assert steps == ["2023-11-01", "2023-11-02", "checked", "checked"]
