@@ -96,3 +96,12 @@ def test_repeated_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert jaccard_join.join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_components_grow_by_new_links(spark):
+    from tripmart.llm.components import connected_components, extended_components
+
+    links = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    first, more = [(1, 2), (5, 6), (8, 9)], [(6, 2), (20, 21), (21, 9)]
+    grown = extended_components(connected_components(links(first)), links(more))
+    assert sorted(map(tuple, grown.collect())) == [(1, 1), (2, 1), (5, 1), (6, 1), (8, 8), (9, 8), (20, 8), (21, 8)]

@@ -28,6 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = state
 
 
+def extended_components(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """The components of :func:`connected_components` after more links, ``edges``, were found.
+
+    Only the components that these links touch are gone through again, so few links cost little.
+    """
+    if edges.isEmpty():
+        return groups
+    for end in ("a", "b"):
+        root = groups.select(F.col("node").alias(end), F.col("component").alias("root"))
+        edges = edges.join(root, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    moved = connected_components(edges).select(F.col("node").alias("component"), F.col("component").alias("root"))
+    kept = groups.join(moved, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+    roots = moved.select(F.col("component").alias("node"), F.col("root").alias("component"))
+    return checkpointed(kept.union(roots.join(groups, "node", "left_anti")))
+
+
 def _ordered(edges: DataFrame) -> DataFrame:
     """Distinct links with the larger node first, without loops."""
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm import batches, rolling, simhash
-from tripmart.llm.components import connected_components
+from tripmart.llm.components import connected_components, extended_components
 from tripmart.llm.stored import checkpointed
 
 SLICE = 4 << 20
@@ -283,12 +283,10 @@ def join_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     near = nearest.select(F.col("a").alias("digest")).union(nearest.select("b")).distinct()
     close = checkpointed(distinct.join(near, "digest"))  # a set without a near one has no link at all
     whole = checkpointed(_whole_sets(docs, close.select(F.col("first_id").alias("doc_id")), size))
-    links = checkpointed(_linked(nearest, whole, percent))
+    groups = connected_components(_linked(nearest, whole, percent))
     for take in ("joining", "every"):
-        groups = connected_components(links)
         grouped = close.join(groups, close["digest"] == groups["node"], "left").select("digest", "n", "sketch", F.coalesce("component", "digest").alias("component"))
-        links = checkpointed(links.union(_linked(_compared(lists, grouped, sizes, take), whole, percent)))
-    groups = connected_components(links)
+        groups = extended_components(groups, checkpointed(_linked(_compared(lists, grouped, sizes, take), whole, percent)))
 
     rooted = distinct.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select("digest", "first_id", F.coalesce("component", "digest").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("name"))
