@@ -10,7 +10,7 @@ from tripmart.operators import feed as feed_ops
 from tripmart.operators import transforms
 from tripmart.operators.upsert import AmbiguousMergeError, KeyFilter
 from tripmart.plans import jobs
-from tripmart.sources import tables
+from tripmart.sources import files, tables
 from tripmart.workloads.common import trips
 from tripmart.workloads.feed import feed
 
@@ -85,3 +85,33 @@ def test_key_filter_loses_no_key(spark):
     maybe, others = KeyFilter(keys, "trip_id", 1000).split(spark.range(3000).selectExpr("cast(id as string) as trip_id"))
     assert maybe.join(keys, "trip_id").count() == 1000
     assert others.count() > 1800 and maybe.count() + others.count() == 3000
+
+
+def test_rows_that_lie_by_date_are_rewritten_without_a_shuffle(spark, small_dir, monkeypatch):
+    """A merge shuffles new rows and those it may replace on their way to scratch; a rebuild from raw shuffles nothing."""
+    store, write, plans = new_store(spark), tables._write, []
+
+    def noted(df, path, *rest):
+        plans.append((path, df._jdf.queryExecution().optimizedPlan().toString()))
+        write(df, path, *rest)
+
+    jobs.load_all(spark, trips(spark, small_dir), store)
+    monkeypatch.setattr(tables, "_write", noted)
+    jobs.full_refresh(spark, store)
+    rebuilt = tables.read_table(spark, store.root, "staging")
+    want = sorted(map(tuple, transforms.staging_of_source(trips(spark, small_dir)).collect()), key=str)
+    assert sorted(map(tuple, rebuilt.collect()), key=str) == want
+    jobs.merge_feed(spark, feed(spark, small_dir), store)
+    written = [plan for path, plan in plans if path == store.staging]
+    assert len(written) == 2 and not any("Rebalance" in plan for plan in written)
+
+
+def test_small_files_are_gathered_again(spark, monkeypatch):
+    monkeypatch.setattr(files, "FEW_FILES", 0)
+    store = new_store(spark)
+    jobs.write_staging(frame(spark, [(str(i), 1, i) for i in range(20)]).repartition(5), store, placed=True)
+    assert not files.well_filled(spark, store.staging)
+    before = len(tables.read_table(spark, store.root, "staging").inputFiles())
+    jobs.merge_into_staging(spark, store, frame(spark, [("0", 1, 100)]))
+    after = tables.read_table(spark, store.root, "staging")
+    assert before == 5 and len(after.inputFiles()) == 1 and after.count() == 20

@@ -36,7 +36,7 @@ def fill_areas(spark: SparkSession, source: DataFrame, store: Store, layer: str,
         return
     filled = {c: F.when(F.col("found").isNull(), F.col(c)).otherwise(F.col(f"found.{c}")).alias(c) for c in schema.AREA_COLUMNS}
     joined = stored.where(F.col("trip_date").isin(sorted(days))).join(known, "trip_id", "left")
-    jobs.replace_dates(spark, store, joined.select(*[filled.get(c, F.col(c)) for c in stored.columns]), days, layer)
+    jobs.replace_dates(spark, store, joined.select(*[filled.get(c, F.col(c)) for c in stored.columns]), None, days, layer)
 
 
 def add_areas(spark: SparkSession, source: DataFrame, store: Store, id_column: str = "trip_id") -> DataFrame:

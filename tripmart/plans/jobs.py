@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
@@ -103,7 +104,7 @@ def export_days(spark: SparkSession, store: Store, days: Iterable[dt.date]) -> N
     raw = tables.read_raw(spark, store).where(F.col("trip_date").isin(days))
     lake_rows = raw.select(*schema.RAW.names, F.col("trip_date").alias("date"))
     lake_schema = T.StructType([*schema.RAW.fields, T.StructField("date", T.DateType())])
-    tables.replace_partitions(lake_rows, store.lake, lake_schema, days, partition_by="date")
+    tables.replace_partitions(lake_rows, store.lake, lake_schema, days, partition_by="date", placed=files.well_filled(spark, store.raw))
 
 
 # -- staging ------------------------------------------------------------------
@@ -115,10 +116,10 @@ def staging_from_raw(raw: DataFrame) -> DataFrame:
     return started.select(*transforms.staging_columns(started), *[c for c in schema.AREA_COLUMNS if c in raw.columns])
 
 
-def write_staging(df: DataFrame, store: Store) -> None:
-    """Overwrite all of staging, by date, clustered by payment type and company."""
+def write_staging(df: DataFrame, store: Store, placed: bool = False) -> None:
+    """Overwrite all of staging, by date, clustered by payment type and company; ``placed`` rows already lie by date."""
     finish_open_swap(df.sparkSession, store)
-    tables.materialize_table(df, store.staging, "trip_date", ("payment_type", "company"))
+    tables.materialize_table(df, store.staging, "trip_date", ("payment_type", "company"), placed)
 
 
 def full_refresh(spark: SparkSession, store: Store) -> None:
@@ -130,16 +131,32 @@ def full_refresh(spark: SparkSession, store: Store) -> None:
     """
     finish_open_swap(spark, store)
     files.write_note(spark, store.stale_marts, json.dumps([ALL_DATES]))
-    write_staging(expected_staging(spark, store), store)
+    write_staging(tables.gather(*expected_parts(spark, store)), store, placed=True)
 
 
 def expected_staging(spark: SparkSession, store: Store, days: Iterable[dt.date] | None = None) -> DataFrame:
     """What staging should hold of all of raw, or of some dates: raw's trips, in the version that feed merges gave them."""
+    loose, placed = expected_parts(spark, store, days)
+    return placed if loose is None else loose if placed is None else loose.unionByName(placed)
+
+
+def expected_parts(spark: SparkSession, store: Store, days: Iterable[dt.date] | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of :func:`expected_staging` in two parts, as :func:`tables.gather` takes them.
+
+    Trips that the feed surely never named are read from raw as they lie there. Only the others meet the feed's versions.
+    """
     raw, corrected = tables.read_raw(spark, store), _feed_versions(spark, store)
     chosen = F.lit(True) if days is None else F.col("trip_date").isin(sorted(days))
+    filled = files.well_filled(spark, store.raw)
     if corrected is None:
-        return staging_from_raw(raw.where(chosen))
-    return merged_rows(staging_from_raw(raw), corrected).where(chosen)
+        rows = staging_from_raw(raw.where(chosen))
+        return (None, rows) if filled else (rows, None)
+    trips = staging_from_raw(raw)
+    seen = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS).count()  # no fewer than the trips with a version
+    if not filled or seen > BROADCAST_KEY_LIMIT:
+        return merged_rows(trips, corrected).where(chosen), None
+    maybe, others = KeyFilter(corrected.select("trip_id"), "trip_id", seen).split(trips)
+    return merged_rows(maybe, corrected).where(chosen), others.where(chosen)
 
 
 def _feed_versions(spark: SparkSession, store: Store, trips: DataFrame | None = None) -> DataFrame | None:
@@ -164,7 +181,7 @@ def stage(df: DataFrame, store: Store, purpose: str, partition_by: str | None =
     recomputing the plan) and lets a job overwrite a table it read from.
     """
     path = store.scratch(purpose)
-    w = df.write.mode("overwrite")
+    w = df.write.options(**files.COMPACT).mode("overwrite")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -198,12 +215,12 @@ def _swap(spark: SparkSession, store: Store, path: str, days: Iterable[dt.date],
     """Replace dates of staging (or raw), or the whole feed log, with the rows at ``path`` and close the note about it."""
     if layer == FEED_LOG:
         log = tables.read_path(spark, path, schema.FEED_ARRIVALS)
-        log.write.options(**files.MARKED).mode("overwrite").parquet(store.feed_arrivals)
+        log.write.options(**files.MARKED, **files.COMPACT).mode("overwrite").parquet(store.feed_arrivals)
     else:
         columns = tables.layer_schema(spark, store, layer)
         rows = spark.read.schema(columns).parquet(path).select(*columns.names)
         clustered = ("payment_type", "company") if layer == "staging" else ()
-        tables.replace_partitions(rows, store.path(layer), columns, days, "trip_date", clustered)
+        tables.replace_partitions(rows, store.path(layer), columns, days, "trip_date", clustered, placed=True)
     files.write_note(spark, store.open_swap, "")
 
 
@@ -298,13 +315,15 @@ def merge_into_staging(
     removed: DataFrame | None = None,
     first_time: DataFrame | None = None,
     since: dt.date | None = None,
+    placed: bool = False,
 ) -> set[dt.date]:
     """Upsert staging-shaped ``batch`` into stored staging on ``key``.
 
     Rows whose key is in ``removed`` but not in the batch are taken out. Where staging
     has areas and the batch doesn't, replaced trips keep theirs. What
     staging holds of the trips in ``first_time`` is kept in ``feed_originals``
-    before it changes. ``since`` says that the batch has no earlier dates.
+    before it changes. ``since`` says that the batch has no earlier dates,
+    ``placed`` that its rows lie by date, as those of raw do.
 
     1. The rows of the batch and of its dates in staging are counted and hashed by
        date. With ``stage_batch`` the batch is first written to scratch, so an
@@ -326,7 +345,8 @@ def merge_into_staging(
        inserted, so they change a date. Current rows are joined with the batch only on
        dates where it replaces some of them but not all.
     6. The rebuilt dates are written to scratch, noted, and only then swapped
-       in; dates left without rows are cleared. After a stop, the next merge
+       in; dates left without rows are cleared. Only rows that are new or may be in the
+       batch are shuffled for it, unless staging has many small files. After a stop, the next merge
        or rebuild finishes the swap first, so no trip is lost or doubled.
 
     The rewritten dates are also noted as stale in the marts, until those are
@@ -339,14 +359,15 @@ def merge_into_staging(
     if stage_batch:
         batch, batch_path = stage(batch, store, "merge-batch")
     try:
-        return _merge(spark, store, target, batch, key, removed, first_time, since)
+        return _merge(spark, store, target, batch, key, removed, first_time, since, placed and not stage_batch)
     finally:
         if batch_path:
             files.delete_own(spark, batch_path)
 
 
 def _merge(
-    spark: SparkSession, store: Store, target: DataFrame, batch: DataFrame, key: str, removed: DataFrame | None, first_time: DataFrame | None, since: dt.date | None
+    spark: SparkSession, store: Store, target: DataFrame, batch: DataFrame, key: str, removed: DataFrame | None, first_time: DataFrame | None,
+    since: dt.date | None, placed: bool,
 ) -> set[dt.date]:
     """The merge of :func:`merge_into_staging`, after the batch was staged."""
     on = lambda df, days: df.where(F.col("trip_date").isin(sorted(days)))
@@ -389,41 +410,47 @@ def _merge(
     if first_time is not None:
         held = split(on(target, met.days))[0].join(first_time, key, "left_semi")
         originals = held.groupBy(key).agg(F.min(F.struct(*schema.STAGING.names)).alias("original"))
-        first_time.join(originals, key, "left").write.mode("append").parquet(store.feed_originals)
+        first_time.join(originals, key, "left").write.options(**files.COMPACT).mode("append").parquet(store.feed_originals)
     affected = set(prints) | met.days if met.moved else changed
     if not affected:
         return set()
 
     incoming = on(batch, affected)
+    loose, still = [], []
     if met.copies > 1 or set(target.columns) - set(batch.columns):
+        placed = False
         replaced = split(on(target, affected))[0].join(keys, key, "left_semi")
         incoming = (
             incoming.join(matched_rows(replaced, batch, key), key, "left")
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("_target_rows", F.lit(1)).cast(T.IntegerType()))))
         )
-    rows = incoming.select(*target.columns)
+    (still if placed else loose).append(incoming.select(*target.columns))
     whole = set() if met.moved else {day for day in affected if day not in met.rows}
     mixed = affected if met.moved else {day for day in affected - whole if met.rows[day] < before[day][0]}
     if whole & set(before):
-        rows = rows.unionByName(on(target, whole))
+        still.append(on(target, whole))
     if mixed:
         maybe, others = split(on(target, mixed))
-        rows = rows.unionByName(maybe.join(keys, key, "left_anti").select(*target.columns))
-        rows = rows.unionByName(others) if near else rows
-    replace_dates(spark, store, rows, affected)
+        loose.append(maybe.join(keys, key, "left_anti").select(*target.columns))
+        still += [others] if near else []
+    if not files.well_filled(spark, store.staging):
+        loose, still = loose + still, []
+    replace_dates(spark, store, *[reduce(DataFrame.unionByName, part) if part else None for part in (loose, still)], affected)
     if single and met.repeats <= 1:
         state = _staging_state(tables.read_table(spark, store.root, "staging"), key)
         files.write_note(spark, store.single_keys, json.dumps({"state": state, "single": True}))
     return affected
 
 
-def replace_dates(spark: SparkSession, store: Store, rows: DataFrame, days: set[dt.date], layer: str = "staging") -> None:
-    """Replace dates of staging (or raw) with ``rows``, which may be read from the table itself.
+def replace_dates(
+    spark: SparkSession, store: Store, loose: DataFrame | None, placed: DataFrame | None, days: set[dt.date], layer: str = "staging"
+) -> None:
+    """Replace dates of staging (or raw) with these rows (see :func:`tables.gather`), which may be read from the table itself.
 
     The rows are complete in scratch before the first date changes, so the next
     job that writes can finish a stopped swap. With staging, the marts' dates are noted as stale.
     """
-    _, path = stage(rows, store, "merged")
+    _, path = stage(tables.gather(loose, placed), store, "merged", "trip_date")
     named = sorted(d.isoformat() for d in days)
     if layer == "staging":
         files.write_note(spark, store.stale_marts, json.dumps(sorted(_stale_dates(spark, store) | set(named))))
@@ -458,7 +485,7 @@ def refresh_staging(
     corrected = _feed_versions(spark, store, batch)
     if corrected is not None:
         batch = batch.join(corrected.select("trip_id"), "trip_id", "left_anti")
-    return merge_into_staging(spark, store, batch, key, stage_batch=corrected is not None, since=since)
+    return merge_into_staging(spark, store, batch, key, stage_batch=corrected is not None, since=since, placed=files.well_filled(spark, store.raw))
 
 
 # -- marts and checks ---------------------------------------------------------
@@ -739,7 +766,7 @@ def first_load(spark: SparkSession, source: DataFrame, store: Store, id_column:
     """Fill a new store with all days of a source: raw, the lake, staging and both marts. Returns the quality report."""
     load_all(spark, source, store, id_column)
     snapshots = tables.read_raw(spark, store).withColumnRenamed("trip_date", "date")
-    concurrently(lambda: tables.write_table(snapshots, store.lake, "date"), lambda: full_refresh(spark, store))
+    concurrently(lambda: tables.write_table(snapshots, store.lake, "date", placed=files.well_filled(spark, store.raw)), lambda: full_refresh(spark, store))
     return check_store(spark, store)
 
 
@@ -941,7 +968,7 @@ def merge_lines(spark: SparkSession, feed: DataFrame, store: Store) -> set[dt.da
         kept = originals.join(withdrawn, "trip_id", "left_semi").join(in_raw, "trip_id", "left_anti").where("original is not null")
         versions = versions.unionByName(in_raw.select(*schema.STAGING.names)).unionByName(kept.select("original.*"))
     touched = merge_into_staging(spark, store, versions, removed=withdrawn, first_time=first_time)
-    fresh.write.options(**files.MARKED).mode("append").parquet(store.feed_arrivals)
+    fresh.write.options(**files.MARKED, **files.COMPACT).mode("append").parquet(store.feed_arrivals)
     for path in scratch:
         files.delete_own(spark, path)
     if len(tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS).inputFiles()) > FEED_LOG_FILES:

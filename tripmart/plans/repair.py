@@ -46,7 +46,7 @@ def repair_stale_dates(spark: SparkSession, store: Store) -> DataFrame:
         missing = jobs.expected_staging(spark, store, unlike).exceptAll(staging.where(F.col("trip_date").isin(unlike)))
         lacking = {r.trip_date: r.missing_rows for r in _per_date(missing, "missing_rows").collect()}
     if lacking:
-        jobs.replace_dates(spark, store, jobs.expected_staging(spark, store, lacking), set(lacking))
+        jobs.replace_dates(spark, store, *jobs.expected_parts(spark, store, lacking), set(lacking))
     jobs.rebuild_marts_for(spark, store, set(lacking))
     repaired = F.col("trip_date").isin(sorted(lacking))
     after = _per_date(tables.read_table(spark, store.root, "staging").where(repaired), "staging_rows")
@@ -122,7 +122,7 @@ def load_delivered(
     if touched:
         jobs.export_days(spark, store, touched)
         jobs.finish_open_swap(spark, store)
-        jobs.replace_dates(spark, store, jobs.expected_staging(spark, store, touched), set(touched))
+        jobs.replace_dates(spark, store, *jobs.expected_parts(spark, store, touched), set(touched))
     report = jobs.check_store(spark, store, days=touched)
     failed = report.where("failures > 0").collect()
     if failed:

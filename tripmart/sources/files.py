@@ -22,6 +22,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+#: Trip ids are long random text, which zstd halves and Spark's default codec leaves as it is.
+COMPACT = {"compression": "zstd"}
+
+#: Data files of at least this many bytes on average, or at most so many in a folder, are no small files.
+GOOD_FILE_BYTES, FEW_FILES = 16_000_000, 8
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
@@ -48,6 +55,16 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return "_temporary" not in names and any(n.endswith(".parquet") for n in names)
 
 
+def well_filled(spark: SparkSession, path: str) -> bool:
+    """Whether a table isn't split into many small files."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return False
+    held = fs.getContentSummary(p)
+    n = held.getFileCount()
+    return n <= FEW_FILES * held.getDirectoryCount() or held.getLength() >= GOOD_FILE_BYTES * n
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Replace the small text file at ``path``; a stop while writing leaves it incomplete, which reads as ''."""
     fs, p = _fs_and_path(spark, path)

@@ -178,17 +178,29 @@ def create_raw_table(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _layout(df: DataFrame, partition_by: str | None, cluster_by: Iterable[str] = ()) -> DataFrame:
+def gather(loose: DataFrame | None, placed: DataFrame | None, partition_by: str = "trip_date") -> DataFrame:
+    """Rows in any order and rows read from a table with one folder per date, ready for a write by date.
+
+    Only the first are shuffled. The others already lie by date, so writing them as they are read gives no more files than they came from.
+    """
+    if loose is None:
+        return placed
+    loose = loose.hint("rebalance", partition_by)
+    return loose if placed is None else loose.unionByName(placed)
+
+
+def _layout(df: DataFrame, partition_by: str | None, cluster_by: Iterable[str] = (), placed: bool = False) -> DataFrame:
     """Arrange rows for a partitioned write.
 
     ``rebalance`` lets adaptive execution split a large day over several
     tasks and merge small days, instead of a plain hash repartition that
     would send a whole day to one task. Sorting within partitions by the
     partition column and then the cluster columns keeps equal categories
-    together in each file; the writer keeps that order.
+    together in each file; the writer keeps that order. Rows that are ``placed``
+    (see :func:`gather`) are sorted but not shuffled.
     """
     cluster_by = list(cluster_by)
-    if partition_by:
+    if partition_by and not placed:
         df = df.hint("rebalance", partition_by)
     if partition_by or cluster_by:
         df = df.sortWithinPartitions(*([partition_by] if partition_by else []), *cluster_by)
@@ -202,17 +214,19 @@ def write_table(
     cluster_by: Iterable[str] = (),
     mode: str = "overwrite",
     dynamic: bool = False,
+    placed: bool = False,
 ) -> None:
     """Write a layer table, one folder per ``partition_by`` value.
 
     ``mode='overwrite'`` replaces the whole table unless ``dynamic`` is set,
     in which case only the partitions present in ``df`` are replaced.
+    ``placed`` says that the rows already lie by date (see :func:`gather`).
     """
-    _write(_layout(df, partition_by, cluster_by), path, partition_by, mode, dynamic)
+    _write(_layout(df, partition_by, cluster_by, placed), path, partition_by, mode, dynamic)
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None, mode: str, dynamic: bool) -> None:
-    writer = df.write.options(**files.MARKED).mode(mode)
+    writer = df.write.options(**files.MARKED, **files.COMPACT).mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
@@ -220,9 +234,11 @@ def _write(df: DataFrame, path: str, partition_by: str | None, mode: str, dynami
     writer.parquet(path)
 
 
-def materialize_table(df: DataFrame, path: str, partition_by: str | None = "trip_date", cluster_by: Iterable[str] = ()) -> None:
+def materialize_table(
+    df: DataFrame, path: str, partition_by: str | None = "trip_date", cluster_by: Iterable[str] = (), placed: bool = False
+) -> None:
     """Replace a whole table with a query result; never appends."""
-    write_table(df, path, partition_by, cluster_by, mode="overwrite", dynamic=False)
+    write_table(df, path, partition_by, cluster_by, mode="overwrite", dynamic=False, placed=placed)
 
 
 def clear_partitions(spark: SparkSession, path: str, table_schema, days: Iterable[dt.date], partition_by: str = "trip_date") -> None:
@@ -246,6 +262,7 @@ def replace_partitions(
     days: Iterable[dt.date],
     partition_by: str = "trip_date",
     cluster_by: Iterable[str] = (),
+    placed: bool = False,
 ) -> set[dt.date]:
     """Replace exactly the given days of a date-partitioned table with ``df``.
 
@@ -253,7 +270,8 @@ def replace_partitions(
     also observes the set of days it wrote (a list of dates, never rows).
     Requested days that received no rows are then cleared. ``df`` must only
     hold rows of the given days and must not read the table itself (stage it
-    first when it does). Returns the days that received rows.
+    first when it does). ``placed`` says that its rows already lie by date (see
+    :func:`gather`). Returns the days that received rows.
     """
     spark = df.sparkSession
     days = {dates.parse_day(d) for d in days}
@@ -262,7 +280,7 @@ def replace_partitions(
     obs = Observation(f"written-{uuid.uuid4().hex}")
     # Observed after the layout, right below the write: that node survives
     # even when adaptive execution finds the input empty and prunes it.
-    laid_out = _layout(df, partition_by, cluster_by).observe(obs, F.collect_set(partition_by).alias("days"))
+    laid_out = _layout(df, partition_by, cluster_by, placed).observe(obs, F.collect_set(partition_by).alias("days"))
     _write(laid_out, path, partition_by, "overwrite", True)
     written = set(obs.get.get("days") or [])
     extra = written - days
@@ -282,7 +300,7 @@ def export_partition(raw: DataFrame, lake_path: str, day: dt.date | str) -> str:
     """
     day = dates.parse_day(day)
     folder = f"{lake_path.rstrip('/')}/date={day.isoformat()}"
-    raw.select(*schema.RAW.names).write.mode("overwrite").parquet(folder)
+    raw.select(*schema.RAW.names).write.options(**files.COMPACT).mode("overwrite").parquet(folder)
     return folder
 
 
