@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 from tests.test_repair import LAYERS, content, source, written
@@ -64,6 +65,25 @@ def test_old_days_are_filled_and_nothing_else_changes(spark, loaded):
     assert [written(loaded, layer, day) for layer in ("raw", "staging", "area_mart") for day in (1, 2, 3)] == files
 
 
+def test_trips_are_looked_up_by_id_only_where_a_date_differs(spark, loaded, monkeypatch):
+    looked_up, fill = [], areas.fill_areas
+    monkeypatch.setattr(areas, "fill_areas", lambda *args: looked_up.append((args[3], args[5])) or fill(*args))
+    trips = with_areas(spark, source(spark, *TRIPS))
+    areas.add_areas(spark, trips, loaded)
+    assert looked_up == [] and mart(spark, loaded) == MART
+    jobs.merge_into_staging(spark, loaded, transforms.staging_of_source(source(spark, ("f", 2, 2))))
+    areas.add_areas(spark, with_areas(spark, source(spark, *TRIPS, ("f", 4, 4))), loaded)
+    assert looked_up == [("staging", [dt.date(2024, 1, 2)])]
+    assert held(spark, loaded, "staging") == {k: AREAS[k] for k in "abcdf"}
+
+
+def test_of_rows_that_share_an_id_the_smallest_areas_count(spark, loaded):
+    trips = with_areas(spark, source(spark, *TRIPS))
+    other = trips.where("trip_id = 'a'").withColumn("pickup_community_area", F.lit(3))
+    areas.add_areas(spark, trips.unionByName(other), loaded)
+    assert held(spark, loaded, "raw")["a"] == held(spark, loaded, "staging")["a"] == (3, 7)
+
+
 def test_later_jobs_fill_areas_and_keep_the_mart_current(spark, loaded):
     areas.add_areas(spark, with_areas(spark, source(spark, *TRIPS)), loaded)
     later = with_areas(spark, source(spark, *TRIPS, ("f", 4, 4)))

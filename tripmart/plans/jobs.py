@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 from tripmart import schema
 from tripmart.functions import dates
@@ -237,13 +237,17 @@ def finish_open_swap(spark: SparkSession, store: Store) -> None:
         _swap(spark, store, opened["path"], [dates.parse_day(d) for d in opened["days"]], opened.get("layer", "staging"))
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A hash of these columns that also tells which of them are NULL, as Spark's hash skips those."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def date_prints(df: DataFrame, key: str = "trip_id", columns: Iterable[str] = schema.STAGING.names) -> dict[dt.date, tuple]:
     """For each date, what tells whether two tables hold the same rows on it: their number and the sum of their hashes.
 
     The hashes cover ``columns``. A flag says whether some rows have no key. One small row for each date reaches the driver.
     """
-    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
-    rows = df.select("trip_date", row_hash.alias("h"), F.col(key).isNull().alias("keyless"))
+    rows = df.select("trip_date", row_hash(columns).cast("decimal(38,0)").alias("h"), F.col(key).isNull().alias("keyless"))
     prints = rows.groupBy("trip_date").agg(F.count(F.lit(1)), F.sum("h"), F.max("keyless"))
     return {r[0]: tuple(r)[1:] for r in prints.collect()}
 
