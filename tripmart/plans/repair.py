@@ -43,7 +43,9 @@ def repair_stale_dates(spark: SparkSession, store: Store) -> DataFrame:
     unlike = sorted(day for day, rows in want.items() if rows != have.get(day))
     lacking: dict[dt.date, int] = {}
     if unlike:
-        missing = jobs.expected_staging(spark, store, unlike).exceptAll(staging.where(F.col("trip_date").isin(unlike)))
+        # two independent hashes stand for a row, so that only they are shuffled
+        row = ["trip_date", jobs.row_hash(staging.columns).alias("h"), F.hash(*staging.columns).alias("i")]
+        missing = jobs.expected_staging(spark, store, unlike).select(*row).exceptAll(staging.where(F.col("trip_date").isin(unlike)).select(*row))
         lacking = {r.trip_date: r.missing_rows for r in _per_date(missing, "missing_rows").collect()}
     if lacking:
         jobs.replace_dates(spark, store, *jobs.expected_parts(spark, store, lacking), set(lacking))
