@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 from tests.test_stopped_runs import Stopped, stop, stop_after
@@ -57,6 +58,23 @@ def test_only_stale_dates_are_repaired(spark):
     assert content(spark, store) == after
 
 
+def test_a_value_in_the_wrong_column_is_found(spark):
+    store, trips = new_store(spark, "test-repair"), source(spark, *TRIPS[:3])
+    jobs.load_all(spark, trips.withColumn("tips", F.lit(None).cast("double")), store)
+    jobs.write_staging(transforms.staging_of_source(trips.withColumn("fare", F.lit(None).cast("double"))), store)
+    assert sorted((r.trip_date.day, r.missing_rows) for r in repair.repair_stale_dates(spark, store).collect()) == [(1, 2), (2, 1)]
+
+
+def test_new_deliveries_are_set_aside_once(spark, monkeypatch):
+    store, trips, kept, stage = new_store(spark, "test-late"), source(spark, *TRIPS[:5]), [], jobs.stage
+    monkeypatch.setattr(jobs, "stage", lambda *args: kept.append(args[2]) or stage(*args))
+    for since, until in ((None, at(5)), (at(5), None)):
+        repair.load_delivered(spark, trips, store, since, until)
+    assert kept.count("delivered") == 2 and "delivered-new" not in kept
+    repair.load_delivered(spark, trips, store, None, None)
+    assert "delivered-new" in kept and tables.read_raw(spark, store).count() == 5
+
+
 def test_restore_uses_complete_folders_only(spark):
     store, trips = new_store(spark, "test-restore"), source(spark, *TRIPS[:6])
     rows = transforms.to_raw(transforms.with_start_time(trips)).withColumn("date", dates.utc_date("trip_start_timestamp"))

@@ -87,6 +87,12 @@ def restore_from_lake(spark: SparkSession, source: DataFrame, store: Store, id_c
     return counts.select("trip_date", origin.alias("restored_from"), "raw_rows", "staging_rows", "trips_cnt", "revenue_total")
 
 
+def _may_share_trips(rows: DataFrame, held: DataFrame) -> bool:
+    """Whether some ids of ``rows`` (or none at all, on both sides) may be in ``held``. Only their hashes are shuffled, which different ids seldom share."""
+    ours, theirs = [df.select(F.xxhash64("trip_id").alias("h")) for df in (rows, held)]
+    return not ours.join(theirs, "h", "left_semi").isEmpty()
+
+
 def load_delivered(
     spark: SparkSession, source: DataFrame, store: Store, since: dt.datetime | None, until: dt.datetime | None, id_column: str = "trip_id"
 ) -> DataFrame:
@@ -105,12 +111,16 @@ def load_delivered(
     jobs.finish_open_swap(spark, store)
     rows = transforms.to_raw(transforms.with_start_time(source), id_column, tables.area_columns(spark, store))
     rows = rows.withColumn("trip_date", dates.utc_date("trip_start_timestamp"))
-    rows, path = jobs.stage(rows, store, "delivered")
+    rows, path = jobs.stage(tables.gather(rows, None), store, "delivered", "trip_date")
+    scratch = [path]
     days = sorted(r.trip_date for r in rows.select("trip_date").distinct().collect())
     held = tables.read_raw(spark, store).where(F.col("trip_date").isin(days))
-    fresh = rows.join(held.select("trip_id"), "trip_id", "left_anti").where("trip_id is not null")
-    fresh = fresh.select(*rows.columns).unionByName(rows.where("trip_id is null").exceptAll(held.where("trip_id is null")))
-    fresh, fresh_path = jobs.stage(fresh, store, "delivered-new")
+    fresh = rows
+    if _may_share_trips(rows, held):
+        fresh = rows.join(held.select("trip_id"), "trip_id", "left_anti").where("trip_id is not null")
+        fresh = fresh.select(*rows.columns).unionByName(rows.where("trip_id is null").exceptAll(held.where("trip_id is null")))
+        fresh, path = jobs.stage(tables.gather(fresh, None), store, "delivered-new", "trip_date")
+        scratch.append(path)
     gained = {r.trip_date: r.new_trips for r in _per_date(fresh, "new_trips").collect()}
 
     unfinished = {dates.parse_day(d) for d in json.loads(files.read_note(spark, store.late_days) or "[]")}
@@ -118,9 +128,9 @@ def load_delivered(
     files.write_note(spark, store.late_days, json.dumps([d.isoformat() for d in touched]))
     tables.create_raw_table(spark, store.raw)
     if gained:
-        tables.write_table(fresh, store.raw, "trip_date", mode="append")
-    for scratch in (path, fresh_path):
-        files.delete_own(spark, scratch)
+        tables.write_table(fresh, store.raw, "trip_date", mode="append", placed=True)
+    for path in scratch:
+        files.delete_own(spark, path)
     if touched:
         jobs.export_days(spark, store, touched)
         jobs.finish_open_swap(spark, store)
