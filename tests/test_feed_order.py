@@ -119,3 +119,10 @@ def test_refresh_leaves_other_trips_of_the_log_out_before_the_shuffle(spark):
     plan = versions._jdf.queryExecution().optimizedPlan().toString().split("\n")
     first_grouping = max(i for i, row in enumerate(plan) if "Aggregate" in row and "received_at" in row)
     assert first_grouping < next(i for i, row in enumerate(plan) if "Join LeftSemi" in row)
+
+
+def test_known_trips_are_not_sent_to_every_executor(spark, monkeypatch):
+    store, plans, stage = new_store(spark), {}, jobs.stage
+    monkeypatch.setattr(jobs, "stage", lambda df, store, purpose, *args: plans.update({purpose: df._jdf.queryExecution().sparkPlan().toString()}) or stage(df, store, purpose, *args))
+    merge(spark, store, [EARLY], [LATE])
+    assert "SortMergeJoin" in plans["feed-first"]

@@ -995,7 +995,9 @@ def _merge_arrivals(spark: SparkSession, fresh: DataFrame, store: Store) -> set[
         versions = feed_ops.current_versions(fresh)
     versions = versions.select(*schema.STAGING.names)
     originals = tables.read_path(spark, store.feed_originals, schema.FEED_ORIGINALS)
-    first_time, first_path = stage(versions.select("trip_id").join(originals, "trip_id", "left_anti"), store, "feed-first")
+    # by the size of its well packed files, Spark would take a long list of ids for a small one and send it to every executor
+    known_trips = originals.select("trip_id").hint("merge")
+    first_time, first_path = stage(versions.select("trip_id").join(known_trips, "trip_id", "left_anti"), store, "feed-first")
     scratch.append(first_path)
     if withdrawn is not None and not withdrawn.isEmpty():
         in_raw = staging_from_raw(tables.read_raw(spark, store)).join(withdrawn, "trip_id", "left_semi").dropDuplicates(["trip_id"])
