@@ -115,3 +115,24 @@ def test_small_files_are_gathered_again(spark, monkeypatch):
     jobs.merge_into_staging(spark, store, frame(spark, [("0", 1, 100)]))
     after = tables.read_table(spark, store.root, "staging")
     assert before == 5 and len(after.inputFiles()) == 1 and after.count() == 20
+
+
+def test_long_lists_of_trips_are_not_broadcast(spark, small_dir, monkeypatch):
+    """Two feed merges give the same staging, and send no list of trip ids to every executor, where lists count as long."""
+    lines, stage, plans, results = feed(spark, small_dir), jobs.stage, [], []
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, *rest)
+
+    monkeypatch.setattr(jobs, "stage", noted)
+    for longest in (jobs.SHORT_LIST, 0):
+        monkeypatch.setattr(jobs, "SHORT_LIST", longest)
+        store = new_store(spark)
+        plans.clear()
+        for part in ("received_at < '2023-12-01'", "received_at >= '2023-12-01'"):
+            jobs.merge_lines(spark, lines.where(part), store)
+        results.append(sorted(map(tuple, tables.read_table(spark, store.root, "staging").collect()), key=str))
+        broadcast = [line for plan in plans for line in plan.splitlines() if "BroadcastExchange" in line and "input[0, string" in line]
+        assert bool(broadcast) == (longest > 0)
+    assert results[0] == results[1]

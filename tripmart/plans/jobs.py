@@ -33,6 +33,10 @@ from tripmart.sources.tables import Store
 #: the large table is never shuffled for the merge.
 BROADCAST_KEY_LIMIT = 16_000_000
 
+#: Longer lists of keys are never sent to every executor. By the size of their well packed
+#: files, Spark would take lists of a million ids for small ones.
+SHORT_LIST = 100_000
+
 LOOKBACK_DAYS = 7
 
 
@@ -252,6 +256,18 @@ def date_prints(df: DataFrame, key: str = "trip_id", columns: Iterable[str] = sc
     return {r[0]: tuple(r)[1:] for r in prints.collect()}
 
 
+def key_list(keys: DataFrame, most: int) -> DataFrame:
+    """``keys``, at most ``most`` rows, as the right side of a join that broadcasts them only if they are few."""
+    return keys if most <= SHORT_LIST else keys.hint("merge")
+
+
+def rows_of(df: DataFrame, keys: DataFrame, most: int, key: str = "trip_id") -> DataFrame:
+    """The rows of ``df`` whose key is among ``keys``, which have at most ``most`` rows; few others are shuffled."""
+    if SHORT_LIST < most <= BROADCAST_KEY_LIMIT:
+        df = KeyFilter(keys, key, most).split(df)[0]
+    return df.join(key_list(keys.select(key), most), key, "left_semi")
+
+
 def _metrics(obs: Observation) -> dict | None:
     """Observed metrics, or None when none were collected (the observed plan
     was found empty at run time and pruned before it ran)."""
@@ -403,7 +419,7 @@ def _merge(
         most = sum(prints[day][0] for day in days) + n_removed
         near = KeyFilter(keys, key, most) if most <= BROADCAST_KEY_LIMIT else None
         held = target.select(key, "trip_date").where(F.col(key).isNotNull())
-        return keys.select(key), near, _Matches(near.split(held)[0] if near else held, counts, key)
+        return key_list(keys.select(key), most), near, _Matches(near.split(held)[0] if near else held, counts, key)
 
     keys, near, met = look_up(changed if may_skip and single else prints)
     if may_skip and single and met.moved and not met.ambiguous:
@@ -986,9 +1002,10 @@ def _merge_arrivals(spark: SparkSession, fresh: DataFrame, store: Store) -> set[
     scratch, withdrawn = [fresh_path], None
     if files.has_table(spark, store.feed_arrivals):
         log = tables.read_path(spark, store.feed_arrivals, schema.FEED_ARRIVALS)
-        known = feed_ops.joined_arrivals(log.join(fresh.select("trip_id").distinct(), "trip_id", "left_semi"))
+        most = fresh.count()
+        known = feed_ops.joined_arrivals(rows_of(log, fresh, most))
         versions = feed_ops.current_versions(feed_ops.joined_arrivals(known.unionByName(fresh)))
-        dropped = feed_ops.current_versions(known).select("trip_id").join(versions, "trip_id", "left_anti")
+        dropped = feed_ops.current_versions(known).select("trip_id").join(key_list(versions.select("trip_id"), most), "trip_id", "left_anti")
         withdrawn, withdrawn_path = stage(dropped, store, "feed-withdrawn")
         scratch.append(withdrawn_path)
     else:
