@@ -117,6 +117,21 @@ def test_small_files_are_gathered_again(spark, monkeypatch):
     assert before == 5 and len(after.inputFiles()) == 1 and after.count() == 20
 
 
+def test_files_as_large_as_a_shuffle_makes_them_stay(spark, monkeypatch):
+    monkeypatch.setattr(files, "FEW_FILES", 0)
+    aim = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(aim)
+    store = new_store(spark)
+    jobs.write_staging(frame(spark, [(str(i), 1, i) for i in range(20)]).repartition(5), store, placed=True)
+    try:
+        spark.conf.set(aim, "16k")
+        assert files.well_filled(spark, store.staging)
+        spark.conf.set(aim, "1m")
+        assert not files.well_filled(spark, store.staging)
+    finally:
+        spark.conf.set(aim, before)
+
+
 def test_long_lists_of_trips_are_not_broadcast(spark, small_dir, monkeypatch):
     """Two feed merges give the same staging, and send no list of trip ids to every executor, where lists count as long."""
     lines, stage, plans, results = feed(spark, small_dir), jobs.stage, [], []

@@ -25,8 +25,9 @@ MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 #: Trip ids are long random text, which zstd halves and Spark's default codec leaves as it is.
 COMPACT = {"compression": "zstd"}
 
-#: Data files of at least this many bytes on average, or at most so many in a folder, are no small files.
-GOOD_FILE_BYTES, FEW_FILES = 16_000_000, 8
+#: At most so many data files in a folder are no small files. Nor are files of at least this share of the size that
+#: Spark aims at for a shuffled partition: compressed by column, a whole such partition takes about twice that share.
+FEW_FILES, GOOD_FILE_SHARE = 8, 1 / 16
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -56,13 +57,14 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 def well_filled(spark: SparkSession, path: str) -> bool:
-    """Whether a table isn't split into many small files."""
+    """Whether a table isn't split into many small files, so that shuffling its rows once more wouldn't give much larger ones."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return False
     held = fs.getContentSummary(p)
     n = held.getFileCount()
-    return n <= FEW_FILES * held.getDirectoryCount() or held.getLength() >= GOOD_FILE_BYTES * n
+    aim = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return n <= FEW_FILES * held.getDirectoryCount() or held.getLength() >= GOOD_FILE_SHARE * aim * n
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
